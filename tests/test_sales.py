@@ -5,18 +5,60 @@ from pathlib import Path
 import pytest
 
 from salesmart.plans import sales
-from tests.oracle import assert_matches
+from tests.oracle import assert_matches, duck
 
 PLANS = Path(sales.__file__).parent
+EXACT = ["signed_sales_ledger", "rep_scorecard", "daily_sales", "branch_daily_sales", "category_pivot_by_branch",
+         "top_products_by_category", "product_return_rates"]
 
 
 def sql(name: str) -> str:
     return (PLANS / f"{name}.sql").read_text()
 
 
-@pytest.mark.parametrize("name", ["signed_sales_ledger", "rep_scorecard"])
+@pytest.mark.parametrize("name", EXACT)
 @pytest.mark.parametrize("scale", ["sf01", "odd"])
 def test_matches_sql(spark, request, name, scale):
     folder = request.getfixturevalue(scale)
     n = assert_matches(getattr(sales, name)(spark, folder), folder, sql(name))
     assert n > 0
+
+
+def test_rep_reach_is_close_to_exact(spark, sf01):
+    got = {(r.serviceman_id, r.month): (r.ordering, r.visited)
+           for r in sales.rep_reach_approx(spark, sf01).collect()}
+    exact = duck(sf01).execute("""
+        WITH o AS (SELECT * FROM shop_orders
+                   QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1),
+        s AS (SELECT serviceman_id, date_trunc('month', created_at)::DATE AS m, store_id AS a, NULL::BIGINT AS b FROM o
+              UNION ALL SELECT visitor, date_trunc('month', visit_time)::DATE, NULL, target_id FROM visit_items
+              WHERE visit_time IS NOT NULL)
+        SELECT serviceman_id, m, count(DISTINCT a), count(DISTINCT b) FROM s GROUP BY ALL""").fetchall()
+    assert len(got) == len(exact)
+    misses = 0
+    for rep, month, a, b in exact:
+        ga, gb = got[(rep, month)]
+        for g, e in ((ga, a), (gb, b)):
+            if e == 0:
+                assert g == 0
+            elif abs(g - e) > 0.05 * e:
+                misses += 1
+    assert misses <= 0.05 * 2 * len(exact)
+
+
+def test_delivery_percentiles_rank_within_one_percent(spark, sf01):
+    got = {(r.dc_id, r.distance): r for r in sales.delivery_time_percentiles(spark, sf01).collect()}
+    con = duck(sf01)
+    groups = con.execute("""
+        SELECT dc_id, distance, list(epoch_us(delivery_end) - epoch_us(delivery_start) ORDER BY 1) FROM delivery_receipts
+        WHERE delivery_end IS NOT NULL AND delivery_start IS NOT NULL GROUP BY ALL""").fetchall()
+    assert len(groups) == len(got)
+    for dc, dist, micros in groups:
+        minutes = sorted(m / 60e6 for m in micros)
+        row = got[(dc, dist)]
+        assert row.receipts == len(minutes)
+        for q, v in ((0.5, row.p50), (0.9, row.p90)):
+            lo = sum(1 for m in minutes if m < v - 1e-9)
+            hi = sum(1 for m in minutes if m <= v + 1e-9)
+            target = q * len(minutes)
+            assert lo - 0.01 * len(minutes) - 1 <= target <= hi + 0.01 * len(minutes) + 1
