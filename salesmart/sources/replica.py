@@ -17,7 +17,7 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.merge import merge_by_key
@@ -62,16 +62,20 @@ def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, part_co
 
     ``rows`` must hold only partitions listed in ``parts``. Listed partitions that get no
     rows are dropped afterwards, so a day emptied at the source is emptied in the table.
+    The partitions written are observed during the write itself (one pass over ``rows``).
     Returns the partitions dropped.
     """
     parts = list(parts)
+    seen = Observation("partitions")
+    observed = rows.observe(seen, F.collect_set(F.col(part_col)).alias("parts"))
     if not exists(spark, table):
-        create(spark, table, rows, [part_col])
+        create(spark, table, observed, [part_col])
     elif parts:
-        _aligned(spark, table, rows).write.insertInto(table, overwrite=True)
-    present = {r[0] for r in spark.table(table).filter(F.col(part_col).isin(parts)).select(part_col)
-               .distinct().collect()} if parts else set()
-    empty = [p for p in parts if p not in present]
+        _aligned(spark, table, observed).write.insertInto(table, overwrite=True)
+    else:
+        return []
+    written = set(seen.get["parts"])
+    empty = [p for p in parts if p not in written]
     for p in empty:
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({part_col} = {_literal(p)})")
     return empty
