@@ -22,12 +22,17 @@ def _keys(keys: str | Sequence[str]) -> list[str]:
 
 
 def latest_per_key(df: DataFrame, keys: str | Sequence[str] = "id", order: str = "updated_at",
-                   extra_aggs: Sequence[Column] = ()) -> DataFrame:
+                   extra_aggs: Sequence[Column] = (), columns: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``order``; columns and their order kept.
 
-    ``extra_aggs`` are further aggregate columns computed in the same pass (version counts).
+    ``columns`` limits the payload to the columns the caller needs. Pass it: the optimizer
+    cannot prune fields inside the aggregated struct, so without it the scan reads every
+    column. ``extra_aggs`` are further aggregate columns computed in the same pass.
     """
     keys = _keys(keys)
+    if columns is not None:
+        wanted = [*keys, order, *[c for c in columns if c not in keys and c != order]]
+        df = df.select(*[c for c in df.columns if c in wanted])
     others = [c for c in df.columns if c not in keys and c != order]
     pick = F.max(F.struct(F.col(order).alias("__o"), *[F.col(c) for c in others])).alias("__latest")
     grouped = df.groupBy(*keys).agg(pick, *extra_aggs)
@@ -43,9 +48,9 @@ def earliest_value(value: str, order: str = "updated_at") -> Column:
 
 
 def state_as_of(df: DataFrame, as_of: dt.datetime, keys: str | Sequence[str] = "id",
-                order: str = "updated_at") -> DataFrame:
+                order: str = "updated_at", columns: Sequence[str] | None = None) -> DataFrame:
     """Per key, the latest version not after ``as_of``: the source as it stood at that instant."""
-    return latest_per_key(df.filter(F.col(order) <= ts_lit(as_of)), keys, order)
+    return latest_per_key(df.filter(F.col(order) <= ts_lit(as_of)), keys, order, columns=columns)
 
 
 def version_counts(keys: str | Sequence[str] = "id", order: str = "updated_at") -> Column:

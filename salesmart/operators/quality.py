@@ -42,14 +42,15 @@ def duplicate_row_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def customer_current_state(stores: DataFrame) -> DataFrame:
     """One current row per customer with its version count and a cleaned name."""
-    cur = latest_per_key(stores, extra_aggs=[version_counts()])
+    cur = latest_per_key(stores, extra_aggs=[version_counts()], columns=["name", "dc_id", "serviceman_id", "status"])
     return cur.select("id", "name", trim_blank("name").alias("name_clean"), "dc_id", "serviceman_id", "status",
                       "updated_at", "versions")
 
 
 def order_current_state(orders: DataFrame) -> DataFrame:
     """One current row per order, with its version count and its first status."""
-    cur = latest_per_key(orders, extra_aggs=[version_counts(), earliest_value("status").alias("first_status")])
+    cur = latest_per_key(orders, extra_aggs=[version_counts(), earliest_value("status").alias("first_status")],
+                         columns=["store_id", "serviceman_id", "status", "settlement_time", "receive_time"])
     return cur.select("id", "store_id", "serviceman_id", "status", "first_status", "settlement_time",
                       repair_zero_datetime("receive_time").alias("receive_time"), "updated_at", "versions")
 

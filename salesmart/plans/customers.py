@@ -8,20 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import customers as ops
-from salesmart.operators.sales import daily_sales as daily_of, in_period
+from salesmart.operators.sales import daily_sales as daily_of
 from salesmart.plans.common import MONTH_END, MONTH_START, current_orders, current_stores, ledger, visits_feed
+
+EVENT_COLUMNS = ("store_id", "serviceman_id", "dc_id", "settlement_time")
+BASE_COLUMNS = ("name", "dc_id", "serviceman_id", "level", "status", "flow_type", "enable", "business_type", "tags")
 from salesmart.sources.tables import Tables
 
 
 def _month_daily(t: Tables, p0: dt.datetime, p1: dt.datetime) -> DataFrame:
     """Daily-sales rows of a period; the ledger is cut to the period before aggregation."""
-    return daily_of(ledger(t).filter(in_period("settlement_time", p0, p1)))
+    return daily_of(ledger(t, p0, p1))
 
 
 def customer_order_events(spark: SparkSession, folder: str, p0: dt.datetime = MONTH_START,
                           p1: dt.datetime = MONTH_END) -> DataFrame:
     """Per customer: first-ever order, last order before the period, first and last within it."""
-    return ops.customer_order_events(current_orders(Tables(spark, folder)), p0, p1)
+    return ops.customer_order_events(current_orders(Tables(spark, folder), *EVENT_COLUMNS), p0, p1)
 
 
 def monthly_visits(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +35,7 @@ def monthly_visits(spark: SparkSession, folder: str) -> DataFrame:
 def customer_base(spark: SparkSession, folder: str) -> DataFrame:
     """Active customers in scope with org path, owning rep, collapsed roles and tags."""
     t = Tables(spark, folder)
-    return ops.customer_base(current_stores(t), t.employees, t.branches)
+    return ops.customer_base(current_stores(t, *BASE_COLUMNS), t.employees, t.branches)
 
 
 def employee_primary_role(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +47,7 @@ def customer_lifecycle(spark: SparkSession, folder: str, p0: dt.datetime = MONTH
                        p1: dt.datetime = MONTH_END) -> DataFrame:
     """New, won-back and lapsed customers of a month, with the primary role of the reps involved."""
     t = Tables(spark, folder)
-    events = ops.customer_order_events(current_orders(t), p0, p1)
+    events = ops.customer_order_events(current_orders(t, *EVENT_COLUMNS), p0, p1)
     return ops.customer_lifecycle(events, t.employees, (p1 - dt.timedelta(days=1)).date())
 
 
@@ -58,14 +61,14 @@ def sticky_customers(spark: SparkSession, folder: str, p0: dt.datetime = MONTH_S
                      p1: dt.datetime = MONTH_END) -> DataFrame:
     """Loyal customers by active days, categories and spend against a subsidiary threshold."""
     t = Tables(spark, folder)
-    return ops.sticky_customers(_month_daily(t, p0, p1), current_stores(t), t.branches)
+    return ops.sticky_customers(_month_daily(t, p0, p1), current_stores(t, "dc_id"), t.branches)
 
 
 def owner_attributed_sales(spark: SparkSession, folder: str, p0: dt.datetime = MONTH_START,
                            p1: dt.datetime = MONTH_END) -> DataFrame:
     """Sales, profit and margin booked by each in-scope customer's current rep in a period."""
     t = Tables(spark, folder)
-    base = ops.customer_base(current_stores(t), t.employees, t.branches)
+    base = ops.customer_base(current_stores(t, *BASE_COLUMNS), t.employees, t.branches)
     return ops.owner_attributed_sales(base, _month_daily(t, p0, p1))
 
 
@@ -89,9 +92,9 @@ def customer_report(spark: SparkSession, folder: str, p0: dt.datetime = MONTH_ST
     The product master carries no customer price lists, so the three pricing columns are NULL.
     """
     t = Tables(spark, folder)
-    stores = current_stores(t)
+    stores = current_stores(t, *BASE_COLUMNS, "activated_at", "lock_time")
     base = ops.customer_base(stores, t.employees, t.branches)
-    events = ops.customer_order_events(current_orders(t), p0, p1)
+    events = ops.customer_order_events(current_orders(t, *EVENT_COLUMNS), p0, p1)
     life = ops.customer_lifecycle(events, t.employees, (p1 - dt.timedelta(days=1)).date()).select("store_id",
                                                                                                    "label")
     daily = _month_daily(t, p0, p1)

@@ -38,7 +38,7 @@ def top_products_by_category(spark: SparkSession, folder: str, start: dt.datetim
                              end: dt.datetime = MONTH_END, top: int = 20) -> DataFrame:
     """The top products by sales value in each category over a period."""
     t = Tables(spark, folder)
-    return ops.top_products_by_category(ledger(t), t.products, start, end, top)
+    return ops.top_products_by_category(ledger(t, start, end), t.products, start, end, top)
 
 
 def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,14 +58,16 @@ def roster(t: Tables, role: int = 3, status: str = "enabled") -> DataFrame:
 def rep_scorecard(spark: SparkSession, folder: str, t0: dt.datetime = RUN_TIME) -> DataFrame:
     """Weekly scorecard per enabled rep: sales value and profit, visits and registrations."""
     t = Tables(spark, folder)
-    regs = current_stores(t).select("serviceman_id", "created_at")
-    return ops.rep_scorecard(ledger(t), visits_feed(t), regs, roster(t), t0)
+    regs = current_stores(t, "serviceman_id", "created_at").select("serviceman_id", "created_at")
+    periods = ops.scorecard_periods(t0)
+    sales = ledger(t, periods["last_week"][0], periods["this_week"][1])
+    return ops.rep_scorecard(sales, visits_feed(t), regs, roster(t), t0)
 
 
 def rep_reach_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct customers ordered from and visited per rep and month."""
     t = Tables(spark, folder)
-    return ops.rep_reach(current_orders(t), t.visit_items)
+    return ops.rep_reach(current_orders(t, "serviceman_id", "created_at", "store_id"), t.visit_items)
 
 
 def delivery_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,13 +23,21 @@ DIMENSION_TARGET_WINDOW = (D(2026, 1, 1), D(2026, 6, 29))
 BATCH_WINDOW = (D(2026, 6, 29), D(2026, 7, 1))
 
 
+FACT_ORDER_COLUMNS = ("store_id", "dc_id", "site_id", "serviceman_id", "delivery_receipt_id", "status",
+                      "settlement_time", "delivery_time", "receive_time", "created_at")
+FACT_LINE_COLUMNS = ("parent_id", "product_id", "un", "quantity", "real_ud_quantity", "unit_price", "real_unit_price",
+                     "unit_cost", "deposit", "sorter", "sort_time")
+DIMENSION_ORDER_COLUMNS = ("store_id", "serviceman_id", "settlement_time", "status", "created_at", "dc_id")
+
+
 def build_order_fact(t: Tables, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    return ops.order_fact(current_orders(t), current_lines(t), t.delivery_receipts, t.order_returns, t.products,
-                          start, end)
+    return ops.order_fact(current_orders(t, *FACT_ORDER_COLUMNS), current_lines(t, *FACT_LINE_COLUMNS),
+                          t.delivery_receipts, t.order_returns, t.products, start, end)
 
 
 def build_customer_dimension(t: Tables, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    return ops.customer_dimension(current_stores(t), current_orders(t), t.branches, start, end)
+    return ops.customer_dimension(current_stores(t), current_orders(t, *DIMENSION_ORDER_COLUMNS), t.branches,
+                                  start, end)
 
 
 def order_fact_build(spark: SparkSession, folder: str, start: dt.datetime = FACT_WINDOW[0],

@@ -62,3 +62,32 @@ def test_delivery_percentiles_rank_within_one_percent(spark, sf01):
             hi = sum(1 for m in minutes if m <= v + 1e-9)
             target = q * len(minutes)
             assert lo - 0.01 * len(minutes) - 1 <= target <= hi + 0.01 * len(minutes) + 1
+
+
+def test_period_ledger_equals_full_ledger_cut_to_period(spark, odd, sf001, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from salesmart.operators.sales import in_period
+    from salesmart.plans.common import ledger
+    from salesmart.sources.tables import Tables, read_table
+    from tests.oracle import rows_of_spark
+
+    lo, hi = dt.datetime(2026, 6, 10), dt.datetime(2026, 6, 20)
+    t = Tables(spark, odd)
+    assert rows_of_spark(ledger(t, lo, hi)) == rows_of_spark(ledger(t).filter(in_period("settlement_time", lo, hi)))
+    # Made-up change: a line of an order settled in the period moves, in a later version, to an order
+    # settled outside it; the period ledger must follow the line's latest version.
+    for name in ("shop_orders", "order_lines", "order_returns", "products"):
+        read_table(spark, sf001, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    orders = read_table(spark, sf001, "shop_orders")
+    inside = orders.filter(in_period("settlement_time", lo, hi)).select("id").first().id
+    outside = orders.filter(F.col("settlement_time") < F.lit(lo)).select("id").first().id
+    line = read_table(spark, sf001, "order_lines").filter(F.col("parent_id") == inside).limit(1)
+    moved = line.withColumn("parent_id", F.lit(outside)).withColumn("updated_at", F.lit(dt.datetime(2026, 9, 1)))
+    moved.write.mode("append").parquet(str(tmp_path / "order_lines.parquet"))
+    t2 = Tables(spark, str(tmp_path))
+    got = rows_of_spark(ledger(t2, lo, hi))
+    assert got == rows_of_spark(ledger(t2).filter(in_period("settlement_time", lo, hi)))
+    assert line.first().id not in {r[1] for r in got if r[0] == "sale"}
