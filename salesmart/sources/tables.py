@@ -78,13 +78,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the extracts of one folder: ``Tables(spark, folder).shop_orders``."""
+    """Lazy access to the extracts of one folder: ``Tables(spark, folder).shop_orders``.
+
+    Each extract is resolved once per instance, so a job that uses a table in several
+    branches lists its files once.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._read: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.folder, name)
+        return self._read[name]
