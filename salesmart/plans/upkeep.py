@@ -64,7 +64,8 @@ def compact_table(spark: SparkSession, table: str, part_col: str = DAY_COL, sort
         .saveAsTable(staging)
     try:
         laid_out = ops.compact(spark.table(staging), part_col, sort_cols)
-        laid_out.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+        with replica.dynamic_overwrite(spark):
+            laid_out.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
     spark.catalog.refreshTable(table)

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,18 @@ KEY_BUCKETS = 64
 BUCKET_COL = "key_bucket"
 
 
+@contextmanager
+def dynamic_overwrite(spark: SparkSession) -> Iterator[None]:
+    """Overwrite only the partitions a write produces, whatever the session's default."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, "static")
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
@@ -71,7 +84,8 @@ def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, part_co
     if not exists(spark, table):
         create(spark, table, observed, [part_col])
     elif parts:
-        _aligned(spark, table, observed).write.insertInto(table, overwrite=True)
+        with dynamic_overwrite(spark):
+            _aligned(spark, table, observed).write.insertInto(table, overwrite=True)
     else:
         return []
     written = set(seen.get["parts"])
@@ -106,7 +120,8 @@ def upsert(spark: SparkSession, table: str, batch: DataFrame, key: str, buckets:
     merged.write.format("parquet").partitionBy(BUCKET_COL).saveAsTable(staging)
     try:
         inserted = spark.table(staging).filter(F.col("is_new")).count()
-        _aligned(spark, table, spark.table(staging).drop("is_new")).write.insertInto(table, overwrite=True)
+        with dynamic_overwrite(spark):
+            _aligned(spark, table, spark.table(staging).drop("is_new")).write.insertInto(table, overwrite=True)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
     return {"read": read, "inserted": inserted, "updated": read - inserted}

@@ -116,3 +116,23 @@ def test_replication_run_reports_every_table(spark, sf001):
     rows = {r.table: r for r in replication.replication_run(spark, sf001).collect()}
     assert set(rows) == set(ops.DAY_SPECS) | set(ops.UPSERT_TABLES) | {"employees"}
     assert all(not r.status.startswith("failed") for r in rows.values())
+
+
+def test_day_replacement_is_partition_scoped_under_static_default(spark):
+    spec = ops.DAY_SPECS["shop_orders"]
+    base = dict(store_id=1, dc_id=1, site_id=1, serviceman_id=5, money=decimal.Decimal("1.00"))
+    before = _orders(spark, [dict(base, id=1, status="DONE", created_at=D(10), updated_at=D(10)),
+                             dict(base, id=2, status="DONE", created_at=D(11), updated_at=D(11))])
+    after = before.unionByName(_orders(spark, [dict(base, id=2, status="RECEIVED", created_at=D(11),
+                                                    updated_at=D(30, 12))]))
+    db = run_database(spark, "t")
+    table = f"{db}.orders"
+    replication.seed_replica(spark, before, table, T - dt.timedelta(days=1), spec)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "static")
+    try:
+        replication.sync_days(spark, after, table, spec, ops.Window(T)).collect()
+    finally:
+        spark.conf.set(key, old)
+    assert {(r.id, r.status) for r in spark.table(table).collect()} == {(1, "DONE"), (2, "RECEIVED")}
