@@ -261,3 +261,26 @@ def delivery_time_percentiles(receipts: DataFrame, accuracy: int = 10000) -> Dat
 
 def margin_label(profit: str | Column, sales: str | Column) -> Column:
     return percent_label(profit, sales)
+
+
+def rep_monthly_sales(ledger: DataFrame) -> DataFrame:
+    """Per rep and settlement month: sales, returns, net value, profit, and orders and customers sold to."""
+    is_sale = F.col("kind") == "sale"
+    return ledger.groupBy("serviceman_id", month_start("settlement_time").alias("month")).agg(
+        F.sum(F.when(is_sale, F.col("value")).otherwise(F.lit(0))).cast(MONEY).alias("sales_value"),
+        F.sum(F.when(~is_sale, -F.col("value")).otherwise(F.lit(0))).cast(MONEY).alias("return_value"),
+        F.sum("value").cast(MONEY).alias("net_value"),
+        F.sum("profit").cast(MONEY).alias("profit"),
+        F.count_distinct(F.when(is_sale, F.col("order_id"))).alias("orders"),
+        F.count_distinct(F.when(is_sale, F.col("store_id"))).alias("customers"))
+
+
+def return_reason_summary(ledger: DataFrame) -> DataFrame:
+    """Per settlement month and trimmed return reason (NULL when empty): returns, value returned, products."""
+    reason = trim_spaces("note")
+    returns = ledger.filter(F.col("kind") == "return").select(
+        month_start("settlement_time").alias("month"), F.when(reason != "", reason).alias("reason"), "value",
+        "product_id")
+    return returns.groupBy("month", "reason").agg(
+        F.count("*").alias("returns"), F.sum(-F.col("value")).cast(MONEY).alias("value"),
+        F.count_distinct("product_id").alias("products"))

@@ -77,4 +77,14 @@ def delivery_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = ["signed_sales_ledger", "daily_sales", "branch_daily_sales", "category_pivot_by_branch",
            "top_products_by_category", "product_return_rates", "rep_scorecard", "rep_reach_approx",
-           "delivery_time_percentiles"]
+           "delivery_time_percentiles", "rep_monthly_sales", "return_reason_summary"]
+
+
+def rep_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales, returns, net value, profit, orders and customers per rep."""
+    return ops.rep_monthly_sales(ledger(Tables(spark, folder)))
+
+
+def return_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Counted returns per month and reason, with the value returned and the products involved."""
+    return ops.return_reason_summary(ledger(Tables(spark, folder)))

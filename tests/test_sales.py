@@ -9,7 +9,7 @@ from tests.oracle import assert_matches, duck
 
 PLANS = Path(sales.__file__).parent
 EXACT = ["signed_sales_ledger", "rep_scorecard", "daily_sales", "branch_daily_sales", "category_pivot_by_branch",
-         "top_products_by_category", "product_return_rates"]
+         "top_products_by_category", "product_return_rates", "rep_monthly_sales", "return_reason_summary"]
 
 
 def sql(name: str) -> str:
