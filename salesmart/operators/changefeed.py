@@ -55,3 +55,18 @@ def state_as_of(df: DataFrame, as_of: dt.datetime, keys: str | Sequence[str] = "
 
 def version_counts(keys: str | Sequence[str] = "id", order: str = "updated_at") -> Column:
     return F.count_distinct(F.col(order)).alias("versions")
+
+
+def latest_of(df: DataFrame, candidates: DataFrame, keys: str | Sequence[str] = "id", order: str = "updated_at",
+              columns: Sequence[str] | None = None) -> DataFrame:
+    """Latest version of each candidate key, all of its versions considered.
+
+    A job interested in the keys whose latest version meets a condition takes as candidates
+    the keys with *some* version meeting it, collapses only those, and filters the latest
+    versions by the condition again: the result is exact, and the collapse skips the rest of
+    the history. The candidate list is a semi-join, broadcast by adaptive execution when
+    it is small.
+    """
+    keys = _keys(keys)
+    return latest_per_key(df.join(candidates.select(*keys).distinct(), keys, "left_semi"), keys, order,
+                          columns=columns)

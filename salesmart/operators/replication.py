@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import repair_zero_datetime, ts_lit
-from salesmart.operators.changefeed import latest_per_key
+from salesmart.operators.changefeed import latest_of, latest_per_key
 
 # Order statuses kept in the order-header replica.
 LIVE_ORDER_STATUSES = ["CONFIRMED", "DELIVERED", "DONE", "RECEIVED"]
@@ -95,8 +95,16 @@ def day_rows(src: DataFrame, w: Window, spec: DaySpec, days: DataFrame | list) -
     ``days`` is a list of dates or a frame of them; a frame is broadcast, its size being
     bounded by the number of calendar days.
     """
-    state = latest_per_key(src.filter(F.col("updated_at") <= ts_lit(w.t)))
-    state = state.withColumn(DAY_COL, F.to_date("created_at"))
+    known = src.filter(F.col("updated_at") <= ts_lit(w.t))
+    on_day = known.withColumn(DAY_COL, F.to_date("created_at"))
+    if isinstance(days, list):
+        lo, hi = min(days), max(days) + dt.timedelta(days=1)
+        near = on_day.filter((F.col("created_at") >= ts_lit(lo)) & (F.col("created_at") < ts_lit(hi)))
+        touched = near.filter(F.col(DAY_COL).isin(days))
+    else:
+        touched = on_day.join(F.broadcast(days.select(F.col("day").alias(DAY_COL))), DAY_COL, "left_semi")
+    # Only ids with a version created on a changed day are collapsed; their latest version decides.
+    state = latest_of(known, touched.select("id")).withColumn(DAY_COL, F.to_date("created_at"))
     order = state.columns
     if isinstance(days, list):
         state = state.filter(F.col(DAY_COL).isin(days))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.changefeed import latest_per_key
+from salesmart.operators.changefeed import latest_of, latest_per_key
 from salesmart.operators.sales import in_period, signed_ledger
 from salesmart.sources.tables import Tables
 
@@ -53,11 +53,11 @@ def ledger(t: Tables, start: dt.datetime | None = None, end: dt.datetime | None
     orders = t.shop_orders
     wanted = (orders.filter(period).select("id")
               .unionByName(returns.select(F.col("order_id").alias("id"))).distinct())
-    heads = latest_per_key(orders.join(wanted, "id", "left_semi"), columns=LEDGER_ORDER_COLUMNS)
+    heads = latest_of(orders, wanted, columns=LEDGER_ORDER_COLUMNS)
     sold = heads.filter(period).select(F.col("id").alias("parent_id"))
     lines = t.order_lines
-    line_ids = lines.select("id", "parent_id").join(sold, "parent_id", "left_semi").select("id").distinct()
-    cur_lines = latest_per_key(lines.join(line_ids, "id", "left_semi"), columns=LEDGER_LINE_COLUMNS)
+    line_ids = lines.select("id", "parent_id").join(sold, "parent_id", "left_semi")
+    cur_lines = latest_of(lines, line_ids, columns=LEDGER_LINE_COLUMNS)
     return signed_ledger(heads, cur_lines, returns, t.products).filter(period)
 
 

@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.columns import ts_lit
 from salesmart.operators import warehouse as ops
+from salesmart.operators.changefeed import latest_of
 from salesmart.operators.merge import merge_by_key, split_by_high_water_mark
-from salesmart.plans.common import current_orders, current_lines, current_stores
 from salesmart.session import run_database
 from salesmart.sources import replica
 from salesmart.sources.tables import Tables
@@ -30,14 +31,27 @@ FACT_LINE_COLUMNS = ("parent_id", "product_id", "un", "quantity", "real_ud_quant
 DIMENSION_ORDER_COLUMNS = ("store_id", "serviceman_id", "settlement_time", "status", "created_at", "dc_id")
 
 
+def _between(c: str, start: dt.datetime, end: dt.datetime):
+    return F.col(c).between(ts_lit(start), ts_lit(end))
+
+
 def build_order_fact(t: Tables, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    return ops.order_fact(current_orders(t, *FACT_ORDER_COLUMNS), current_lines(t, *FACT_LINE_COLUMNS),
-                          t.delivery_receipts, t.order_returns, t.products, start, end)
+    """The fact of a window, collapsing only orders with a version settled in it and their lines."""
+    wanted = t.shop_orders.filter(_between("settlement_time", start, end)).select("id")
+    orders = latest_of(t.shop_orders, wanted, columns=FACT_ORDER_COLUMNS)
+    settled = orders.filter(_between("settlement_time", start, end)).select(F.col("id").alias("parent_id"))
+    line_ids = t.order_lines.select("id", "parent_id").join(settled, "parent_id", "left_semi")
+    lines = latest_of(t.order_lines, line_ids, columns=FACT_LINE_COLUMNS)
+    return ops.order_fact(orders, lines, t.delivery_receipts, t.order_returns, t.products, start, end)
 
 
 def build_customer_dimension(t: Tables, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    return ops.customer_dimension(current_stores(t), current_orders(t, *DIMENSION_ORDER_COLUMNS), t.branches,
-                                  start, end)
+    """The dimension of a window, collapsing only customers changed in it and orders that may be theirs."""
+    stores = latest_of(t.stores, t.stores.filter(_between("updated_at", start, end)).select("id"))
+    changed = stores.filter(_between("updated_at", start, end)).select(F.col("id").alias("store_id"))
+    order_ids = t.shop_orders.select("id", "store_id").join(changed, "store_id", "left_semi")
+    orders = latest_of(t.shop_orders, order_ids, columns=DIMENSION_ORDER_COLUMNS)
+    return ops.customer_dimension(stores, orders, t.branches, start, end)
 
 
 def order_fact_build(spark: SparkSession, folder: str, start: dt.datetime = FACT_WINDOW[0],
