@@ -49,3 +49,22 @@ def run_sql_file(spark: SparkSession, path: str, params: Mapping[str, object] |
     with open(path, encoding="utf-8") as fh:
         text = fh.read()
     return spark.sql(text, args=dict(params or {}))
+
+
+def read_captured_output(spark: SparkSession, path: str, pattern: str = "*.log") -> DataFrame:
+    """Captured job output files as one row per line: (run_id, job, exit_code, line_no, line).
+
+    A file holds one run: ``<job>/<run_id>.log``. Bytes that are not valid UTF-8 are
+    replaced rather than failing the read, and Windows line ends are accepted. Each file is
+    read whole by one task (the binary-file source keeps line order), which bounds a single
+    run's output to what one task can hold; many runs spread over many tasks.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern) \
+        .option("recursiveFileLookup", "true").load(path)
+    name = F.regexp_extract("path", r"([^/]+)/([^/]+)\.[^./]+$", 2)
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    lines = files.select(name.alias("run_name"), F.regexp_extract("path", r"([^/]+)/[^/]+$", 1).alias("job"),
+                         F.posexplode(F.split(text, "\r?\n")).alias("pos", "line"))
+    return lines.select(F.col("run_name").try_cast("bigint").alias("run_id"), "job",
+                        F.lit(None).cast("int").alias("exit_code"), (F.col("pos") + 1).cast("int").alias("line_no"),
+                        "line")

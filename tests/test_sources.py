@@ -41,3 +41,19 @@ def test_upsert_statements():
     pg = jdbc.upsert_statement("postgresql", "t", "s", ["id", "k", "a"], ["id", "k"])
     assert pg.endswith("ON CONFLICT (id, k) DO UPDATE SET a = EXCLUDED.a")
     assert jdbc.upsert_statement("postgresql", "t", "s", ["id"], ["id"]).endswith("DO NOTHING")
+
+
+def test_captured_output_lines(spark, tmp_path):
+    from salesmart.operators.joblogs import parse_lines
+
+    d = tmp_path / "replica_sync"
+    d.mkdir()
+    # Made-up job output with a blank line, CRLF line ends and a byte that is not valid UTF-8.
+    (d / "7.log").write_bytes(b"[2026-01-01 00:00:01] [replica_sync] [INFO] start\r\n\r\n"
+                              b"[2026-01-01 00:00:02] [replica_sync] [ERROR] bad \xff byte\n")
+    got = files.read_captured_output(spark, str(tmp_path)).orderBy("line_no").collect()
+    assert [(r.run_id, r.job, r.line_no) for r in got][:3] == [(7, "replica_sync", 1), (7, "replica_sync", 2),
+                                                              (7, "replica_sync", 3)]
+    parsed = parse_lines(files.read_captured_output(spark, str(tmp_path))).orderBy("line_no").collect()
+    assert [r.level for r in parsed] == ["INFO", "ERROR"]
+    assert "�" in parsed[1].message
