@@ -1,0 +1,28 @@
+"""Join helpers.
+
+A lookup side is broadcast only after its size has been checked: counting at most
+``max_rows + 1`` rows bounds the cost of the check, whatever the frame's real size. A
+side over the bound is joined by a shuffle instead, where adaptive execution still
+broadcasts it if its measured size turns out small, and splits skewed partitions
+otherwise.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+__all__ = ["LOOKUP_ROWS", "fits_broadcast", "lookup"]
+
+# Most rows a lookup side may have to be broadcast to every task.
+LOOKUP_ROWS = 1_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (reads no more than ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def lookup(df: DataFrame, max_rows: int = LOOKUP_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import days_between, month_start, percent_label, ts_lit, zero_to_null
+from salesmart.functions.joins import lookup
 from salesmart.operators.sales import MONEY, category_pivot, is_active
 
 # Role ids that make a rep's primary role, in order of precedence.
@@ -126,8 +127,8 @@ def customer_base(stores: DataFrame, employees: DataFrame, branches: DataFrame,
     reps = employees.filter((F.col("status") == "enabled") & F.array_contains("role_ids", role)).select(
         F.col("id").alias("serviceman_id"), F.col("name").alias("serviceman_name"),
         joined_distinct(F.col("role_ids")).alias("roles"))
-    org = F.broadcast(branches.select(F.col("id").alias("dc_id"), F.col("sub_name").alias("subsidiary"),
-                                      F.col("regional_name").alias("region"), F.col("name").alias("branch")))
+    org = lookup(branches.select(F.col("id").alias("dc_id"), F.col("sub_name").alias("subsidiary"),
+                                 F.col("regional_name").alias("region"), F.col("name").alias("branch")))
     return (in_scope(stores).join(reps, "serviceman_id").join(org, "dc_id", "left")
             .select("subsidiary", "region", "branch", "serviceman_id", "serviceman_name", "roles",
                     F.col("id").alias("store_id"), F.col("name").alias("store_name"), "level",
@@ -173,7 +174,7 @@ def sticky_flag(thresholds: Mapping[int, float] = STICKY_SPEND, days: int = STIC
 def sticky_customers(daily: DataFrame, stores: DataFrame, branches: DataFrame,
                      thresholds: Mapping[int, float] = STICKY_SPEND) -> DataFrame:
     """Loyal customers by active days, categories and spend against their subsidiary's threshold."""
-    subs = F.broadcast(branches.select(F.col("id").alias("dc_id"), "sub_id"))
+    subs = lookup(branches.select(F.col("id").alias("dc_id"), "sub_id"))
     home = stores.select(F.col("id").alias("store_id"), "dc_id").join(subs, "dc_id", "left").drop("dc_id")
     per = loyalty(daily).join(home, "store_id", "left")
     return per.select("store_id", "sub_id", "active_days", "categories", "sales",

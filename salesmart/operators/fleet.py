@@ -108,10 +108,11 @@ def score(rows: DataFrame, models: DataFrame, keys: Sequence[str], join_keys: Se
           features: Sequence[str] = FEATURES, target: str = TARGET) -> DataFrame:
     """R², MAE and RMSE of each model (coefficients and intercept) over its rows.
 
-    ``models`` holds one row per model, a table bounded by segments times methods, so it is
-    broadcast; the errors are reduced by one grouped aggregation.
+    ``models`` holds one row per model, a table bounded by segments times methods; it is the
+    output of a fit, so adaptive execution measures it and broadcasts it rather than computing
+    it twice for a size check. The errors are reduced by one grouped aggregation.
     """
-    joined = rows.join(F.broadcast(models), list(join_keys))
+    joined = rows.join(models, list(join_keys))
     e = F.col(target) - prediction(features=features)
     agg = joined.groupBy(*keys).agg(F.count("*").alias("__n"), F.sum(e * e).alias("__sse"),
                                     F.avg(F.abs(e)).alias("mae"), F.var_pop(target).alias("__v"))

@@ -92,8 +92,9 @@ def changed_days(src: DataFrame, w: Window, floor: bool = True) -> DataFrame:
 def day_rows(src: DataFrame, w: Window, spec: DaySpec, days: DataFrame | list) -> DataFrame:
     """The source state at ``t`` (latest row per id not after ``t``) on the changed days.
 
-    ``days`` is a list of dates or a frame of them; a frame is broadcast, its size being
-    bounded by the number of calendar days.
+    ``days`` is a list of dates or a frame of them. A frame is the result of an aggregation,
+    so adaptive execution measures it before choosing the join, and broadcasts it: its size
+    is bounded by the number of calendar days.
     """
     known = src.filter(F.col("updated_at") <= ts_lit(w.t))
     on_day = known.withColumn(DAY_COL, F.to_date("created_at"))
@@ -102,14 +103,14 @@ def day_rows(src: DataFrame, w: Window, spec: DaySpec, days: DataFrame | list) -
         near = on_day.filter((F.col("created_at") >= ts_lit(lo)) & (F.col("created_at") < ts_lit(hi)))
         touched = near.filter(F.col(DAY_COL).isin(days))
     else:
-        touched = on_day.join(F.broadcast(days.select(F.col("day").alias(DAY_COL))), DAY_COL, "left_semi")
+        touched = on_day.join(days.select(F.col("day").alias(DAY_COL)), DAY_COL, "left_semi")
     # Only ids with a version created on a changed day are collapsed; their latest version decides.
     state = latest_of(known, touched.select("id")).withColumn(DAY_COL, F.to_date("created_at"))
     order = state.columns
     if isinstance(days, list):
         state = state.filter(F.col(DAY_COL).isin(days))
     else:
-        state = state.join(F.broadcast(days.select(F.col("day").alias(DAY_COL))), DAY_COL, "left_semi").select(*order)
+        state = state.join(days.select(F.col("day").alias(DAY_COL)), DAY_COL, "left_semi").select(*order)
     if spec.keep is not None:
         state = state.filter(spec.keep())
     if spec.transform is not None:

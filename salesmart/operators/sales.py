@@ -3,8 +3,8 @@
 The signed ledger is the single base of every sales figure: one positive row per order
 line of a settled order and one negative row per counted return, each carrying the
 order's store, branch and rep. Reports aggregate it; dimension lookups (products,
-branches) are bounded master lists and are broadcast, so the hot product or store never
-becomes a hot shuffle key in a join.
+branches) are bounded master lists, broadcast once their size is checked, so the hot
+product or store never becomes a hot shuffle key in a join.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import month_start, percent_label, trim_spaces, ts_lit, zero_to_null
+from salesmart.functions.joins import lookup
 
 MONEY = "decimal(18,2)"
 
@@ -58,7 +59,7 @@ def signed_ledger(orders: DataFrame, lines: DataFrame, returns: DataFrame, produ
         .select(F.lit("return").alias("kind"), "source_id", "order_id", "store_id", "dc_id", "serviceman_id",
                 "product_id", "settlement_time", "value", "profit", "quantity", "note")
     )
-    cats = F.broadcast(products.select(F.col("id").alias("product_id"), "first_cate_id"))
+    cats = lookup(products.select(F.col("id").alias("product_id"), "first_cate_id"))
     return (sales.unionByName(refunds).join(cats, "product_id", "left")
             .select(*LEDGER_COLUMNS, "quantity", "note"))
 
@@ -96,7 +97,7 @@ def branch_daily_sales(ledger: DataFrame, branches: DataFrame) -> DataFrame:
              F.count_distinct(F.when(is_sale, F.col("order_id"))).alias("orders"),
              F.count_distinct(F.when(is_sale, F.col("store_id"))).alias("customers"))
     )
-    names = F.broadcast(branches.select(F.col("id").alias("dc_id"), F.col("name").alias("branch")))
+    names = lookup(branches.select(F.col("id").alias("dc_id"), F.col("name").alias("branch")))
     return per_day.join(names, "dc_id", "left").select("dc_id", "branch", "day", "value", "profit", "orders",
                                                        "customers")
 
@@ -135,7 +136,7 @@ def top_products_by_category(ledger: DataFrame, products: DataFrame, start: dt.d
     )
     w = Window.partitionBy("first_cate_id").orderBy(F.col("value").desc(), F.col("product_id").asc())
     ranked = per_product.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
-    names = F.broadcast(products.select(F.col("id").alias("product_id"), "name"))
+    names = lookup(products.select(F.col("id").alias("product_id"), "name"))
     return ranked.join(names, "product_id", "left").select("first_cate_id", F.col("rank").cast("int"),
                                                            "product_id", "name", "value", "quantity")
 

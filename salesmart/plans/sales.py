@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.joins import lookup
 from salesmart.operators import sales as ops
 from salesmart.plans.common import (MONTH_END, MONTH_START, RUN_TIME, current_orders, current_stores, ledger,
                                     subsidiaries, visits_feed)
@@ -49,7 +50,7 @@ def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
 def roster(t: Tables, role: int = 3, status: str = "enabled") -> DataFrame:
     """Enabled sales reps with their subsidiary name."""
     reps = t.employees.filter((F.col("status") == status) & F.array_contains("role_ids", role))
-    subs = F.broadcast(subsidiaries(t))
+    subs = lookup(subsidiaries(t))
     return reps.join(subs, "sub_id", "left").select(F.col("sub_name").alias("subsidiary"),
                                                     F.col("id").alias("serviceman_id"),
                                                     F.col("name").alias("serviceman_name"))

@@ -1,0 +1,35 @@
+"""Size-checked broadcast of lookup sides."""
+
+from salesmart.functions.joins import fits_broadcast, lookup
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_small_side_is_broadcast(spark):
+    big = spark.range(0, 50_000).withColumnRenamed("id", "k")
+    small = spark.range(0, 10).withColumnRenamed("id", "k")
+    joined = big.join(lookup(small, max_rows=10), "k")
+    assert "BroadcastHashJoin" in _plan(joined)
+    assert joined.count() == 10
+
+
+def test_side_over_the_bound_is_not_hinted(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(0, 50_000).withColumnRenamed("id", "k")
+        side = spark.range(0, 11).withColumnRenamed("id", "k")
+        joined = big.join(lookup(side, max_rows=10), "k")
+        assert "BroadcastHashJoin" not in _plan(joined)
+        assert joined.count() == 11
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_bound_is_inclusive(spark):
+    assert fits_broadcast(spark.range(0, 5), max_rows=5)
+    assert not fits_broadcast(spark.range(0, 6), max_rows=5)
+    assert fits_broadcast(spark.range(0, 0), max_rows=0)
