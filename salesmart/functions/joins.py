@@ -5,6 +5,10 @@ A lookup side is broadcast only after its size has been checked: counting at mos
 side over the bound is joined by a shuffle instead, where adaptive execution still
 broadcasts it if its measured size turns out small, and splits skewed partitions
 otherwise.
+
+A check is made once per plan and bound in a process: a master list read by many jobs of
+one application is counted once. The decision only steers the join strategy, never the
+rows a join returns.
 """
 
 from __future__ import annotations
@@ -17,10 +21,15 @@ __all__ = ["LOOKUP_ROWS", "fits_broadcast", "lookup"]
 # Most rows a lookup side may have to be broadcast to every task.
 LOOKUP_ROWS = 1_000_000
 
+_checked: dict[tuple[int, int], bool] = {}
+
 
 def fits_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROWS) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows (reads no more than ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    key = (df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _checked[key]
 
 
 def lookup(df: DataFrame, max_rows: int = LOOKUP_ROWS) -> DataFrame:
