@@ -309,3 +309,24 @@ def fleet_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
         F.when(best, F.element_at("coefs", -1) / F.element_at("coefs", 1)).alias("last_to_first"),
         F.when(best, F.col("rmse") / mean_y).alias("relative_error"),
         F.when(best, strength).alias("strength"))
+
+
+# Vehicle types in the order of the fleet features, the order their coefficients must rise in.
+VEHICLES = ["two_wheelers", "flatbed_trikes", "standard_trikes", "vans"]
+
+
+def fleet_capacity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The best rising fleet model, one row per vehicle step.
+
+    Each row carries the vehicle type, its revenue coefficient, the uplift over the previous
+    type (NULL for the first), and the model's last-to-first ratio, relative error and
+    strength band. Empty when no fitted model rises strictly.
+    """
+    best = fleet_model_comparison(spark, folder).filter(F.col("best"))
+    steps = best.select("method", "r2", "last_to_first", "relative_error", "strength",
+                        F.posexplode("coefs").alias("pos", "coef"))
+    prev = F.lag("coef").over(Window.partitionBy("method").orderBy("pos"))
+    return steps.select(
+        "method", (F.col("pos") + 1).alias("step"),
+        F.element_at(F.array(*[F.lit(v) for v in VEHICLES]), F.col("pos") + 1).alias("vehicle"), "coef",
+        ((F.col("coef") - prev) / prev).alias("uplift"), "last_to_first", "relative_error", "strength", "r2")

@@ -106,3 +106,18 @@ def test_svr_and_mlp_and_comparison_run(spark, sf001):
     comp = fleet.fleet_model_comparison(spark, sf001).collect()
     assert {r.method for r in comp} >= {"ols", "bayesian_ridge", "linear_svr", "mlp_sensitivity"}
     assert sum(1 for r in comp if r.best) <= 1
+
+
+def test_capacity_report_unfolds_the_best_rising_model(spark, sf001):
+    comp = [r for r in fleet.fleet_model_comparison(spark, sf001).collect() if r.best]
+    report = fleet.fleet_capacity_report(spark, sf001).orderBy("step").collect()
+    if not comp:
+        assert report == []
+        return
+    best = comp[0]
+    assert [r.coef for r in report] == pytest.approx(list(best.coefs))
+    assert [r.vehicle for r in report] == fleet.VEHICLES
+    assert report[0].uplift is None
+    assert [r.uplift for r in report[1:]] == pytest.approx(list(best.step_uplift))
+    assert {r.method for r in report} == {best.method}
+    assert all(r.strength == best.strength and r.last_to_first == pytest.approx(best.last_to_first) for r in report)
