@@ -189,3 +189,23 @@ def replication_run(spark: SparkSession, folder: str, t: dt.datetime = RUN_TIME)
     for name in ops.UPSERT_TABLES:
         seed_replica(spark, getattr(tables, name), f"{db}.{name}", prev)
     return replicate(spark, folder, db, t)
+
+
+def replication_day_audit(spark: SparkSession, folder: str, t: dt.datetime = RUN_TIME) -> DataFrame:
+    """Per day-replicated table and changed creation day: rows read and rows written in one run.
+
+    Each day replica is seeded with the previous night's state, then its changed days are
+    replaced. ``read`` counts the source rows updated in the window that were created on the
+    day; ``written`` counts the rows the replica holds for that day after the run (0 when the
+    day was emptied and dropped).
+    """
+    db = run_database(spark, "replica")
+    tables = Tables(spark, folder)
+    w = ops.Window(t)
+    prev = t - dt.timedelta(days=1)
+    audit = spark.createDataFrame([], DAY_AUDIT_SCHEMA)
+    for name, spec in ops.DAY_SPECS.items():
+        src = getattr(tables, name)
+        seed_replica(spark, src, f"{db}.{name}", prev, spec)
+        audit = audit.unionByName(sync_days(spark, src, f"{db}.{name}", spec, w))
+    return audit

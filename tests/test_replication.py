@@ -136,3 +136,16 @@ def test_day_replacement_is_partition_scoped_under_static_default(spark):
     finally:
         spark.conf.set(key, old)
     assert {(r.id, r.status) for r in spark.table(table).collect()} == {(1, "DONE"), (2, "RECEIVED")}
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_day_audit_counts_read_and_written_rows(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    audit = {(r.table, r.day): (r.read, r.written) for r in replication.replication_day_audit(spark, folder).collect()}
+    changed = {(r.table, r.day): r.rows for r in replication.changed_days(spark, folder).collect()}
+    assert {k: v[0] for k, v in audit.items()} == changed
+    for name in ops.DAY_SPECS:
+        rows = replication._day_sync(spark, folder, name, T).groupBy(ops.DAY_COL).count().collect()
+        per_day = {r[0]: r[1] for r in rows}
+        days = {d for (table, d) in audit if table == name}
+        assert {d: audit[(name, d)][1] for d in days} == {d: per_day.get(d, 0) for d in days}
