@@ -121,3 +121,39 @@ def test_capacity_report_unfolds_the_best_rising_model(spark, sf001):
     assert [r.uplift for r in report[1:]] == pytest.approx(list(best.step_uplift))
     assert {r.method for r in report} == {best.method}
     assert all(r.strength == best.strength and r.last_to_first == pytest.approx(best.last_to_first) for r in report)
+
+
+def _rows(spark, folder):
+    pdf = fleet.fleet_features(spark, folder).toPandas()
+    return pdf[fleet.FEATURES].to_numpy(dtype=float), pdf[fleet.TARGET].to_numpy(dtype=float)
+
+
+def _r2(x, y, c):
+    e = y - x @ np.asarray(c)
+    return 1 - (e @ e) / (len(y) * y.var())
+
+
+def test_smooth_monotone_against_row_level_objective_and_random_search(spark, sf001):
+    x, y = _rows(spark, sf001)
+    r = fleet.fleet_smooth_monotone(spark, sf001).first()
+    c = np.asarray(r.coefs)
+    lo, hi = fleet.SMOOTH_BOUNDS
+    assert np.all(c >= lo - 1e-6) and np.all(c <= hi + 1e-6)
+    assert r.weight in fleet.SMOOTH_WEIGHTS
+    xtx, xty, yty, n, vy = x.T @ x, x.T @ y, y @ y, len(y), y.var()
+    assert fleet.smooth_objective(c, xtx, xty, yty, n, vy, r.weight) == pytest.approx(r.objective, rel=1e-6)
+    assert r.r2 == pytest.approx(_r2(x, y, c), rel=1e-6, abs=1e-9)
+    # No point of a plain random search over the box does better at the chosen weight.
+    rng = np.random.default_rng(7)
+    trials = rng.uniform(lo, hi, size=(3000, len(fleet.FEATURES)))
+    best_random = min(fleet.smooth_objective(t, xtx, xty, yty, n, vy, r.weight) for t in trials)
+    assert r.objective <= best_random + 1e-9
+
+
+def test_boosted_importance_rises_and_scores_like_numpy(spark, sf001):
+    x, y = _rows(spark, sf001)
+    r = fleet.fleet_boosted_importance(spark, sf001).first()
+    assert sum(r.importances) == pytest.approx(1.0)
+    assert fm.strictly_rising(r.coefs)
+    assert r.r2 == pytest.approx(_r2(x, y, r.coefs), rel=1e-6, abs=1e-9)
+    assert r.kept == (r.r2 > 0.3)

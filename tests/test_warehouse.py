@@ -40,3 +40,16 @@ def test_load_is_idempotent_and_reports_missing_targets(spark, sf001):
     assert again["customer_dimension"].inserted == 0
     assert sorted(spark.table(f"{db}.order_fact").collect()) == fact1
     assert sorted(spark.table(f"{db}.customer_dimension").drop("key_bucket").collect()) == dim1
+
+
+def test_load_run_counts_agree_with_the_merged_fact(spark, sf001):
+    report = {(r.phase, r.model): r for r in warehouse.warehouse_load_run(spark, sf001).collect()}
+    assert {r.status for r in report.values()} == {"succeeded"}
+    merged = warehouse.order_fact_merge(spark, sf001)
+    nightly = report[("nightly", "order_fact")]
+    assert nightly.target_rows == merged.count()
+    assert nightly.inserted == merged.filter(F.col("is_new")).count()
+    assert nightly.target_rows == report[("initial", "order_fact")].target_rows + nightly.inserted
+    dim = report[("nightly", "customer_dimension")]
+    assert dim.inserted + dim.updated == dim.read
+    assert dim.target_rows == report[("initial", "customer_dimension")].target_rows + dim.inserted
