@@ -79,6 +79,8 @@ def table_compaction(spark: SparkSession, folder: str) -> DataFrame:
     lines = spark.read.schema(SCHEMAS["order_lines"]).parquet(f"{folder.rstrip('/')}/order_lines.parquet")
     rows = lines.select("id", "parent_id", "product_id", "created_at", "updated_at",
                         F.to_date("created_at").alias(DAY_COL))
-    replica.create(spark, table, rows.repartition(8), [DAY_COL])
+    # The replica is first written as parallel replication writes it: every task adds its own
+    # file to each day it holds, one task per core of the cluster.
+    replica.create(spark, table, rows.repartition(spark.sparkContext.defaultParallelism), [DAY_COL])
     compact_table(spark, table)
     return spark.table(table)
