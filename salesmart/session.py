@@ -28,14 +28,29 @@ SETTINGS = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "salesmart", shuffle_partitions: int = 8,
+# Shuffle partitions per core when the caller names no count: enough for the largest
+# shuffle to fit executor memory; adaptive execution merges the partitions a small
+# shuffle leaves nearly empty.
+PARTITIONS_PER_CORE = 3
+
+
+def build_session(master: str = "local[*]", app: str = "salesmart", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or return) a session with the settings every job expects."""
+    """Create (or return) a session with the settings every job expects.
+
+    Without ``shuffle_partitions`` the count follows the cluster: a few per core.
+    """
     builder = SparkSession.builder.master(master).appName(app)
-    for key, value in {**SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_partitions), **(extra or {})}.items():
+    conf = {**SETTINGS, **(extra or {})}
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if shuffle_partitions is None:
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set("spark.sql.shuffle.partitions", str(max(200, PARTITIONS_PER_CORE * cores)))
     return spark
 
 
