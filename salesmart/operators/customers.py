@@ -100,7 +100,9 @@ def customer_lifecycle(events: DataFrame, employees: DataFrame, period_end_day:
         F.coalesce("month_first_serviceman_id", "month_before_serviceman_id").alias("first_serviceman_id"),
         F.coalesce("month_last_serviceman_id", "month_before_serviceman_id").alias("last_serviceman_id"),
     ).filter(F.col("label").isNotNull())
-    roles = employee_roles(employees).select("id", "primary_role")
+    # The staff roster is broadcast once its size is checked, so a rep with very many
+    # customers is never a hot join key.
+    roles = lookup(employee_roles(employees).select("id", "primary_role"))
     first = roles.select(F.col("id").alias("first_serviceman_id"), F.col("primary_role").alias("first_role"))
     last = roles.select(F.col("id").alias("last_serviceman_id"), F.col("primary_role").alias("last_role"))
     lapsed = F.col("label").startswith("lapsed")
@@ -124,9 +126,9 @@ def in_scope(stores: DataFrame) -> DataFrame:
 
 def customer_base(stores: DataFrame, employees: DataFrame, branches: DataFrame, role: int = 3) -> DataFrame:
     """Active customers owned by an enabled rep, with org path, the rep's roles and the customer's tags."""
-    reps = employees.filter((F.col("status") == "enabled") & F.array_contains("role_ids", role)).select(
+    reps = lookup(employees.filter((F.col("status") == "enabled") & F.array_contains("role_ids", role)).select(
         F.col("id").alias("serviceman_id"), F.col("name").alias("serviceman_name"),
-        joined_distinct(F.col("role_ids")).alias("roles"))
+        joined_distinct(F.col("role_ids")).alias("roles")))
     org = lookup(branches.select(F.col("id").alias("dc_id"), F.col("sub_name").alias("subsidiary"),
                                  F.col("regional_name").alias("region"), F.col("name").alias("branch")))
     return (in_scope(stores).join(reps, "serviceman_id").join(org, "dc_id", "left")
