@@ -88,6 +88,9 @@ def customer_dimension_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 MODELS = ("order_fact", "customer_dimension")
+# The warehouse fact is partitioned by the day its order was created, which never changes
+# for a fact key, so a nightly merge rewrites only the days its batch touches.
+FACT_PART = "orders_created_date"
 REPORT_SCHEMA = ("model string, window_start timestamp_ntz, window_end timestamp_ntz, status string, "
                  "read bigint, inserted bigint, updated bigint, target_rows bigint")
 
@@ -97,7 +100,8 @@ def load_warehouse(spark: SparkSession, folder: str, database: str, start: dt.da
     """Build each model for ``[start, end]``, check its target exists, merge it in, and report counts.
 
     A missing target is skipped and reported unless ``create_missing``. The fact merges on
-    (order, product, return) null-safely; the dimension upserts on store_id.
+    (order, product, return) null-safely, rewriting only the order-creation days its batch
+    touches; the dimension upserts on store_id.
     """
     t = Tables(spark, folder)
     report = []
@@ -108,7 +112,8 @@ def load_warehouse(spark: SparkSession, folder: str, database: str, start: dt.da
             continue
         try:
             if model == "order_fact":
-                counts = replica.merge_into(spark, table, build_order_fact(t, start, end), ops.FACT_KEY)
+                batch = build_order_fact(t, start, end).withColumn(FACT_PART, F.to_date("orders_created_time"))
+                counts = replica.merge_into(spark, table, batch, ops.FACT_KEY, FACT_PART)
             else:
                 batch = build_customer_dimension(t, start, end).select(*ops.DIMENSION_COLUMNS)
                 counts = replica.upsert(spark, table, batch, "store_id")

@@ -5,6 +5,8 @@
   partition), and a changed day that ends up with no rows is dropped from the table.
 * Keyed upsert: a table hash-partitioned on its key into ``key_bucket`` partitions; only
   the buckets a batch touches are read, merged and rewritten.
+* Keyed merge: a table partitioned by a value that never changes for a key; only the
+  partitions a batch touches are merged and rewritten.
 * Full snapshot: the new snapshot is written to its own location first, then the table is
   pointed at it, so readers see the old or the new rows, never a mix.
 
@@ -127,35 +129,44 @@ def upsert(spark: SparkSession, table: str, batch: DataFrame, key: str, buckets:
     return {"read": read, "inserted": inserted, "updated": read - inserted}
 
 
-def merge_into(spark: SparkSession, table: str, batch: DataFrame, keys: Sequence[str]) -> dict:
+def merge_into(spark: SparkSession, table: str, batch: DataFrame, keys: Sequence[str],
+               part_col: str | None = None) -> dict:
     """Replace the target rows whose key the batch holds and add the rest; keys compare null-safely.
 
-    The table is rewritten through a staging table written first. Returns counts of batch
-    rows inserted (new keys) and updated (existing keys).
+    With ``part_col`` the table is partitioned by it, and it must never change for a key
+    (such as the day an order was created): only the partitions the batch touches are read,
+    merged and rewritten, so a nightly batch costs its own days, not the whole table. The
+    touched partition values (bounded by the calendar) are the only list brought to the
+    driver. Without it the whole table is rewritten. Either way the merged rows go to a
+    staging table first. Returns counts of batch rows inserted (new keys) and updated.
     """
     if not exists(spark, table):
         n = batch.count()
-        create(spark, table, batch)
+        create(spark, table, batch, [part_col] if part_col else [])
         return {"read": n, "inserted": n, "updated": 0}
-    merged = merge_by_key(spark.table(table), batch.select(*spark.table(table).columns), keys)
+    current = spark.table(table)
+    if part_col:
+        parts = [r[0] for r in batch.select(part_col).distinct().collect()]
+        if not parts:
+            return {"read": 0, "inserted": 0, "updated": 0}
+        listed = [p for p in parts if p is not None]
+        touched = F.col(part_col).isin(listed) if listed else F.lit(False)
+        if len(listed) < len(parts):
+            touched = touched | F.col(part_col).isNull()
+        current = current.filter(touched)
+    merged = merge_by_key(current, batch.select(*current.columns), keys)
     staging = f"{table}__staging_{uuid.uuid4().hex[:8]}"
-    merged.write.format("parquet").saveAsTable(staging)
+    w = merged.write.format("parquet")
+    (w.partitionBy(part_col) if part_col else w).saveAsTable(staging)
     try:
         counts = spark.table(staging).agg(F.count_if(F.col("is_new")).alias("i")).first()
         n = batch.count()
-        _aligned(spark, table, spark.table(staging).drop("is_new")).write.insertInto(table, overwrite=True)
+        rows = _aligned(spark, table, spark.table(staging).drop("is_new"))
+        if part_col:
+            with dynamic_overwrite(spark):
+                rows.write.insertInto(table, overwrite=True)
+        else:
+            rows.write.insertInto(table, overwrite=True)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
     return {"read": n, "inserted": counts["i"], "updated": n - counts["i"]}
-
-
-def replace_snapshot(spark: SparkSession, table: str, rows: DataFrame, location_root: str) -> str:
-    """Write ``rows`` as a new snapshot location, then point ``table`` at it; returns the location."""
-    location = f"{location_root.rstrip('/')}/{table.replace('.', '/')}/snapshot-{uuid.uuid4().hex[:12]}"
-    rows.write.format("parquet").save(location)
-    if exists(spark, table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-        spark.catalog.refreshTable(table)
-    else:
-        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
-    return location
