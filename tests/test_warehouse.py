@@ -55,16 +55,18 @@ def test_load_run_counts_agree_with_the_merged_fact(spark, sf001):
     assert dim.target_rows == report[("initial", "customer_dimension")].target_rows + dim.inserted
 
 
-def test_fact_merge_rewrites_only_the_days_its_batch_touches(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_fact_merge_rewrites_only_the_days_its_batch_touches(spark, request, scale):
+    folder = request.getfixturevalue(scale)
     db = run_database(spark, "wh_days")
     table = f"{db}.order_fact"
-    warehouse.load_warehouse(spark, sf001, db, *warehouse.FACT_TARGET_WINDOW, models=("order_fact",),
+    warehouse.load_warehouse(spark, folder, db, *warehouse.FACT_TARGET_WINDOW, models=("order_fact",),
                              create_missing=True)
     before = set(spark.table(table).inputFiles())
-    warehouse.load_warehouse(spark, sf001, db, *warehouse.BATCH_WINDOW, models=("order_fact",))
+    warehouse.load_warehouse(spark, folder, db, *warehouse.BATCH_WINDOW, models=("order_fact",))
     spark.catalog.refreshTable(table)
     after = set(spark.table(table).inputFiles())
-    batch_days = {r[0] for r in warehouse.build_order_fact(warehouse.Tables(spark, sf001), *warehouse.BATCH_WINDOW)
+    batch_days = {r[0] for r in warehouse.build_order_fact(warehouse.Tables(spark, folder), *warehouse.BATCH_WINDOW)
                   .select(F.to_date("orders_created_time")).distinct().collect()}
 
     def day_of(path):
@@ -76,5 +78,5 @@ def test_fact_merge_rewrites_only_the_days_its_batch_touches(spark, sf001):
     assert not ({f for f in before if f not in untouched} & after)
     cols = ["order_id", "product_id", "order_return_id", "composite_id", "settlement_time", "unit_price",
             "ud_quantity", "return_ud_quantity", "orders_updated_time"]
-    expected = sorted(warehouse.order_fact_merge(spark, sf001).select(*cols).collect())
+    expected = sorted(warehouse.order_fact_merge(spark, folder).select(*cols).collect())
     assert sorted(spark.table(table).select(*cols).collect()) == expected
