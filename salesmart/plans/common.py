@@ -66,11 +66,34 @@ def subsidiaries(t: Tables) -> DataFrame:
     return t.branches.groupBy("sub_id").agg(F.min("sub_name").alias("sub_name"))
 
 
-def visits_feed(t: Tables) -> DataFrame:
-    """Visit records (one per id) and in-person follow-ups as one feed of (rep, customer, time)."""
-    visits = latest_per_key(t.visit_items, columns=["visitor", "target_id", "visit_time"]).select(F.col("visitor").alias("serviceman_id"),
-                                                  F.col("target_id").alias("data_id"), "visit_time")
-    offline = t.followups.filter(F.col("link_type") == "OFFLINE").select(
+def visits_feed(t: Tables, start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
+    """Visit records (one per id) and in-person follow-ups as one feed of (rep, customer, time).
+
+    With ``start`` and ``end`` only visit ids with some version timed in ``[start, end)`` are
+    collapsed, and only follow-ups in the period are kept; the caller's own period filter on
+    the feed then makes the result exact, as for the period ledger.
+    """
+    cols = ["visitor", "target_id", "visit_time"]
+    items = t.visit_items
+    followups = t.followups
+    if start is None or end is None:
+        current = latest_per_key(items, columns=cols)
+    else:
+        current = latest_of(items, items.filter(in_period("visit_time", start, end)).select("id"), columns=cols)
+        followups = followups.filter(in_period("link_time", start, end))
+    visits = current.select(F.col("visitor").alias("serviceman_id"), F.col("target_id").alias("data_id"),
+                            "visit_time")
+    offline = followups.filter(F.col("link_type") == "OFFLINE").select(
         F.col("principal_id").alias("serviceman_id"), F.col("obj_id").alias("data_id"),
         F.col("link_time").alias("visit_time"))
     return visits.unionByName(offline)
+
+
+def stores_created_in(t: Tables, start: dt.datetime, end: dt.datetime, *columns: str) -> DataFrame:
+    """Latest version of each customer with some version created in ``[start, end)``.
+
+    Only those ids are collapsed; filter the result by the period again for an exact answer.
+    """
+    stores = t.stores
+    wanted = stores.filter(in_period("created_at", start, end)).select("id")
+    return latest_of(stores, wanted, columns=columns or None)

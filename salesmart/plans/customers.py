@@ -101,7 +101,10 @@ def customer_report(spark: SparkSession, folder: str, p0: dt.datetime = MONTH_ST
     owner = ops.owner_attributed_sales(base, daily).select(
         "store_id", F.col("sales").alias("owner_sales"), F.col("profit").alias("owner_profit"),
         F.col("margin").alias("owner_margin"))
-    visits = (ops.monthly_visits(visits_feed(t)).filter(F.col("visit_month") == F.lit(p0.date()))
+    # Only visits of the month starting at p0 count, so only that month's visit ids are collapsed.
+    m0 = dt.datetime(p0.year, p0.month, 1)
+    m1 = dt.datetime(p0.year + p0.month // 12, p0.month % 12 + 1, 1)
+    visits = (ops.monthly_visits(visits_feed(t, m0, m1)).filter(F.col("visit_month") == F.lit(p0.date()))
               .select(F.col("data_id").alias("store_id"), "serviceman_id", "visit_num"))
     loyal = ops.sticky_customers(daily, stores, t.branches).select("store_id", "sticky")
     totals = ops.loyalty(daily)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.joins import lookup
 from salesmart.operators import sales as ops
-from salesmart.plans.common import (MONTH_END, MONTH_START, RUN_TIME, current_orders, current_stores, ledger,
+from salesmart.plans.common import (MONTH_END, MONTH_START, RUN_TIME, current_orders, ledger, stores_created_in,
                                     subsidiaries, visits_feed)
 from salesmart.sources.tables import Tables
 
@@ -59,10 +59,10 @@ def roster(t: Tables, role: int = 3, status: str = "enabled") -> DataFrame:
 def rep_scorecard(spark: SparkSession, folder: str, t0: dt.datetime = RUN_TIME) -> DataFrame:
     """Weekly scorecard per enabled rep: sales value and profit, visits and registrations."""
     t = Tables(spark, folder)
-    regs = current_stores(t, "serviceman_id", "created_at").select("serviceman_id", "created_at")
     periods = ops.scorecard_periods(t0)
-    sales = ledger(t, periods["last_week"][0], periods["this_week"][1])
-    return ops.rep_scorecard(sales, visits_feed(t), regs, roster(t), t0)
+    lo, hi = periods["last_week"][0], periods["this_week"][1]
+    regs = stores_created_in(t, lo, hi, "serviceman_id", "created_at").select("serviceman_id", "created_at")
+    return ops.rep_scorecard(ledger(t, lo, hi), visits_feed(t, lo, hi), regs, roster(t), t0)
 
 
 def rep_reach_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,15 @@
 """Sales reports against independent DuckDB SQL over the same extracts."""
 
+import datetime as dt
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
+from salesmart.operators.sales import in_period
 from salesmart.plans import sales
+from salesmart.plans.common import current_stores, stores_created_in, visits_feed
+from salesmart.sources.tables import Tables
 from tests.oracle import assert_matches, duck
 
 PLANS = Path(sales.__file__).parent
@@ -91,3 +96,16 @@ def test_period_ledger_equals_full_ledger_cut_to_period(spark, odd, sf001, tmp_p
     got = rows_of_spark(ledger(t2, lo, hi))
     assert got == rows_of_spark(ledger(t2).filter(in_period("settlement_time", lo, hi)))
     assert line.first().id not in {r[1] for r in got if r[0] == "sale"}
+
+
+@pytest.mark.parametrize("scale", ["sf01", "odd"])
+def test_period_feeds_equal_full_collapse_cut_to_the_period(spark, request, scale):
+    t = Tables(spark, request.getfixturevalue(scale))
+    lo, hi = dt.datetime(2026, 6, 16), dt.datetime(2026, 7, 2)
+    full = visits_feed(t).filter(in_period("visit_time", lo, hi))
+    cut = visits_feed(t, lo, hi).filter(in_period("visit_time", lo, hi))
+    assert Counter(map(tuple, full.collect())) == Counter(map(tuple, cut.collect()))
+    regs_full = current_stores(t, "serviceman_id", "created_at").filter(in_period("created_at", lo, hi))
+    regs_cut = stores_created_in(t, lo, hi, "serviceman_id", "created_at").filter(in_period("created_at", lo, hi))
+    cols = ["id", "serviceman_id", "created_at"]
+    assert Counter(map(tuple, regs_full.select(cols).collect())) == Counter(map(tuple, regs_cut.select(cols).collect()))
