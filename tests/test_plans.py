@@ -39,3 +39,9 @@ def test_period_filters_reach_the_return_scan(spark, sf001):
     plan = _plan(sales.rep_scorecard(spark, sf001))
     scans = [line for line in plan.splitlines() if "order_returns.parquet" in line]
     assert scans and all("settlement_time" in line and "PushedFilters" in line for line in scans)
+
+
+def test_scorecard_visit_candidates_are_cut_at_the_scan(spark, sf001):
+    plan = _plan(sales.rep_scorecard(spark, sf001))
+    scans = [line for line in plan.splitlines() if "visit_items.parquet" in line]
+    assert any("PushedFilters" in line and "GreaterThanOrEqual(visit_time" in line for line in scans)
