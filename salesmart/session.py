@@ -1,12 +1,13 @@
 """Session settings and the shared working folder.
 
 Jobs read the cluster's shared checkpoint folder (``spark.checkpoint.dir``) for any
-intermediate or replica table they write. Only when the session has none (a laptop or a
-test) do they create one of their own.
+intermediate or replica table they write. Only a local session (a laptop or a test) may go
+without the setting and gets a folder of its own.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -55,15 +56,20 @@ def build_session(master: str = "local[*]", app: str = "salesmart", shuffle_part
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a private one only when none is configured."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder.
+
+    A local session without one gets a private temporary folder. On a cluster that would
+    scatter files over the machines' own disks, so there the setting is required.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all machines of {context.master} share")
         folder = tempfile.mkdtemp(prefix="salesmart-")
         spark.conf.set("spark.checkpoint.dir", folder)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
