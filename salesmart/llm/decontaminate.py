@@ -19,7 +19,7 @@ RUN_WORDS = 8
 # A document holds a question from this share of the question's runs.
 COVERAGE = 0.5
 
-# Control characters mark a word as the value of a placeholder. No word holds them otherwise.
+# Control characters mark a word as the value of a placeholder.
 NAME, NUMBER, UNIT = "\x01", "\x02", "\x03"
 UNITS = ("mm|cm|m|km|inch|inches|foot|feet|yards?|miles?|mg|g|kg|tons?|pounds?|ounces?|ml|l|lit(?:er|re)s?|gallons?|"
          "seconds?|minutes?|hours?|days?|weeks?|months?|years?|cents?|dollars?|euros?|percent|degrees?")
@@ -30,12 +30,14 @@ def marked(text: Column) -> Column:
 
     A name is a capitalised word within a sentence, a unit a word of measure after a number.
     """
-    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x01-\x03]", " ")
-    text = F.regexp_replace(text, r"(?<=[\p{Ll}\p{Nd}] |, )(?=\p{Lu}\p{Ll})", NAME)
-    # Points and commas stay inside numbers.
-    text = F.regexp_replace(text, r"(?:[^\p{L}\p{M}\p{Nd}\x01.,]|[.,](?!\p{Nd})|(?<!\p{Nd})[.,])+", " ")
-    text = F.regexp_replace(F.lower(F.trim(text)), r"(?<![^ ])(?=\p{Nd})", NUMBER)
-    return F.regexp_replace(text, rf"(?<=\p{{Nd}} )(?=(?:{UNITS})(?: |$))", UNIT)
+    text = F.concat(F.lit(" "), F.coalesce(text, F.lit("")))
+    # Each pattern begins with a literal or one class, so that most characters are passed over quickly.
+    text = F.regexp_replace(text, r" (?=\p{Lu}\p{Ll})(?<=[\p{Ll}\p{Nd},] )", f" {NAME}")
+    text = F.regexp_replace(text, r"[^\p{L}\p{M}\p{Nd}\x01.,]+", " ")
+    # Points and commas stay inside words and numbers.
+    text = F.regexp_replace(text, r" ?[.,]+(?![^ ])", "")
+    text = F.regexp_replace(F.lower(text), r" (?=\p{Nd})", f" {NUMBER}")
+    return F.trim(F.regexp_replace(text, rf" (?=(?:{UNITS})(?: |$))(?<=\p{{Nd}} )", f" {UNIT}"))
 
 
 def _runs(rows: DataFrame) -> DataFrame:

@@ -192,19 +192,38 @@ def predict(rows: DataFrame, model: QualityModel) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
-def document_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score every document, learning from the labels of four of the five folds of rows.
+def fit(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, QualityModel]:
+    """Statistics of every document (doc_id, fold, statistics) and a model of ``labels.quality``.
 
-    One fold of those calibrates and three fit. Returns doc_id, held_out, score and predicted
-    (1 from ``THRESHOLD``); a document without text is scored as an empty one.
+    Learns from the labels of four of the five folds of rows: one calibrates, three fit.
     """
     rows = stored(with_statistics(docs.select("doc_id", fold().cast("int").alias("fold"), "text")), "quality-statistics")
     known = labels.filter("quality is not null").select("doc_id", F.col("quality").cast("double").alias("label"))
     labelled = rows.join(known, "doc_id").select("fold", "statistics", "label")
-    model = train(labelled.filter("fold > 1"), labelled.filter("fold = 1"))
+    return rows, train(labelled.filter("fold > 1"), labelled.filter("fold = 1"))
+
+
+def document_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Quality of every document: doc_id, held_out, score and predicted (1 from ``THRESHOLD``).
+
+    A document without text is scored as an empty one.
+    """
+    rows, model = fit(docs, labels)
     return predict(rows.select("doc_id", (F.col("fold") == 0).alias("held_out"), "statistics"), model)
 
 
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without those whose score is under ``THRESHOLD``."""
+    model = docs.sparkSession.sparkContext.broadcast(fit(docs, labels)[1])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.array([statistics(x.as_py()) for x in batch["text"]]).reshape(-1, N_STATISTICS)
+            yield batch.filter(pa.array(model.value.score(rows) >= THRESHOLD))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document in the folder."""
     return document_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
