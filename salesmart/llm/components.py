@@ -14,22 +14,24 @@ def _lowest(pairs: DataFrame, node: str, other: str) -> DataFrame:
     return stored(lowest.select("at", F.least("at", "low").alias("low")), "component-lows")
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each node has one lower neighbour at most, and none that has a lower one itself."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("below"), F.lit(1).alias("above")))
+    sums = ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above"))
+    return sums.filter("below + above > 1").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the lowest node of its component, for the ends of ``edges`` (a, b).
 
     Links are turned into stars around ever lower nodes, alternately over a node's higher and
     its lower neighbours, which takes a number of passes logarithmic in a component's length.
-    The number of links never grows. Stops when a pass changes nothing.
+    The number of links never grows.
     """
     links = stored(edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct(), "component-links")
-    state = None
-    while True:
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
-                links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
-        state = now
+    while not _are_stars(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         higher = (both.join(_lowest(both, "a", "b"), F.col("a") == F.col("at")).filter("b > a")
                   .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
@@ -38,3 +40,5 @@ def components(edges: DataFrame) -> DataFrame:
         links = stored(lower.select("a", F.col("low").alias("b")).unionByName(
             lower.filter("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))).distinct(),
             "component-links")
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
+        links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())

@@ -26,10 +26,10 @@ from salesmart.llm.components import components
 from salesmart.llm.tables import read_table, stored
 from salesmart.llm.words import WordHashes, mixed, shingles, words_of
 
-# Two sets with similarity 0.8 agree on a band of 6 rows with probability 0.26, and on none of
-# 42 bands with probability 0.000003; sets with similarity 0.2 share a bucket in 1 of 370 cases.
-BANDS, ROWS = 42, 6
-BIN_BITS = 8
+# Two sets with similarity 0.8 agree on a band of 8 rows with probability 0.17, and on none of
+# 64 bands with probability 0.00001; sets with similarity 0.2 share a bucket in 1 of 6000 cases.
+BANDS, ROWS = 64, 8
+BIN_BITS = 9
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 
@@ -44,9 +44,11 @@ def minhash(members: np.ndarray) -> np.ndarray:
     values = members[np.minimum(first, len(members) - 1)]
     filled = (first < len(members)) & (values >> np.uint64(64 - BIN_BITS) == BORDERS >> np.uint64(64 - BIN_BITS))
     if not filled.all():
-        donor = DONORS[np.arange(len(DONORS)), filled[DONORS].argmax(axis=1)]
+        empty = np.flatnonzero(~filled)
+        order = DONORS[empty]
+        donor = order[np.arange(len(empty)), filled[order].argmax(axis=1)]
         # The bin's own number goes in, so that borrowed and own values don't look alike.
-        values = np.where(filled, values, mixed(values[donor] + BORDERS + np.uint64(1)))
+        values[empty] = mixed(values[donor] + BORDERS[empty] + np.uint64(1))
     return values
 
 
@@ -101,24 +103,27 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
 def _candidates(buckets: DataFrame, rank: Column, percent: int) -> DataFrame:
     """Pairs (a, b) of each bucket's highest-ranking node with its others, if their sizes allow a link.
 
-    ``buckets`` has root, the component of a node so far; nodes of the centre's component are
-    linked already.
+    ``buckets`` has root, the component of a node so far. Nodes of one component need no more
+    links, so each component of a bucket takes part with its highest-ranking node.
     """
-    centre = F.max(F.struct(rank.alias("rank"), F.col("node").alias("centre"), F.col("n").alias("centre_n"),
-                            F.col("root").alias("centre_root"))).alias("top")
-    tops = stored(buckets.groupBy("bucket").agg(centre).select("bucket", "top.*"), "near-centres")
-    return (buckets.join(tops, "bucket").filter("root <> centre_root")
-            .filter(100 * F.least("n", "centre_n") >= percent * F.greatest("n", "centre_n"))
-            .select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct())
+    member = F.struct(rank.alias("rank"), F.col("node"), F.col("n"))
+    members = buckets.groupBy("bucket", "root").agg(F.max(member).alias("m")).select("bucket", "root", "m.*")
+    centre = F.max(F.struct("rank", "node", "n", "root")).alias("c")
+    centres = stored(members.groupBy("bucket").agg(centre).select("bucket", "c"), "near-centres")
+    return (members.join(centres, "bucket").filter("root <> c.root")
+            .filter(100 * F.least("n", "c.n") >= percent * F.greatest("n", "c.n"))
+            .select(F.col("node").alias("a"), F.col("c.node").alias("b"), F.col("root").alias("root_a"),
+                    F.col("c.root").alias("root_b")).distinct())
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
+    """Links between the components of those pairs whose full sets are similar enough."""
     one = sets.select(F.col("node").alias("a"), F.col("members").alias("of_a"))
     two = sets.select(F.col("node").alias("b"), F.col("members").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     either = F.size("of_a") + F.size("of_b") - shared
-    return pairs.join(one, "a").join(two, "b").filter(100 * shared >= percent * either).select("a", "b")
+    return (pairs.join(one, "a").join(two, "b").filter(100 * shared >= percent * either)
+            .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
 
 
 def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -135,7 +140,7 @@ def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMI
     entries = nodes.select("node", "n", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     buckets = stored(entries.join(shared, "bucket"), "near-buckets")
-    company = buckets.groupBy("node").agg(F.sum("size").alias("company"))
+    company = stored(buckets.groupBy("node").agg(F.sum("size").alias("company")), "near-company")
     buckets = stored(buckets.drop("size").join(company, "node"), "near-buckets")
 
     # Only documents in some shared bucket are read again, one per set.
@@ -143,29 +148,20 @@ def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMI
     texts = docs.join(readers, F.col("doc_id").eqNullSafe(F.col("reader")), "left_semi")
     sets = stored(_sets(texts, words).join(company, "node", "left_semi").dropDuplicates(["node"]), "near-sets")
 
-    links, roots, tried, turn = None, None, None, 0
+    # Every node is a component at first; each round joins components, until one finds no link.
+    roots, turn = company.select("node", F.col("node").alias("root")), 0
     while True:
-        if roots is None:
-            open_buckets, rank = buckets.withColumn("root", F.col("node")), F.col("company")
-        else:
-            rank = F.xxhash64("node", "bucket", F.lit(turn))
-            named = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            mixed_buckets = named.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter(
-                "low <> high").select("bucket")
-            open_buckets = stored(named.join(mixed_buckets, "bucket", "left_semi"), "near-open")
-        pairs = _candidates(open_buckets, rank, percent)
-        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "near-pairs")
+        rank = F.xxhash64("node", "bucket", F.lit(turn)) if turn else F.col("company")
+        pairs = _candidates(buckets.join(roots, "node"), rank, percent)
         found = stored(_confirmed(pairs, sets, percent), "near-links")
         if found.isEmpty():
             break
-        links = found if links is None else links.unionByName(found)
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        roots, turn = stored(components(links), "near-roots"), turn + 1
-
-    if roots is None:
-        named = sketches.withColumn("root", F.col("node"))
-    else:
-        named = sketches.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        joined = components(found).select(F.col("node").alias("root"), F.col("root").alias("lower"))
+        roots = stored(roots.join(joined, "root", "left").select("node", F.coalesce("lower", "root").alias("root")),
+                       "near-roots")
+        turn += 1
+
+    named = sketches.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = stored(named.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("lowest")), "near-lowest")
     component = F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("lowest"))
     return named.join(lowest, "root", "left").select(
