@@ -12,6 +12,7 @@ therefore searched one by one, and frequent ones are remembered.
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Iterator
 
@@ -25,34 +26,46 @@ from pyspark.sql import types as T
 from salesmart.llm.tables import read_table
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
-# Words and pairs of pieces remembered per worker before the memory starts afresh.
-REMEMBERED_WORDS = 1 << 18
-REMEMBERED_PAIRS = 1 << 19
+# Words remembered per worker before the memory starts afresh.
+REMEMBERED_WORDS = 1 << 19
+# The same for what may follow a piece.
+REMEMBERED_FOLLOWING = 1 << 9
 
 
-class _Neighbours(dict):
-    """Whether two pieces stay apart when the characters of both are merged by rank."""
+class _After(dict):
+    """For one piece: whether a next one stays apart from it when both are merged by rank."""
 
-    def __init__(self, scores: dict[str, float]):
+    def __init__(self, piece: str, scores: dict[str, float]):
         super().__init__()
-        self.scores = scores
-
-    def __missing__(self, pair: tuple[str, str]) -> bool:
-        parts = list(pair[0] + pair[1])
-        while len(parts) > 2:
-            ranks = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:], strict=False)]
-            best = max(ranks)
-            if best == -np.inf:
+        self.piece, self.scores = piece, scores
+
+    def __missing__(self, following: str) -> bool:
+        scores, parts = self.scores, list(self.piece + following)
+        apart = self.piece + following not in scores
+        while apart and len(parts) > 2:
+            ranks = [scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:], strict=False)]
+            at = ranks.index(max(ranks))
+            if ranks[at] == -np.inf:
                 break
-            at = ranks.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        apart = tuple(parts) == pair and pair[0] + pair[1] not in self.scores
-        if len(self) >= REMEMBERED_PAIRS:
+        if len(self) >= REMEMBERED_FOLLOWING:
             self.clear()
-        self[pair] = apart
+        self[following] = apart = apart and parts == [self.piece, following]
         return apart
 
 
+class _Neighbours(dict):
+    """Piece to what is known about the pieces after it."""
+
+    def __init__(self, scores: dict[str, float]):
+        super().__init__()
+        self.scores = scores
+
+    def __missing__(self, piece: str) -> _After:
+        after = self[piece] = _After(piece, self.scores)
+        return after
+
+
 class PieceCodec(dict):
     """Encoder and decoder for a byte-fallback model of merged pairs; as a dict, word to its packed ids."""
 
@@ -79,21 +92,22 @@ class PieceCodec(dict):
     def search(self, text: str) -> Iterator[str]:
         """Pieces of ``text``, committed as soon as later characters can't change them."""
         ids, apart, longest = self.ids, self.apart, self.longest
-        # Of each boundary since the last committed one: the piece that ends there.
-        done, last = 0, [""]
+        # For each boundary since the last committed one: the piece that ends there, and what may follow it.
+        done, last, after = 0, [""], [None]
         for end in range(1, len(text) + 1):
             # The first start that fits is the only one.
             for start in range(end - 1, max(done, end - longest) - 1, -1):
                 piece = text[start:end]
                 if piece in ids or start == end - 1:
-                    before = last[start - done]
-                    if not before or apart[before, piece]:
+                    follows = after[start - done]
+                    if follows is None or follows[piece]:
                         last.append(piece)
+                        after.append(apart[piece])
                         break
             if len(last) > 4 * longest:
                 meet = self._meeting(last)
                 yield from self._path(last, meet)
-                done, last = done + meet, last[meet:]
+                done, last, after = done + meet, last[meet:], after[meet:]
         yield from self._path(last, len(last) - 1)
 
     def _meeting(self, last: list[str]) -> int:
@@ -150,6 +164,12 @@ class PieceCodec(dict):
         return b"".join(map(self.spelled.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
+@functools.lru_cache(maxsize=1)
+def _codec(model: bytes) -> PieceCodec:
+    """One codec per worker, so that later tasks know the words of earlier ones."""
+    return PieceCodec(model)
+
+
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
     """``docs`` with ``ids``, ``n_ids`` and ``restored``.
 
@@ -162,7 +182,7 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     others = [c for c in docs.columns if c not in ("ids", "n_ids", "restored")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model.value)
+        codec = _codec(model.value)
         for batch in batches:
             texts = [text.as_py() or "" for text in batch["text"]]
             found = [codec.encode(text) for text in texts]
