@@ -259,7 +259,8 @@ def probabilities(model: Model, keys: np.ndarray) -> np.ndarray:
     alone = (alone + model.word_rest / (model.n_words + 1))[back]
 
     counts, sums = np.zeros(len(keys), np.int64), np.zeros((len(keys), 4))
-    inside = keys[:np.searchsorted(before, model.n_words, side="right")]
+    # Unknown words begin no known pair.
+    inside = keys[:np.searchsorted(before, model.n_words, side="right") if model.n_pairs else 0]
     borders = model.id_borders << ID_BITS
     at, hit = find(inside, borders, [_mapped(files[0], np.uint64) for files in model.pairs])
     for part, here in parts(inside, borders):
