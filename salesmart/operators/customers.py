@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import days_between, month_start, percent_label, ts_lit, zero_to_null
-from salesmart.functions.joins import lookup
 from salesmart.operators.sales import MONEY, category_pivot, is_active
 
 # Role ids that make a rep's primary role, in order of precedence.
@@ -94,15 +93,18 @@ def lifecycle_label(period_end_day: dt.date, label_never_ordered: bool = False)
 def customer_lifecycle(events: DataFrame, employees: DataFrame, period_end_day: dt.date) -> DataFrame:
     """Label each customer for the period, with the primary role of its first and last rep."""
     idle = F.datediff(F.lit(period_end_day), F.to_date("month_before_order_time"))
+
+    def rep(order: str) -> Column:
+        """Rep of the month's order, known or not; without one, of the order before the month."""
+        return F.when(F.col(f"{order}_order_time").isNotNull(), F.col(f"{order}_serviceman_id")).otherwise(
+            F.col("month_before_serviceman_id"))
+
     labelled = events.select(
         "store_id", lifecycle_label(period_end_day).alias("label"),
         idle.alias("idle"),
-        F.coalesce("month_first_serviceman_id", "month_before_serviceman_id").alias("first_serviceman_id"),
-        F.coalesce("month_last_serviceman_id", "month_before_serviceman_id").alias("last_serviceman_id"),
+        rep("month_first").alias("first_serviceman_id"), rep("month_last").alias("last_serviceman_id"),
     ).filter(F.col("label").isNotNull())
-    # The staff roster is broadcast once its size is checked, so a rep with very many
-    # customers is never a hot join key.
-    roles = lookup(employee_roles(employees).select("id", "primary_role"))
+    roles = employee_roles(employees).select("id", "primary_role")
     first = roles.select(F.col("id").alias("first_serviceman_id"), F.col("primary_role").alias("first_role"))
     last = roles.select(F.col("id").alias("last_serviceman_id"), F.col("primary_role").alias("last_role"))
     lapsed = F.col("label").startswith("lapsed")
@@ -126,11 +128,11 @@ def in_scope(stores: DataFrame) -> DataFrame:
 
 def customer_base(stores: DataFrame, employees: DataFrame, branches: DataFrame, role: int = 3) -> DataFrame:
     """Active customers owned by an enabled rep, with org path, the rep's roles and the customer's tags."""
-    reps = lookup(employees.filter((F.col("status") == "enabled") & F.array_contains("role_ids", role)).select(
+    reps = employees.filter((F.col("status") == "enabled") & F.array_contains("role_ids", role)).select(
         F.col("id").alias("serviceman_id"), F.col("name").alias("serviceman_name"),
-        joined_distinct(F.col("role_ids")).alias("roles")))
-    org = lookup(branches.select(F.col("id").alias("dc_id"), F.col("sub_name").alias("subsidiary"),
-                                 F.col("regional_name").alias("region"), F.col("name").alias("branch")))
+        joined_distinct(F.col("role_ids")).alias("roles"))
+    org = branches.select(F.col("id").alias("dc_id"), F.col("sub_name").alias("subsidiary"),
+                                 F.col("regional_name").alias("region"), F.col("name").alias("branch"))
     return (in_scope(stores).join(reps, "serviceman_id").join(org, "dc_id", "left")
             .select("subsidiary", "region", "branch", "serviceman_id", "serviceman_name", "roles",
                     F.col("id").alias("store_id"), F.col("name").alias("store_name"), "level",
@@ -176,7 +178,7 @@ def sticky_flag(thresholds: Mapping[int, float] = STICKY_SPEND, days: int = STIC
 def sticky_customers(daily: DataFrame, stores: DataFrame, branches: DataFrame,
                      thresholds: Mapping[int, float] = STICKY_SPEND) -> DataFrame:
     """Loyal customers by active days, categories and spend against their subsidiary's threshold."""
-    subs = lookup(branches.select(F.col("id").alias("dc_id"), "sub_id"))
+    subs = branches.select(F.col("id").alias("dc_id"), "sub_id")
     home = stores.select(F.col("id").alias("store_id"), "dc_id").join(subs, "dc_id", "left").drop("dc_id")
     per = loyalty(daily).join(home, "store_id", "left")
     return per.select("store_id", "sub_id", "active_days", "categories", "sales",

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.columns import ZERO_DATETIME, parse_datetime_text, repair_zero_datetime, trim_blank
+from salesmart.functions.columns import ZERO_DATETIME, parse_datetime_text, repair_zero_datetime, trim_blank, whole_json
 from salesmart.operators.changefeed import earliest_value, latest_per_key, version_counts
 
 # Order statuses the order system can emit, exact case.
@@ -71,9 +71,13 @@ def intake_reason(known_store: Column) -> Column:
 def validate_orders(orders: DataFrame, stores: DataFrame) -> DataFrame:
     """Order header versions (identical repeats once) with ``reason``: the first broken rule, NULL if none."""
     versions = orders.dropDuplicates(["id", "updated_at"])
-    known = stores.select(F.col("id").alias("store_id")).distinct().withColumn("__known", F.lit(True))
-    return (versions.join(known, "store_id", "left")
-            .withColumn("reason", intake_reason(F.col("__known").isNotNull())).drop("__known"))
+    # Orders meet only the short list of ids that no store has, not all stores, so a store
+    # with very many orders stays spread over the tasks.
+    unknown = (orders.select("store_id").distinct()
+               .join(stores.select(F.col("id").alias("store_id")), "store_id", "left_anti")
+               .withColumn("__unknown", F.lit(True)))
+    known = F.col("store_id").isNotNull() & F.col("__unknown").isNull()
+    return versions.join(unknown, "store_id", "left").withColumn("reason", intake_reason(known)).drop("__unknown")
 
 
 LOCATION_MEMBERS = ("serviceman_lng", "serviceman_lat")
@@ -81,11 +85,9 @@ LOCATION_MEMBERS = ("serviceman_lng", "serviceman_lat")
 
 def parse_location(c: str = "location_detail") -> tuple[Column, Column, Column]:
     """Courier longitude, latitude (decimal(9,6)) and whether the JSON text is well formed."""
-    schema = ", ".join(f"{m} string" for m in LOCATION_MEMBERS) + ", __bad string"
-    parsed = F.from_json(F.col(c), schema, {"columnNameOfCorruptRecord": "__bad"})
+    parsed, well_formed = whole_json(c, ", ".join(f"{m}: string" for m in LOCATION_MEMBERS))
     lng = parsed[LOCATION_MEMBERS[0]].try_cast("decimal(9,6)")
     lat = parsed[LOCATION_MEMBERS[1]].try_cast("decimal(9,6)")
-    well_formed = parsed.isNotNull() & parsed["__bad"].isNull()
     return (F.when(well_formed, lng), F.when(well_formed, lat), well_formed)
 
 

@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import month_start, percent_label, trim_spaces, ts_lit, zero_to_null
-from salesmart.functions.joins import lookup
 
 MONEY = "decimal(18,2)"
+# Amounts before they are rounded to cents.
+EXACT = "decimal(28,8)"
 
 # Return statuses that do not count as a settled return.
 UNCOUNTED_RETURN_STATUSES = ["retDc", "dcRet", "created", "confirmed", "audited", "rejected"]
@@ -34,8 +35,8 @@ def signed_ledger(orders: DataFrame, lines: DataFrame, returns: DataFrame, produ
     """Sales lines and counted returns as one signed ledger.
 
     ``orders`` and ``lines`` are current state (one row per id). Besides the ledger columns
-    the frame carries ``quantity`` (units delivered or returned) and ``note`` (return reason)
-    for the reports that need them.
+    the frame carries ``quantity`` (units delivered or returned), ``note`` (return reason) and
+    the amounts before rounding to cents, for the reports that need them.
     """
     heads = orders.select(F.col("id").alias("order_id"), "store_id", "dc_id", "serviceman_id", "settlement_time")
     qty = F.coalesce(F.col("real_ud_quantity"), F.lit(0))
@@ -45,23 +46,27 @@ def signed_ledger(orders: DataFrame, lines: DataFrame, returns: DataFrame, produ
         .join(heads.filter(F.col("settlement_time").isNotNull()), "order_id")
         .select(F.lit("sale").alias("kind"), "source_id", "order_id", "store_id", "dc_id", "serviceman_id",
                 "product_id", "settlement_time",
-                (F.col("real_unit_price") * qty).cast(MONEY).alias("value"),
-                ((F.col("real_unit_price") - F.col("unit_cost")) * qty).cast(MONEY).alias("profit"),
+                (F.col("real_unit_price") * qty).cast(EXACT).alias("exact_value"),
+                ((F.col("real_unit_price") - F.col("unit_cost")) * qty).cast(EXACT).alias("exact_profit"),
                 qty.cast("decimal(18,4)").alias("quantity"), F.lit(None).cast("string").alias("note"))
     )
     counted = returns.filter(F.col("settlement_time").isNotNull() & ~F.col("status").isin(UNCOUNTED_RETURN_STATUSES))
     refunds = (
         counted.select(F.col("id").alias("source_id"), "order_id", "product_id", "settlement_time",
-                       (-(F.col("money") - F.col("deposit") * F.col("deposit_quantity"))).cast(MONEY).alias("value"),
-                       (-(F.col("ud_quantity") * (F.col("unit_price") - F.col("unit_cost")))).cast(MONEY).alias("profit"),
+                       (-(F.col("money") - F.col("deposit") * F.col("deposit_quantity"))).cast(EXACT)
+                       .alias("exact_value"),
+                       (-(F.col("ud_quantity") * (F.col("unit_price") - F.col("unit_cost")))).cast(EXACT)
+                       .alias("exact_profit"),
                        F.col("ud_quantity").cast("decimal(18,4)").alias("quantity"), "note")
         .join(heads.drop("settlement_time"), "order_id", "left")
         .select(F.lit("return").alias("kind"), "source_id", "order_id", "store_id", "dc_id", "serviceman_id",
-                "product_id", "settlement_time", "value", "profit", "quantity", "note")
+                "product_id", "settlement_time", "exact_value", "exact_profit", "quantity", "note")
     )
-    cats = lookup(products.select(F.col("id").alias("product_id"), "first_cate_id"))
+    cats = products.select(F.col("id").alias("product_id"), "first_cate_id")
     return (sales.unionByName(refunds).join(cats, "product_id", "left")
-            .select(*LEDGER_COLUMNS, "quantity", "note"))
+            .withColumn("value", F.col("exact_value").cast(MONEY))
+            .withColumn("profit", F.col("exact_profit").cast(MONEY))
+            .select(*LEDGER_COLUMNS, "quantity", "note", "exact_value", "exact_profit"))
 
 
 def in_period(c: str | Column, start: dt.datetime, end: dt.datetime) -> Column:
@@ -97,7 +102,7 @@ def branch_daily_sales(ledger: DataFrame, branches: DataFrame) -> DataFrame:
              F.count_distinct(F.when(is_sale, F.col("order_id"))).alias("orders"),
              F.count_distinct(F.when(is_sale, F.col("store_id"))).alias("customers"))
     )
-    names = lookup(branches.select(F.col("id").alias("dc_id"), F.col("name").alias("branch")))
+    names = branches.select(F.col("id").alias("dc_id"), F.col("name").alias("branch"))
     return per_day.join(names, "dc_id", "left").select("dc_id", "branch", "day", "value", "profit", "orders",
                                                        "customers")
 
@@ -136,7 +141,7 @@ def top_products_by_category(ledger: DataFrame, products: DataFrame, start: dt.d
     )
     w = Window.partitionBy("first_cate_id").orderBy(F.col("value").desc(), F.col("product_id").asc())
     ranked = per_product.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
-    names = lookup(products.select(F.col("id").alias("product_id"), "name"))
+    names = products.select(F.col("id").alias("product_id"), "name")
     return ranked.join(names, "product_id", "left").select("first_cate_id", F.col("rank").cast("int"),
                                                            "product_id", "name", "value", "quantity")
 
@@ -201,7 +206,7 @@ def rep_scorecard(ledger: DataFrame, visits: DataFrame, registrations: DataFrame
     periods = scorecard_periods(t)
     lo, hi = periods["last_week"][0], periods["this_week"][1]
     money = period_sums(ledger.filter(in_period("settlement_time", lo, hi)), ["serviceman_id"], "settlement_time",
-                        periods, {"value": "value", "profit": "profit"})
+                        periods, {"value": "exact_value", "profit": "exact_profit"})
     seen = period_counts(visits.filter(in_period("visit_time", lo, hi)), ["serviceman_id"], "visit_time", periods,
                          "visits")
     signed = period_counts(registrations.filter(in_period("created_at", lo, hi)), ["serviceman_id"], "created_at",
@@ -264,6 +269,15 @@ def margin_label(profit: str | Column, sales: str | Column) -> Column:
     return percent_label(profit, sales)
 
 
+def pricing_coverage(price_lists: DataFrame, items: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per customer, the products on its active price lists and how many of them the ledger shows sold or returned."""
+    active = price_lists.filter(F.col("status") == "START").select(F.col("id").alias("parent_id"), "store_id").distinct()
+    priced = items.select("parent_id", "product_id").join(active, "parent_id").select("store_id", "product_id").distinct()
+    sold = ledger.select("store_id", "product_id").distinct().withColumn("sold", F.lit(1))
+    return priced.join(sold, ["store_id", "product_id"], "left").groupBy("store_id").agg(
+        F.count("product_id").alias("priced_products"), F.count("sold").alias("sold_products"))
+
+
 def rep_monthly_sales(ledger: DataFrame) -> DataFrame:
     """Per rep and settlement month: sales, returns, net value, profit, and orders and customers sold to."""
     is_sale = F.col("kind") == "sale"

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import (composite_key, distance_band, great_circle_km, line_weight,
                                          repair_zero_datetime, ts_lit)
-from salesmart.functions.joins import lookup
 from salesmart.operators.quality import parse_location
 
 # Tag type given to a customer without tags.
@@ -51,7 +50,7 @@ def order_fact(orders: DataFrame, lines: DataFrame, receipts: DataFrame, returns
     r = receipts.select(F.col("id").alias("delivery_receipt_id"), "deliveryman_id", "deliver_bonus", "claim_time",
                         "delivery_start", "delivery_end", "outbound_time", "distance",
                         lng.alias("deliveryman_lng"), lat.alias("deliveryman_lat"))
-    p = lookup(products.select(F.col("id").alias("product_id"), "ud", F.col("weight").alias("unit_weight")))
+    p = products.select(F.col("id").alias("product_id"), "ud", F.col("weight").alias("unit_weight"))
     by_item = Window.partitionBy("order_id", "product_id")
     fin = returns.filter(F.col("status") == "finished").select(
         "order_id", "product_id", F.col("id").alias("order_return_id"), F.col("note").alias("return_reason"),
@@ -121,8 +120,8 @@ def customer_dimension(stores: DataFrame, orders: DataFrame, branches: DataFrame
                     F.col("dc_id").alias("dc"))
     firsts = hist.groupBy("store_id").agg(F.min(pick).alias("f"), F.max(pick).alias("l"))
     low_tag = F.array_min("tags")
-    dc = lookup(branches.select(F.col("id").alias("dc_id"), F.col("lng").cast("decimal(9,6)").alias("dc_lng"),
-                                F.col("lat").cast("decimal(9,6)").alias("dc_lat")))
+    dc = branches.select(F.col("id").alias("dc_id"), F.col("lng").cast("decimal(9,6)").alias("dc_lng"),
+                                F.col("lat").cast("decimal(9,6)").alias("dc_lat"))
     base = (changed.withColumnRenamed("id", "store_id").join(firsts, "store_id", "left").join(dc, "dc_id", "left")
             .withColumn("store_lng", F.col("lng").cast("decimal(9,6)"))
             .withColumn("store_lat", F.col("lat").cast("decimal(9,6)")))

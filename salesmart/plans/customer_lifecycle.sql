@@ -35,8 +35,8 @@ WITH o AS (
               AND date_diff('day', CAST(month_before_order_time AS DATE), DATE '2026-06-30') >= 90 THEN 'lapsed_90'
     END AS label,
     date_diff('day', CAST(month_before_order_time AS DATE), DATE '2026-06-30') AS idle,
-    coalesce(month_first_serviceman_id, month_before_serviceman_id) AS first_serviceman_id,
-    coalesce(month_last_serviceman_id, month_before_serviceman_id) AS last_serviceman_id
+    CASE WHEN month_first_order_time IS NULL THEN month_before_serviceman_id ELSE month_first_serviceman_id END AS first_serviceman_id,
+    CASE WHEN month_last_order_time IS NULL THEN month_before_serviceman_id ELSE month_last_serviceman_id END AS last_serviceman_id
   FROM events
 )
 SELECT lab.store_id, label, CAST(CASE WHEN label LIKE 'lapsed%' THEN idle END AS INTEGER) AS lapsed_days,

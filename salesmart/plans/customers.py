@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import customers as ops
-from salesmart.operators.sales import daily_sales as daily_of
+from salesmart.operators.sales import daily_sales as daily_of, pricing_coverage
 from salesmart.plans.common import MONTH_END, MONTH_START, current_orders, current_stores, ledger, visits_feed
 
 EVENT_COLUMNS = ("store_id", "serviceman_id", "dc_id", "settlement_time")
@@ -89,7 +89,6 @@ def customer_report(spark: SparkSession, folder: str, p0: dt.datetime = MONTH_ST
 
     Every input is first reduced to one row per customer (or per customer and rep), then
     the report is a chain of left joins on ``store_id`` from the customer base.
-    The product master carries no customer price lists, so the three pricing columns are NULL.
     """
     t = Tables(spark, folder)
     stores = current_stores(t, *BASE_COLUMNS, "activated_at", "lock_time")
@@ -111,6 +110,7 @@ def customer_report(spark: SparkSession, folder: str, p0: dt.datetime = MONTH_ST
     pairs = daily.filter(ops.is_active()).groupBy("store_id").agg(
         F.count_distinct(F.struct("first_cate_id", "settlement_day")).alias("category_orders"))
     pivot = ops.customer_category_pivot(daily)
+    pricing = pricing_coverage(t.price_lists, t.price_list_items, daily)
     times = stores.select(F.col("id").alias("store_id"), "activated_at", "lock_time")
     report = (
         base.join(life, "store_id")
@@ -123,8 +123,9 @@ def customer_report(spark: SparkSession, folder: str, p0: dt.datetime = MONTH_ST
         .join(pairs, "store_id", "left")
         .join(pivot, "store_id", "left")
         .withColumn("visits", F.coalesce("visit_num", F.lit(0)).cast("bigint"))
-        .withColumn("has_pricing", F.lit(None).cast("boolean"))
-        .withColumn("priced_products", F.lit(None).cast("bigint"))
-        .withColumn("priced_products_sold", F.lit(None).cast("bigint"))
+        .join(pricing, "store_id", "left")
+        .withColumn("has_pricing", F.col("priced_products").isNotNull())
+        .withColumn("priced_products", F.coalesce("priced_products", F.lit(0)))
+        .withColumn("priced_products_sold", F.coalesce("sold_products", F.lit(0)))
     )
     return report.select(*REPORT_COLUMNS)

@@ -5,13 +5,13 @@ WITH o AS (
   SELECT * FROM order_lines QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1
 ), ledger AS (
   SELECT o.serviceman_id, o.settlement_time AS ts,
-         CAST(l.real_unit_price * coalesce(l.real_ud_quantity, 0) AS DECIMAL(18,2)) AS value,
-         CAST((l.real_unit_price - l.unit_cost) * coalesce(l.real_ud_quantity, 0) AS DECIMAL(18,2)) AS profit
+         l.real_unit_price * coalesce(l.real_ud_quantity, 0) AS value,
+         (l.real_unit_price - l.unit_cost) * coalesce(l.real_ud_quantity, 0) AS profit
   FROM l JOIN o ON l.parent_id = o.id WHERE o.settlement_time IS NOT NULL
   UNION ALL
   SELECT o.serviceman_id, r.settlement_time,
-         CAST(-(r.money - r.deposit * r.deposit_quantity) AS DECIMAL(18,2)),
-         CAST(-(r.ud_quantity * (r.unit_price - r.unit_cost)) AS DECIMAL(18,2))
+         -(r.money - r.deposit * r.deposit_quantity),
+         -(r.ud_quantity * (r.unit_price - r.unit_cost))
   FROM order_returns r LEFT JOIN o ON o.id = r.order_id
   WHERE r.settlement_time IS NOT NULL
     AND r.status NOT IN ('retDc', 'dcRet', 'created', 'confirmed', 'audited', 'rejected')
@@ -48,10 +48,10 @@ WITH o AS (
 SELECT subs.sub_name AS subsidiary, e.id AS serviceman_id, e.name AS serviceman_name,
   CAST(coalesce(lw_v, 0) AS DECIMAL(18,2)) AS last_week_value,
   CAST(coalesce(tw_v, 0) AS DECIMAL(18,2)) AS this_week_value,
-  CAST(coalesce(tw_v, 0) - coalesce(lw_v, 0) AS DECIMAL(18,2)) AS value_diff,
+  CAST(coalesce(tw_v, 0) AS DECIMAL(18,2)) - CAST(coalesce(lw_v, 0) AS DECIMAL(18,2)) AS value_diff,
   CAST(coalesce(lw_p, 0) AS DECIMAL(18,2)) AS last_week_profit,
   CAST(coalesce(tw_p, 0) AS DECIMAL(18,2)) AS this_week_profit,
-  CAST(coalesce(tw_p, 0) - coalesce(lw_p, 0) AS DECIMAL(18,2)) AS profit_diff,
+  CAST(coalesce(tw_p, 0) AS DECIMAL(18,2)) - CAST(coalesce(lw_p, 0) AS DECIMAL(18,2)) AS profit_diff,
   CAST(coalesce(y_v, 0) AS DECIMAL(18,2)) AS yesterday_value,
   CAST(coalesce(visits.lw, 0) AS BIGINT) AS last_week_visits,
   CAST(coalesce(visits.tw, 0) AS BIGINT) AS this_week_visits,

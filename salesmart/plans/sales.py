@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.joins import lookup
 from salesmart.operators import sales as ops
 from salesmart.plans.common import (MONTH_END, MONTH_START, RUN_TIME, current_orders, ledger, stores_created_in,
                                     subsidiaries, visits_feed)
@@ -50,7 +49,7 @@ def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
 def roster(t: Tables, role: int = 3, status: str = "enabled") -> DataFrame:
     """Enabled sales reps with their subsidiary name."""
     reps = t.employees.filter((F.col("status") == status) & F.array_contains("role_ids", role))
-    subs = lookup(subsidiaries(t))
+    subs = subsidiaries(t)
     return reps.join(subs, "sub_id", "left").select(F.col("sub_name").alias("subsidiary"),
                                                     F.col("id").alias("serviceman_id"),
                                                     F.col("name").alias("serviceman_name"))
@@ -78,7 +77,7 @@ def delivery_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = ["signed_sales_ledger", "daily_sales", "branch_daily_sales", "category_pivot_by_branch",
            "top_products_by_category", "product_return_rates", "rep_scorecard", "rep_reach_approx",
-           "delivery_time_percentiles", "rep_monthly_sales", "return_reason_summary"]
+           "delivery_time_percentiles", "rep_monthly_sales", "pricing_coverage", "return_reason_summary"]
 
 
 def rep_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,6 +85,13 @@ def rep_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     return ops.rep_monthly_sales(ledger(Tables(spark, folder)))
 
 
+def pricing_coverage(spark: SparkSession, folder: str, start: dt.datetime = MONTH_START,
+                     end: dt.datetime = MONTH_END) -> DataFrame:
+    """Products on each customer's active price lists, and how many of them sold in a period."""
+    t = Tables(spark, folder)
+    return ops.pricing_coverage(t.price_lists, t.price_list_items, ledger(t, start, end))
+
+
 def return_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Counted returns per month and reason, with the value returned and the products involved."""
     return ops.return_reason_summary(ledger(Tables(spark, folder)))

@@ -35,7 +35,7 @@ def refresh_statistics(spark: SparkSession, tables: dict[str, str]) -> tuple[Dat
             ops.analyze(spark, table)
             frames.append(ops.column_statistics(spark.table(table), label))
         except Exception as exc:  # reported, the remaining tables still run
-            failures.append((label, f"{type(exc).__name__}: {exc}"[:500]))
+            failures.append((label, f"{type(exc).__name__}: {exc}"))
     out = None
     for f in frames:
         out = f if out is None else out.unionByName(f)
@@ -43,10 +43,14 @@ def refresh_statistics(spark: SparkSession, tables: dict[str, str]) -> tuple[Dat
 
 
 def table_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-column statistics of the replicated tables, also stored in the catalog for the planner."""
+    """Per-column statistics of the replicated tables, also stored in the catalog for the planner.
+
+    Tables that failed are listed with their errors in ``statistics_failures`` of the same database.
+    """
     db = run_database(spark, "stats")
     tables = dict(zip(STATISTICS_TABLES, register_extracts(spark, folder, db, STATISTICS_TABLES)))
     stats, failures = refresh_statistics(spark, tables)
+    spark.createDataFrame(failures, "table_name string, error string").write.saveAsTable(f"{db}.statistics_failures")
     if stats is None:
         return spark.createDataFrame([], ops.STATS_SCHEMA)
     return stats

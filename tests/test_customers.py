@@ -1,9 +1,11 @@
 """Customer and data-quality jobs against independent DuckDB SQL over the same extracts."""
 
+import datetime as dt
 from pathlib import Path
 
 import pytest
 
+from salesmart.operators.customers import customer_lifecycle
 from salesmart.plans import customers, quality
 from tests.oracle import assert_matches
 
@@ -33,3 +35,16 @@ def test_customer_report_shape(spark, sf01):
     assert rows, "labelled customers expected"
     assert len({r.store_id for r in rows}) == len(rows)
     assert all(r.label is not None for r in rows)
+
+
+def test_lifecycle_takes_the_rep_of_the_months_order_even_if_unknown(spark):
+    # Made-up customer: an order without a rep in June after one of rep 5 in May.
+    day = dt.datetime(2026, 5, 1)
+    events = spark.createDataFrame(
+        [(1, day, 5, dt.datetime(2026, 6, 20), None, dt.datetime(2026, 6, 20), None, 95)],
+        "store_id long, month_before_order_time timestamp_ntz, month_before_serviceman_id long, "
+        "month_first_order_time timestamp_ntz, month_first_serviceman_id long, month_last_order_time timestamp_ntz, "
+        "month_last_serviceman_id long, interval_days int")
+    staff = spark.createDataFrame([(5, [3])], "id long, role_ids array<long>")
+    row = customer_lifecycle(events, staff, dt.date(2026, 6, 30)).first()
+    assert (row.label, row.first_serviceman_id, row.last_serviceman_id) == ("won_back_90", None, None)

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from salesmart.operators.sales import in_period
+from salesmart.operators.sales import in_period, pricing_coverage
 from salesmart.plans import sales
 from salesmart.plans.common import current_stores, stores_created_in, visits_feed
 from salesmart.sources.tables import Tables
@@ -14,7 +14,8 @@ from tests.oracle import assert_matches, duck
 
 PLANS = Path(sales.__file__).parent
 EXACT = ["signed_sales_ledger", "rep_scorecard", "daily_sales", "branch_daily_sales", "category_pivot_by_branch",
-         "top_products_by_category", "product_return_rates", "rep_monthly_sales", "return_reason_summary"]
+         "top_products_by_category", "product_return_rates", "rep_monthly_sales", "return_reason_summary",
+         "pricing_coverage"]
 
 
 def sql(name: str) -> str:
@@ -109,3 +110,12 @@ def test_period_feeds_equal_full_collapse_cut_to_the_period(spark, request, scal
     regs_cut = stores_created_in(t, lo, hi, "serviceman_id", "created_at").filter(in_period("created_at", lo, hi))
     cols = ["id", "serviceman_id", "created_at"]
     assert Counter(map(tuple, regs_full.select(cols).collect())) == Counter(map(tuple, regs_cut.select(cols).collect()))
+
+
+def test_pricing_counts_each_product_once_and_only_on_active_lists(spark):
+    lists = spark.createDataFrame([(1, 10, "START"), (2, 10, "START"), (3, 10, "start"), (4, 11, "STOP")],
+                                  "id long, store_id long, status string")
+    items = spark.createDataFrame([(1, 100), (1, 100), (2, 100), (2, 101), (3, 102), (4, 100)],
+                                  "parent_id long, product_id long")
+    sold = spark.createDataFrame([(10, 101), (10, 101), (10, 102), (11, 100)], "store_id long, product_id long")
+    assert [tuple(r) for r in pricing_coverage(lists, items, sold).collect()] == [(10, 2, 1)]
