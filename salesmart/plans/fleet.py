@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators import fleet as ops
@@ -148,36 +148,40 @@ def fleet_linear_svr(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SMOOTH_SCHEMA = "segment bigint, weight double, coefs array<double>, objective double, increasing boolean"
-SMOOTH_BOUNDS = (50_000.0, 400_000.0)
-SMOOTH_WEIGHTS = (0.7, 0.8, 0.9)
+# How much uneven steps between vehicle types weigh against the squared error.
+EVENNESS = (0.001, 0.01, 0.1)
+# Bounds of each step, in units of the mean revenue per vehicle.
+STEP_BOUNDS = (0.01, 10.0)
+# The most even fit is taken whose error is within this factor of the least one.
+ERROR_ROOM = 1.05
 
 
-def smooth_objective(c, xtx, xty, yty, n, vy, a):
-    """a * MSE / var(y) + (1 - a) * (V + P / 1e10): error against evenly rising coefficients."""
-    mse = (yty - 2 * c @ xty + c @ xtx @ c) / n
-    d = np.diff(c)
-    md = d.mean()
-    v = d.var() / md ** 2 if md > 0 else 1.0
-    p = float(np.sum(np.maximum(0.0, 0.02 * c.mean() - d) ** 2))
-    return a * mse / vy + (1 - a) * (v + p / 1e10)
+def even_rise(row) -> tuple:
+    """Coefficients as sums of bounded steps, fitted to the moments of a segment for each weight.
+
+    The first step is the first type's coefficient, the others are the rises from type to type;
+    the penalty is on differences between those rises.
+    """
+    n, mx, my, cov, cxy, vyy = ops.unpack(row)
+    xtx, xty, yty = fm.moments_matrix(mx, my, cov, cxy, vyy, n)
+    unit = my / np.sum(mx)
+    sums = np.tril(np.ones((len(FEATURES), len(FEATURES)))) * unit
+    uneven = np.diff(np.eye(len(FEATURES)), axis=0)[1:]
+    fits = []
+    for weight in EVENNESS:
+        q = sums.T @ xtx @ sums / yty + weight * uneven.T @ uneven
+        steps = fm.bounded_quadratic(q, sums.T @ xty / yty, *STEP_BOUNDS)
+        c = sums @ steps
+        error = float(yty - 2 * c @ xty + c @ xtx @ c) / yty
+        fits.append((weight, c, error, error + weight * float(np.sum((uneven @ steps) ** 2))))
+    room = ERROR_ROOM * min(error for _, _, error, _ in fits)
+    weight, c, _, objective = max((f for f in fits if f[2] <= room), key=lambda f: f[0])
+    return row["segment"], weight, [float(v) for v in c], objective, fm.strictly_rising(c)
 
 
 def _smooth_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-    out = []
-    for _, row in pdf.iterrows():
-        n, mx, my, cov, cxy, vyy = ops.unpack(row)
-        xtx, xty, yty = fm.moments_matrix(mx, my, cov, cxy, vyy, n)
-        best = None
-        for a in SMOOTH_WEIGHTS:
-            c, f = fm.differential_evolution(lambda v: smooth_objective(v, xtx, xty, yty, n, vyy, a),
-                                             [SMOOTH_BOUNDS] * len(FEATURES))
-            cand = (row["segment"], a, [float(v) for v in c], f, fm.strictly_rising(c))
-            if cand[4] and (best is None or not best[4] or f < best[3]):
-                best = cand
-            elif best is None:
-                best = cand
-        out.append(best)
-    return pd.DataFrame(out, columns=["segment", "weight", "coefs", "objective", "increasing"])
+    return pd.DataFrame([even_rise(row) for _, row in pdf.iterrows()],
+                        columns=["segment", "weight", "coefs", "objective", "increasing"])
 
 
 def smooth_models(feat: DataFrame) -> DataFrame:
@@ -185,7 +189,7 @@ def smooth_models(feat: DataFrame) -> DataFrame:
 
 
 def fleet_smooth_monotone(spark: SparkSession, folder: str) -> DataFrame:
-    """Bounded no-intercept fit trading error against evenly rising coefficients; best of three weights."""
+    """Bounded no-intercept fit trading error against evenly rising coefficients, over three weights."""
     feat = _features(spark, folder)
     models = smooth_models(feat)
     r2 = _no_intercept_r2(feat, models.select("segment", "coefs"))
@@ -193,28 +197,15 @@ def fleet_smooth_monotone(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def boosted_models(feat: DataFrame, seed: int = 42) -> DataFrame:
-    """Boosted-tree importances turned into rising coefficients scaled by the mean absolute OLS coefficient."""
+    """Each type's importance in boosted trees as its share of revenue, spread over its vehicles."""
     data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
         feat.withColumn("label", F.col(TARGET).cast("double")))
-    gbt = GBTRegressor(maxIter=100, maxDepth=4, stepSize=0.1, seed=seed, featuresCol="features", labelCol="label")
-    share = [float(v) for v in gbt.fit(data).featureImportances.toArray()]
-    total = sum(share) or 1.0
-    share = [v / total for v in share]
-    ols = ols_models(feat, by=None).select("segment", "coefs")
-    k = len(FEATURES)
-
-    @F.pandas_udf(ARR)
-    def from_importance(coefs: pd.Series) -> pd.Series:
-        def one(c):
-            m = float(np.mean(np.abs(c))) if c is not None else 0.0
-            raw = sorted(m * k * s * (1 + 0.2 * i) for i, s in enumerate(share))
-            for i in range(1, k):
-                raw[i] = max(raw[i], raw[i - 1] + 0.1 * m)
-            return raw
-        return coefs.map(one)
-
-    imp = F.array(*[F.lit(v) for v in share])
-    return ols.select("segment", imp.alias("importances"), from_importance(F.col("coefs")).alias("coefs"))
+    trees = GBTRegressor(maxIter=40, maxDepth=3, seed=seed, featuresCol="features", labelCol="label").fit(data)
+    shares = [float(v) for v in trees.featureImportances.toArray()]
+    totals = feat.agg(F.sum(TARGET).cast("double"), *[F.sum(c).cast("double") for c in FEATURES]).first()
+    each = [share * totals[0] / vehicles if vehicles else 0.0 for share, vehicles in zip(shares, totals[1:], strict=True)]
+    return feat.sparkSession.createDataFrame([(ALL, shares, fm.rising_from(each))],
+                                             f"segment bigint, importances {ARR}, coefs {ARR}")
 
 
 def fleet_boosted_importance(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,25 +216,37 @@ def fleet_boosted_importance(spark: SparkSession, folder: str) -> DataFrame:
     return models.join(r2, "segment").select("importances", "coefs", "r2", (F.col("r2") > KEEP_R2).alias("kept"))
 
 
-MLP_SCHEMA = "segment bigint, response array<double>"
-
+HIDDEN_UNITS = 12
+HIDDEN_PENALTY = 0.001
 
-def _mlp_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-    k = len(FEATURES)
-    z = pdf[[f"z{i + 1}" for i in range(k)]].to_numpy(dtype=float)
-    f = fm.mlp_fit(z, pdf["zy"].to_numpy(dtype=float))
-    base = float(f(np.zeros(k))[0])
-    resp = [float(f(np.eye(k)[i])[0]) - base for i in range(k)]
-    return pd.DataFrame([(int(pdf["segment"].iloc[0]), resp)], columns=["segment", "response"])
 
+def mlp_models(feat: DataFrame, seed: int = 42) -> DataFrame:
+    """Response of a one-layer net to one more vehicle of each type, averaged over the branches.
 
-def mlp_models(feat: DataFrame) -> DataFrame:
+    The hidden layer is drawn once and stays; the output layer is fitted in closed form from sums
+    over all rows, so both steps are plain aggregations.
+    """
     z, stats = _standardized(feat)
-    fits = z.withColumn("segment", F.lit(ALL).cast("bigint")).groupBy("segment").applyInPandas(_mlp_rows, MLP_SCHEMA)
-    sy = stats[TARGET][1]
-    scale = F.array(*[F.lit(sy / stats[c][1] if stats[c][1] > 0 else 0.0) for c in FEATURES])
-    raw = F.transform(F.col("response"), lambda v, i: F.abs(v * F.element_at(scale, i + 1)))
-    return fits.select("segment", raw.alias("raw")).withColumn("coefs", _rise_or_lift(1.1)(F.col("raw")))
+    draw = np.random.default_rng(seed)
+    slopes, offsets = draw.normal(0, 0.5, (HIDDEN_UNITS, len(FEATURES))), draw.normal(0, 1, HIDDEN_UNITS)
+
+    def hidden(moved: int | None = None) -> list[Column]:
+        """The hidden units' values, with one vehicle more of type ``moved``."""
+        more = [1 / stats[c][1] if i == moved and stats[c][1] > 0 else 0.0 for i, c in enumerate(FEATURES)]
+        return [F.tanh(sum((float(w) * (F.col(f"z{i + 1}") + more[i]) for i, w in enumerate(unit)), F.lit(float(o))))
+                for unit, o in zip(slopes, offsets, strict=True)]
+
+    names = [f"h{i}" for i in range(HIDDEN_UNITS)]
+    layer = z.select("zy", *[h.alias(n) for h, n in zip(hidden(), names, strict=True)])
+    sums = layer.agg(*[F.avg(F.col(a) * F.col(b)) for a in names for b in [*names, "zy"]]).first()
+    table = np.array(sums, np.float64).reshape(HIDDEN_UNITS, HIDDEN_UNITS + 1)
+    weights = np.linalg.solve(table[:, :-1] + HIDDEN_PENALTY * np.eye(HIDDEN_UNITS), table[:, -1])
+    now = hidden()
+    response = z.agg(*[F.avg(sum((float(w) * (b - a) for w, a, b in zip(weights, now, hidden(i), strict=True)), F.lit(0.0)))
+                       for i in range(len(FEATURES))]).first()
+    raw = [float(v) * stats[TARGET][1] for v in response]
+    return feat.sparkSession.createDataFrame([(ALL, raw, fm.rising_from(raw))],
+                                             f"segment bigint, raw {ARR}, coefs {ARR}")
 
 
 def fleet_mlp_sensitivity(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,11 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: str, files_per_trigger: int | None = None):
-    """Stream the files of table ``name`` landing in ``folder``: ``name.parquet`` and ``name-*.parquet``."""
+    """Stream table ``name`` landing in ``folder`` as ``name.parquet`` and ``name-*.parquet``, files or folders of files."""
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}").parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}{{.parquet,-*.parquet}}")
 
 
 class EpochSink:

@@ -133,21 +133,23 @@ def _r2(x, y, c):
     return 1 - (e @ e) / (len(y) * y.var())
 
 
-def test_smooth_monotone_against_row_level_objective_and_random_search(spark, sf001):
+def test_even_rise_has_the_least_objective_over_rows(spark, sf001):
     x, y = _rows(spark, sf001)
     r = fleet.fleet_smooth_monotone(spark, sf001).first()
-    c = np.asarray(r.coefs)
-    lo, hi = fleet.SMOOTH_BOUNDS
-    assert np.all(c >= lo - 1e-6) and np.all(c <= hi + 1e-6)
-    assert r.weight in fleet.SMOOTH_WEIGHTS
-    xtx, xty, yty, n, vy = x.T @ x, x.T @ y, y @ y, len(y), y.var()
-    assert fleet.smooth_objective(c, xtx, xty, yty, n, vy, r.weight) == pytest.approx(r.objective, rel=1e-6)
+    c, unit = np.asarray(r.coefs), y.mean() / x.mean(axis=0).sum()
+    low, high = fleet.STEP_BOUNDS
+
+    def objective(steps):
+        error = y - x @ (np.cumsum(steps) * unit)
+        return error @ error / (y @ y) + r.weight * np.sum(np.diff(steps[1:]) ** 2)
+
+    steps = np.diff(c, prepend=0) / unit
+    assert np.all(steps >= low - 1e-6) and np.all(steps <= high + 1e-6) and r.weight in fleet.EVENNESS
+    assert r.increasing and r.objective == pytest.approx(objective(steps), rel=1e-6)
     assert r.r2 == pytest.approx(_r2(x, y, c), rel=1e-6, abs=1e-9)
-    # No point of a plain random search over the box does better at the chosen weight.
-    rng = np.random.default_rng(7)
-    trials = rng.uniform(lo, hi, size=(3000, len(fleet.FEATURES)))
-    best_random = min(fleet.smooth_objective(t, xtx, xty, yty, n, vy, r.weight) for t in trials)
-    assert r.objective <= best_random + 1e-9
+    draw = np.random.default_rng(7)
+    near = np.clip(steps + draw.normal(0, 0.05, (2000, len(steps))), low, high)
+    assert r.objective <= min(map(objective, [*near, *draw.uniform(low, high, (2000, len(steps)))])) + 1e-9
 
 
 def test_boosted_importance_rises_and_scores_like_numpy(spark, sf001):

@@ -60,3 +60,13 @@ def test_late_old_versions_never_win_and_restart_resumes(spark, sf01, landing, t
     batch = spark.read.parquet(f"{root}/epoch=000000000001")
     EpochSink(root)(spark.createDataFrame(batch.collect(), batch.schema), 1)
     assert rows_of_spark(current(spark, root, ["id"]).select(*got.columns)) == before
+
+
+def test_a_stream_reads_files_and_folders_of_part_files(spark, tmp_path):
+    spark.range(10).coalesce(1).write.parquet(f"{tmp_path}/things.parquet")
+    spark.range(10, 30).repartition(3).write.parquet(f"{tmp_path}/things-2.parquet")
+    spark.range(5).write.parquet(f"{tmp_path}/others.parquet")
+    stream = table_stream(spark, str(tmp_path), "things", "id long")
+    query = run_update_stream(stream.groupBy("id").count(), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 30
