@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 __all__ = [
     "ZERO_DATETIME", "EPOCH", "DISTANCE_BANDS", "JIN",
-    "as_col", "ts_lit", "day_offset", "composite_key", "percent_label", "days_between",
-    "parse_datetime_text", "repair_zero_datetime", "zero_to_null", "empty_to_null", "to_fixed",
-    "decode_label", "distance_band", "line_weight", "great_circle_km", "json_member_text",
-    "json_decimal", "reserve_units", "trim_spaces", "trim_blank", "month_start",
+    "as_col", "ts_lit", "composite_key", "percent_label", "days_between",
+    "parse_datetime_text", "repair_zero_datetime", "zero_to_null", "empty_to_null",
+    "decode_label", "distance_band", "line_weight", "great_circle_km", "reserve_units",
+    "trim_spaces", "trim_blank", "month_start", "whole_json",
 ]
 
 # The zero datetime a MySQL source emits for "no value", and the sentinel it becomes.
@@ -46,13 +46,6 @@ def ts_lit(value: dt.datetime | dt.date | str) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def day_offset(t: dt.datetime | str, days: int) -> dt.datetime:
-    """Midnight-based offsets from a run time, computed once on the driver as literals."""
-    if isinstance(t, str):
-        t = dt.datetime.fromisoformat(t)
-    return t + dt.timedelta(days=days)
-
-
 def composite_key(cols: Iterable[str | Column], fill: str = "1", sep: str = "-") -> Column:
     """Join ids with ``sep``, writing ``fill`` for a NULL id."""
     return F.concat_ws(sep, *[F.coalesce(as_col(c).cast("string"), F.lit(fill)) for c in cols])
@@ -91,14 +84,6 @@ def empty_to_null(c: str | Column) -> Column:
     return F.when(col != F.lit(""), col)
 
 
-def to_fixed(c: str | Column, precision: int, scale: int, default=None) -> Column:
-    """Optional NULL fill, then a rounding decimal cast."""
-    col = as_col(c)
-    if default is not None:
-        col = F.coalesce(col, F.lit(default))
-    return col.cast(f"decimal({precision},{scale})")
-
-
 def decode_label(c: str | Column, mapping: Mapping) -> Column:
     """``CASE`` labelling; values outside the mapping give NULL."""
     col = as_col(c)
@@ -126,20 +111,6 @@ def great_circle_km(lat1, lng1, lat2, lng2, radius_km: float = 6371.0) -> Column
     return (F.lit(radius_km) * F.acos(clamped)).cast("decimal(9,4)")
 
 
-def json_member_text(c: str | Column, *members: str) -> Column:
-    """A struct of the named top-level members of a JSON object, each as text (numbers keep their digits).
-
-    Malformed or non-object text gives NULL members; a NULL input gives a NULL struct.
-    """
-    schema = ", ".join(f"`{m}` string" for m in members)
-    return F.from_json(as_col(c), schema, {"mode": "PERMISSIVE"})
-
-
-def json_decimal(c: str | Column, member: str, precision: int = 9, scale: int = 6) -> Column:
-    """A numeric JSON member, quoted or not, as a rounded decimal; NULL if absent or not numeric."""
-    return F.get_json_object(as_col(c), f"$.{member}").try_cast(f"decimal({precision},{scale})")
-
-
 def reserve_units(c: str | Column, n: int = 1) -> Column:
     """Take ``n`` units out of a count, floored at zero; a missing count is zero."""
     return F.greatest(F.coalesce(as_col(c), F.lit(0)) - F.lit(n), F.lit(0))

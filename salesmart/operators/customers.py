@@ -74,20 +74,17 @@ def customer_order_events(orders: DataFrame, p0: dt.datetime, p1: dt.datetime) -
     )
 
 
-def lifecycle_label(period_end_day: dt.date, label_never_ordered: bool = False) -> Column:
+def lifecycle_label(period_end_day: dt.date) -> Column:
     """First matching label of new, won back and lapsed customers; NULL when none applies."""
     prev, first = F.col("month_before_order_time"), F.col("month_first_order_time")
     gap = F.col("interval_days")
     idle = F.datediff(F.lit(period_end_day), F.to_date(prev))
     reps_differ = F.col("month_before_serviceman_id") != F.col("month_first_serviceman_id")
-    label = (F.when(prev.isNull() & first.isNotNull(), F.lit("first_order"))
-             .when(gap.between(30, 89) & reps_differ, F.lit("won_back_30_other_rep"))
-             .when(gap >= 90, F.lit("won_back_90"))
-             .when(first.isNull() & idle.between(30, 89), F.lit("lapsed_30"))
-             .when(first.isNull() & (idle >= 90), F.lit("lapsed_90")))
-    if label_never_ordered:
-        label = label.when(prev.isNull() & first.isNull(), F.lit("never_ordered"))
-    return label
+    return (F.when(prev.isNull() & first.isNotNull(), F.lit("first_order"))
+            .when(gap.between(30, 89) & reps_differ, F.lit("won_back_30_other_rep"))
+            .when(gap >= 90, F.lit("won_back_90"))
+            .when(first.isNull() & idle.between(30, 89), F.lit("lapsed_30"))
+            .when(first.isNull() & (idle >= 90), F.lit("lapsed_90")))
 
 
 def customer_lifecycle(events: DataFrame, employees: DataFrame, period_end_day: dt.date) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.columns import month_start, percent_label, trim_spaces, ts_lit, zero_to_null
+from salesmart.functions.columns import month_start, trim_spaces, ts_lit, zero_to_null
 
 MONEY = "decimal(18,2)"
 # Amounts before they are rounded to cents.
@@ -265,10 +265,6 @@ def delivery_time_percentiles(receipts: DataFrame, accuracy: int = 10000) -> Dat
             .select("dc_id", "distance", "receipts", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
 
 
-def margin_label(profit: str | Column, sales: str | Column) -> Column:
-    return percent_label(profit, sales)
-
-
 def pricing_coverage(price_lists: DataFrame, items: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per customer, the products on its active price lists and how many of them the ledger shows sold or returned."""
     active = price_lists.filter(F.col("status") == "START").select(F.col("id").alias("parent_id"), "store_id").distinct()
