@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -137,6 +139,56 @@ def customer_base(stores: DataFrame, employees: DataFrame, branches: DataFrame,
                     joined_distinct(F.transform("tags", lambda t: t["tag_name"])).alias("tags")))
 
 
+# Words in a role's name that make its holders accountable for their customers: key-account
+# roles for any customer, branch leaders only for customers of their own branch.
+KEY_ACCOUNT_ROLES = ("KA经理-自营", "KA专员-自营")
+BRANCH_ROLES = ("营业部经理", "营业部主管")
+
+
+def accountable_owners(employees: DataFrame, roles: DataFrame) -> DataFrame:
+    """Employees with an accountable role: id, branch, names of all their roles, and where they are accountable."""
+    def named(words: tuple[str, ...]) -> Column:
+        return F.bool_or(reduce(or_, [F.col("role_name").contains(w) for w in words]))
+
+    held = (employees.select(F.col("id").alias("serviceman_id"), F.col("dc_id").alias("owner_dc_id"),
+                             F.explode("role_ids").alias("role_id"))
+            .join(roles.select(F.col("id").alias("role_id"), F.col("name").alias("role_name")), "role_id"))
+    return held.groupBy("serviceman_id", "owner_dc_id").agg(
+        joined_distinct(F.collect_set("role_name")).alias("role_names"), named(KEY_ACCOUNT_ROLES).alias("anywhere"),
+        named(BRANCH_ROLES).alias("at_home")).filter(F.col("anywhere") | F.col("at_home"))
+
+
+def with_accountable_owner(stores: DataFrame, owners: DataFrame) -> DataFrame:
+    """Customers whose rep is accountable for them; the stores' columns are kept."""
+    own = F.col("anywhere") | (F.col("at_home") & (F.col("owner_dc_id") == F.col("dc_id")))
+    return stores.join(owners, "serviceman_id").filter(own).select(*stores.columns)
+
+
+def owner_portfolio(base: DataFrame, owners: DataFrame, lifecycle: DataFrame, priced: DataFrame, booked: DataFrame,
+                    visits: DataFrame) -> DataFrame:
+    """Per owner: customers held, won, lapsed and priced, with their sales, profit and visits by the owner.
+
+    ``base`` has one row per customer; the other inputs have at most one row per customer
+    (``visits``: per rep and customer).
+    """
+    label = F.col("label")
+    won = label.isin("first_order", "won_back_30_other_rep", "won_back_90")
+    per = (base.select("store_id", "serviceman_id", "serviceman_name")
+           .join(lifecycle.select("store_id", "label"), "store_id", "left")
+           .join(priced.select("store_id", F.lit(True).alias("has_prices")), "store_id", "left")
+           .join(booked.select("store_id", "sales", "profit"), "store_id", "left")
+           .join(visits.select(F.col("data_id").alias("store_id"), "serviceman_id", "visit_num"),
+                 ["store_id", "serviceman_id"], "left"))
+    totals = per.groupBy("serviceman_id", "serviceman_name").agg(
+        F.count("*").alias("customers"), F.count_if(won).alias("won"),
+        F.count_if(label.isin("lapsed_30", "lapsed_90")).alias("lapsed"), F.count("has_prices").alias("priced"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(MONEY).alias(c) for c in ("sales", "profit")],
+        F.coalesce(F.sum("visit_num"), F.lit(0)).alias("visits"))
+    return totals.join(owners.select("serviceman_id", "role_names"), "serviceman_id").select(
+        "serviceman_id", "serviceman_name", "role_names", "customers", "won", "lapsed", "priced", "sales", "profit",
+        "visits")
+
+
 def transfer_type(daily: DataFrame) -> DataFrame:
     """Customers whose active sales moved between branches or reps within the period."""
     active = daily.filter(is_active())

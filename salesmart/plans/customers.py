@@ -7,13 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators import customers as ops
+from salesmart.operators import cohorts, customers as ops
 from salesmart.operators.sales import daily_sales as daily_of, pricing_coverage
-from salesmart.plans.common import MONTH_END, MONTH_START, current_orders, current_stores, ledger, visits_feed
+from salesmart.plans.common import (MONTH_END, MONTH_START, RUN_TIME, current_orders, current_stores, ledger,
+                                    visits_feed)
+from salesmart.sources.tables import Tables
 
 EVENT_COLUMNS = ("store_id", "serviceman_id", "dc_id", "settlement_time")
 BASE_COLUMNS = ("name", "dc_id", "serviceman_id", "level", "status", "flow_type", "enable", "business_type", "tags")
-from salesmart.sources.tables import Tables
 
 
 def _month_daily(t: Tables, p0: dt.datetime, p1: dt.datetime) -> DataFrame:
@@ -72,6 +73,44 @@ def owner_attributed_sales(spark: SparkSession, folder: str, p0: dt.datetime = M
     return ops.owner_attributed_sales(base, _month_daily(t, p0, p1))
 
 
+def customer_portrait(spark: SparkSession, folder: str, as_of: dt.datetime = RUN_TIME) -> DataFrame:
+    """First and last order of each customer, with orders and gross value over the last 7, 15, 30 and 90 days."""
+    return cohorts.customer_portrait(current_orders(Tables(spark, folder), "store_id", "settlement_time", "money"),
+                                     as_of)
+
+
+def new_customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each month's new customers that order again in every later month."""
+    return cohorts.new_customer_retention(current_orders(Tables(spark, folder), "store_id", "settlement_time"))
+
+
+def registration_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers registered per branch and month, and how many were activated and ordered."""
+    t = Tables(spark, folder)
+    return cohorts.registration_funnel(current_stores(t, "dc_id", "created_at", "activated_at"),
+                                       current_orders(t, "store_id", "settlement_time"))
+
+
+def _visits_of_month(t: Tables, day: dt.datetime) -> DataFrame:
+    """Visits per rep and customer in the month of ``day``; only that month's visit ids are collapsed."""
+    m0 = dt.datetime(day.year, day.month, 1)
+    m1 = dt.datetime(day.year + day.month // 12, day.month % 12 + 1, 1)
+    return ops.monthly_visits(visits_feed(t, m0, m1)).filter(F.col("visit_month") == F.lit(m0.date()))
+
+
+def owner_portfolio_report(spark: SparkSession, folder: str, p0: dt.datetime = MONTH_START,
+                           p1: dt.datetime = MONTH_END) -> DataFrame:
+    """Monthly statement per accountable owner: customers held, won, lapsed and priced, sales, profit and visits."""
+    t = Tables(spark, folder)
+    owners = ops.accountable_owners(t.employees, t.roles)
+    stores = ops.with_accountable_owner(current_stores(t, *BASE_COLUMNS), owners)
+    base = ops.customer_base(stores, t.employees, t.branches)
+    daily = _month_daily(t, p0, p1)
+    return ops.owner_portfolio(base, owners, customer_lifecycle(spark, folder, p0, p1),
+                               pricing_coverage(t.price_lists, t.price_list_items, daily),
+                               ops.owner_attributed_sales(base, daily), _visits_of_month(t, p0))
+
+
 REPORT_COLUMNS = (
     ["subsidiary", "region", "branch", "serviceman_id", "serviceman_name", "roles",
      "label", "store_id", "store_name", "level", "tag_types", "tags",
@@ -100,11 +139,7 @@ def customer_report(spark: SparkSession, folder: str, p0: dt.datetime = MONTH_ST
     owner = ops.owner_attributed_sales(base, daily).select(
         "store_id", F.col("sales").alias("owner_sales"), F.col("profit").alias("owner_profit"),
         F.col("margin").alias("owner_margin"))
-    # Only visits of the month starting at p0 count, so only that month's visit ids are collapsed.
-    m0 = dt.datetime(p0.year, p0.month, 1)
-    m1 = dt.datetime(p0.year + p0.month // 12, p0.month % 12 + 1, 1)
-    visits = (ops.monthly_visits(visits_feed(t, m0, m1)).filter(F.col("visit_month") == F.lit(p0.date()))
-              .select(F.col("data_id").alias("store_id"), "serviceman_id", "visit_num"))
+    visits = _visits_of_month(t, p0).select(F.col("data_id").alias("store_id"), "serviceman_id", "visit_num")
     loyal = ops.sticky_customers(daily, stores, t.branches).select("store_id", "sticky")
     totals = ops.loyalty(daily)
     pairs = daily.filter(ops.is_active()).groupBy("store_id").agg(

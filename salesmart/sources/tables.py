@@ -61,6 +61,12 @@ SCHEMAS: dict[str, str] = {
         "id bigint, obj_id bigint, obj_type string, principal_id bigint, link_type string, link_time timestamp_ntz, "
         "content string, created_at timestamp_ntz, updated_at timestamp_ntz"
     ),
+    "roles": "id bigint, name string, created_at timestamp_ntz, updated_at timestamp_ntz",
+    "price_lists": "id bigint, store_id bigint, status string, created_at timestamp_ntz, updated_at timestamp_ntz",
+    "price_list_items": (
+        "id bigint, parent_id bigint, product_id bigint, price decimal(10,4), created_at timestamp_ntz, "
+        "updated_at timestamp_ntz"
+    ),
     "api_pages": (
         "page_id bigint, endpoint string, query_key string, scope string, page_no int, fetched_at timestamp_ntz, "
         "body string"

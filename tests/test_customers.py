@@ -6,14 +6,16 @@ from pathlib import Path
 import pytest
 
 from salesmart.operators.customers import customer_lifecycle
-from salesmart.plans import customers, quality
+from salesmart.plans import customers, quality, sales
+from salesmart.sources.tables import Tables
 from tests.oracle import assert_matches
 
 PLANS = Path(customers.__file__).parent
 JOBS = {
     "customer_order_events": customers, "employee_primary_role": customers, "customer_lifecycle": customers,
     "monthly_visits": customers, "customer_base": customers, "transfer_type": customers,
-    "sticky_customers": customers, "owner_attributed_sales": customers,
+    "sticky_customers": customers, "owner_attributed_sales": customers, "customer_portrait": customers,
+    "new_customer_retention": customers, "registration_funnel": customers,
     "duplicate_row_report": quality, "customer_current_state": quality, "order_current_state": quality,
     "order_intake_validation": quality, "delivery_location_extract": quality,
 }
@@ -48,3 +50,32 @@ def test_lifecycle_takes_the_rep_of_the_months_order_even_if_unknown(spark):
     staff = spark.createDataFrame([(5, [3])], "id long, role_ids array<long>")
     row = customer_lifecycle(events, staff, dt.date(2026, 6, 30)).first()
     assert (row.label, row.first_serviceman_id, row.last_serviceman_id) == ("won_back_90", None, None)
+
+
+@pytest.mark.parametrize("scale", ["sf01", "odd"])
+def test_owner_portfolio_adds_up_its_parts(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    t = Tables(spark, folder)
+    names = {r.id: r.name for r in t.roles.collect()}
+    staff = {e.id: (e.dc_id, sorted({names[i] for i in e.role_ids if i in names})) for e in t.employees.collect()}
+    branch = {r.id: r.dc_id for r in t.stores.orderBy("updated_at").collect()}
+    label = {r.store_id: r.label for r in customers.customer_lifecycle(spark, folder).collect()}
+    priced = {r.store_id for r in sales.pricing_coverage(spark, folder).collect()}
+    booked = {r.store_id: r for r in customers.owner_attributed_sales(spark, folder).collect()}
+    visits = {(r.serviceman_id, r.data_id): r.visit_num for r in customers.monthly_visits(spark, folder).collect()
+              if r.visit_month == dt.date(2026, 6, 1)}
+    want = {}
+    for c in customers.customer_base(spark, folder).collect():
+        home, held = staff[c.serviceman_id]
+        anywhere = any("KA经理-自营" in n or "KA专员-自营" in n for n in held)
+        leads = any("营业部经理" in n or "营业部主管" in n for n in held)
+        if not (anywhere or (leads and home == branch[c.store_id])):
+            continue
+        row = want.setdefault(c.serviceman_id, [c.serviceman_name, ",".join(held), 0, 0, 0, 0, 0, 0, 0])
+        kind = label.get(c.store_id) or ""
+        parts = (1, kind.startswith(("first", "won")), kind.startswith("lapsed"), c.store_id in priced,
+                 booked[c.store_id].sales or 0, booked[c.store_id].profit or 0,
+                 visits.get((c.serviceman_id, c.store_id), 0))
+        row[2:] = [a + b for a, b in zip(row[2:], parts)]
+    got = {r[0]: list(r[1:]) for r in customers.owner_portfolio_report(spark, folder).collect()}
+    assert want and got == want
