@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window as Days
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import repair_zero_datetime, ts_lit
@@ -98,7 +98,9 @@ def day_rows(src: DataFrame, w: Window, spec: DaySpec, days: DataFrame | list) -
     """
     known = src.filter(F.col("updated_at") <= ts_lit(w.t))
     on_day = known.withColumn(DAY_COL, F.to_date("created_at"))
-    if isinstance(days, list):
+    if isinstance(days, list) and not days:
+        touched = on_day.filter(F.lit(False))
+    elif isinstance(days, list):
         lo, hi = min(days), max(days) + dt.timedelta(days=1)
         near = on_day.filter((F.col("created_at") >= ts_lit(lo)) & (F.col("created_at") < ts_lit(hi)))
         touched = near.filter(F.col(DAY_COL).isin(days))
@@ -118,6 +120,37 @@ def day_rows(src: DataFrame, w: Window, spec: DaySpec, days: DataFrame | list) -
     return state
 
 
+def stale_days(src: DataFrame, t: dt.datetime, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Creation days whose rows changed after the last nightly run that reloaded them, for runs up to ``t``.
+
+    A run at midnight ``R`` reloads the days of rows updated in ``[R - 1 day, R]`` and created
+    in ``[R - lookback, R]``, so each row names the last run that reloaded its day for it: the
+    last midnight within a day of its update, within the look-back of its creation and not
+    after ``t``. Versions shrink to ids and ids to counts per day of their last change before
+    the last reload of a day is compared with them.
+    """
+    created, updated = F.col("created_at"), F.col("updated_at")
+
+    def after(c: Column, days: int) -> Column:
+        return c + F.make_dt_interval(F.lit(days))
+
+    def midnight(c: Column) -> Column:
+        return F.to_date(c).cast("timestamp_ntz")
+
+    run = midnight(F.least(after(updated, 1), after(created, lookback_days), ts_lit(t)))
+    ids = (src.filter(updated <= ts_lit(t)).groupBy(F.to_date(created).alias("day"), "id")
+           .agg(F.max(updated).alias("changed"), F.max(F.when(run >= F.greatest(created, updated), run)).alias("run")))
+    # A change is later than a midnight run exactly when the first midnight not before it is.
+    seen_by = F.when(F.col("changed") == midnight(F.col("changed")), F.col("changed")).otherwise(
+        after(midnight(F.col("changed")), 1))
+    counts = ids.groupBy("day", seen_by.alias("seen_by")).agg(F.count("*").alias("n"), F.max("run").alias("run"))
+    last = F.max("run").over(Days.partitionBy("day"))
+    missed = F.col("last_reload").isNull() | (F.col("seen_by") > F.col("last_reload"))
+    return (counts.withColumn("last_reload", last).groupBy("day", "last_reload")
+            .agg(F.sum("n").alias("ids"), F.sum(F.when(missed, F.col("n")).otherwise(F.lit(0))).alias("stale"))
+            .filter(F.col("stale") > 0))
+
+
 def upsert_batch(src: DataFrame, w: Window, key: str = "id") -> DataFrame:
     """The latest row per key among the rows updated in the window."""
     return latest_per_key(src.filter(updated_in(w)), key)

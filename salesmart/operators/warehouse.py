@@ -1,8 +1,7 @@
 """Warehouse models: the order fact and the customer dimension.
 
 Both are single Catalyst plans. The order fact joins lines to their settled orders, the
-delivery receipt and the product (a master list, broadcast once its size is checked), then left-joins finished
-returns on (order, product). The returned quantity per (order, product) is a window over
+delivery receipt and the product, then left-joins finished returns on (order, product). The returned quantity per (order, product) is a window over
 the returns alone, so unreturned lines never share one skewed NULL partition.
 """
 
@@ -36,13 +35,13 @@ FACT_COLUMNS = [
 FACT_KEY = ["order_id", "product_id", "order_return_id"]
 
 
-def order_fact(orders: DataFrame, lines: DataFrame, receipts: DataFrame, returns: DataFrame, products: DataFrame,
-               start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """The 41-column order fact at (order, line, finished return) grain for orders settled in ``[start, end]``.
+def order_fact(orders: DataFrame, lines: DataFrame, receipts: DataFrame, returns: DataFrame,
+               products: DataFrame) -> DataFrame:
+    """The 41-column fact of ``orders`` at (order, line, finished return) grain.
 
     ``orders`` and ``lines`` are current state. Identical output rows are kept once.
     """
-    o = orders.filter(F.col("settlement_time").between(ts_lit(start), ts_lit(end))).select(
+    o = orders.select(
         F.col("id").alias("order_id"), "store_id", "dc_id", "site_id", "serviceman_id", "delivery_receipt_id",
         F.col("status").alias("order_status"), "settlement_time", "delivery_time", "receive_time",
         F.col("created_at").alias("orders_created_time"), F.col("updated_at").alias("orders_updated_time"))

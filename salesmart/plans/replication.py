@@ -31,41 +31,57 @@ def changed_days(spark: SparkSession, folder: str, t: dt.datetime = RUN_TIME) ->
     return out
 
 
-def _day_sync(spark: SparkSession, folder: str, name: str, t: dt.datetime) -> DataFrame:
-    w = ops.Window(t)
+def _day_sync(spark: SparkSession, folder: str, name: str, t: dt.datetime, database: str | None = None) -> DataFrame:
+    """Replace the changed days in the table's replica, record the counts, and read those days back.
+
+    Without ``database`` the replica starts empty in a database of its own. Rows read and
+    written per day are added to the table ``day_counts`` beside the replica.
+    """
+    db = database or run_database(spark, "replica")
     src = getattr(Tables(spark, folder), name)
-    spec = ops.DAY_SPECS[name]
-    return ops.day_rows(src, w, spec, ops.changed_days(src, w, spec.floor))
+    spec, w = ops.DAY_SPECS[name], ops.Window(t)
+    counts = sync_days(spark, src, f"{db}.{name}", spec, w)
+    days = [r.day for r in counts.select("day").collect()]
+    if not days:
+        return ops.day_rows(src, w, spec, days)
+    counts.withColumn("run_at", F.lit(t).cast("timestamp_ntz")).write.mode("append").saveAsTable(f"{db}.day_counts")
+    return spark.table(f"{db}.{name}").filter(F.col(ops.DAY_COL).isin(days))
 
 
-def order_header_day_sync(spark: SparkSession, folder: str, t: dt.datetime = RUN_TIME) -> DataFrame:
+def order_header_day_sync(spark: SparkSession, folder: str, t: dt.datetime = RUN_TIME,
+                          database: str | None = None) -> DataFrame:
     """Order headers of every changed creation day as the replica holds them after the run (live statuses)."""
-    return _day_sync(spark, folder, "shop_orders", t)
+    return _day_sync(spark, folder, "shop_orders", t, database)
 
 
-def order_line_day_sync(spark: SparkSession, folder: str, t: dt.datetime = RUN_TIME) -> DataFrame:
+def order_line_day_sync(spark: SparkSession, folder: str, t: dt.datetime = RUN_TIME,
+                        database: str | None = None) -> DataFrame:
     """Order lines of every changed creation day (45-day look-back floor) after the run."""
-    return _day_sync(spark, folder, "order_lines", t)
+    return _day_sync(spark, folder, "order_lines", t, database)
 
 
-def order_return_day_sync(spark: SparkSession, folder: str, t: dt.datetime = RUN_TIME) -> DataFrame:
+def order_return_day_sync(spark: SparkSession, folder: str, t: dt.datetime = RUN_TIME,
+                          database: str | None = None) -> DataFrame:
     """Returns of every changed creation day (45-day look-back floor) after the run."""
-    return _day_sync(spark, folder, "order_returns", t)
+    return _day_sync(spark, folder, "order_returns", t, database)
 
 
-def delivery_receipt_day_sync(spark: SparkSession, folder: str, t: dt.datetime = RUN_TIME) -> DataFrame:
+def delivery_receipt_day_sync(spark: SparkSession, folder: str, t: dt.datetime = RUN_TIME,
+                              database: str | None = None) -> DataFrame:
     """Delivery receipts of every changed creation day (45-day look-back floor) after the run."""
-    return _day_sync(spark, folder, "delivery_receipts", t)
+    return _day_sync(spark, folder, "delivery_receipts", t, database)
 
 
-def visit_day_sync(spark: SparkSession, folder: str, t: dt.datetime = RUN_TIME) -> DataFrame:
+def visit_day_sync(spark: SparkSession, folder: str, t: dt.datetime = RUN_TIME,
+                   database: str | None = None) -> DataFrame:
     """Sales visits of every changed creation day (no look-back floor) after the run."""
-    return _day_sync(spark, folder, "visit_items", t)
+    return _day_sync(spark, folder, "visit_items", t, database)
 
 
-def followup_day_sync(spark: SparkSession, folder: str, t: dt.datetime = RUN_TIME) -> DataFrame:
+def followup_day_sync(spark: SparkSession, folder: str, t: dt.datetime = RUN_TIME,
+                      database: str | None = None) -> DataFrame:
     """Key-account follow-ups of every changed creation day (no look-back floor) after the run."""
-    return _day_sync(spark, folder, "followups", t)
+    return _day_sync(spark, folder, "followups", t, database)
 
 
 def sync_days(spark: SparkSession, src: DataFrame, table: str, spec: ops.DaySpec, w: ops.Window) -> DataFrame:
@@ -103,9 +119,9 @@ def seed_replica(spark: SparkSession, src: DataFrame, table: str, t: dt.datetime
             state = state.filter(spec.keep())
         if spec.transform is not None:
             state = spec.transform(state)
-        replica.create(spark, table, state, [ops.DAY_COL])
+        replica.create(spark, table, state, ops.DAY_COL)
     else:
-        replica.create(spark, table, replica.with_bucket(state, "id"), [replica.BUCKET_COL])
+        replica.create_keyed(spark, table, state, "id")
 
 
 def _upserted_replica(spark: SparkSession, folder: str, name: str, t: dt.datetime) -> DataFrame:
@@ -162,20 +178,20 @@ def replicate(spark: SparkSession, folder: str, database: str, t: dt.datetime, p
                           sum(r.read for r in per_day), sum(r.written for r in per_day), None, None,
                           sum(1 for r in per_day if r.written == 0)))
         except Exception as exc:  # reported per table, the run goes on
-            audit.append((name, "by_day", f"failed: {type(exc).__name__}", None, None, None, None, None, None))
+            audit.append((name, "by_day", f"failed: {exc}", None, None, None, None, None, None))
     for name in plan.upserts:
         try:
             c = sync_upsert(spark, getattr(tables, name), f"{database}.{name}", w)
             audit.append((name, "upsert", "succeeded", None, c["read"], c["inserted"] + c["updated"], c["inserted"],
                           c["updated"], None))
         except Exception as exc:  # reported per table, the run goes on
-            audit.append((name, "upsert", f"failed: {type(exc).__name__}", None, None, None, None, None, None))
+            audit.append((name, "upsert", f"failed: {exc}", None, None, None, None, None, None))
     for name in plan.full:
         try:
             c = refresh_staff(spark, getattr(tables, name), database, location_root or run_folder(spark, "snapshots"))
             audit.append((name, "full", "succeeded", None, c["read"], c["read"], None, None, None))
         except Exception as exc:  # reported per table, the run goes on
-            audit.append((name, "full", f"failed: {type(exc).__name__}", None, None, None, None, None, None))
+            audit.append((name, "full", f"failed: {exc}", None, None, None, None, None, None))
     return spark.createDataFrame(audit, AUDIT_SCHEMA)
 
 
@@ -209,3 +225,31 @@ def replication_day_audit(spark: SparkSession, folder: str, t: dt.datetime = RUN
         seed_replica(spark, src, f"{db}.{name}", prev, spec)
         audit = audit.unionByName(sync_days(spark, src, f"{db}.{name}", spec, w))
     return audit
+
+
+DRIFT_TIME = dt.datetime(2026, 11, 1)
+DRIFT_TABLES = ("shop_orders", "order_lines", "order_returns", "delivery_receipts")
+
+
+def replica_drift_repair(spark: SparkSession, folder: str, t: dt.datetime = DRIFT_TIME,
+                         database: str | None = None) -> DataFrame:
+    """Find the replica days that the look-back of nightly runs left stale, reload them as of ``t``, and list them.
+
+    Rows created more than the look-back ago may still change, and no nightly run picks that
+    up. Only the listed days are rewritten. Without ``database`` the reloaded days go to a
+    database of their own.
+    """
+    db = database or run_database(spark, "replica")
+    tables = Tables(spark, folder)
+    found = None
+    for name in DRIFT_TABLES:
+        src = getattr(tables, name)
+        stale = ops.stale_days(src, t).select(F.lit(name).alias("table"), "day", "last_reload", "ids", "stale")
+        listed = stale.collect()                     # at most one row per calendar day
+        days = [r.day for r in listed]
+        if days:
+            rows = ops.day_rows(src, ops.Window(t), ops.DAY_SPECS[name], days)
+            replica.replace_partitions(spark, f"{db}.{name}", rows, ops.DAY_COL, days)
+        known = spark.createDataFrame(listed, stale.schema)
+        found = known if found is None else found.unionByName(known)
+    return found

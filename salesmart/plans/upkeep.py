@@ -85,6 +85,6 @@ def table_compaction(spark: SparkSession, folder: str) -> DataFrame:
                         F.to_date("created_at").alias(DAY_COL))
     # The replica is first written as parallel replication writes it: every task adds its own
     # file to each day it holds, one task per core of the cluster.
-    replica.create(spark, table, rows.repartition(spark.sparkContext.defaultParallelism), [DAY_COL])
+    rows.repartition(spark.sparkContext.defaultParallelism).write.partitionBy(DAY_COL).saveAsTable(table)
     compact_table(spark, table)
     return spark.table(table)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,14 +37,19 @@ def _between(c: str, start: dt.datetime, end: dt.datetime):
     return F.col(c).between(ts_lit(start), ts_lit(end))
 
 
+def _fact_of(t: Tables, orders: DataFrame) -> DataFrame:
+    """The fact of some orders (current state), collapsing only their lines."""
+    line_ids = t.order_lines.select("id", "parent_id").join(orders.select(F.col("id").alias("parent_id")), "parent_id",
+                                                            "left_semi")
+    lines = latest_of(t.order_lines, line_ids, columns=FACT_LINE_COLUMNS)
+    return ops.order_fact(orders, lines, t.delivery_receipts, t.order_returns, t.products)
+
+
 def build_order_fact(t: Tables, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """The fact of a window, collapsing only orders with a version settled in it and their lines."""
     wanted = t.shop_orders.filter(_between("settlement_time", start, end)).select("id")
     orders = latest_of(t.shop_orders, wanted, columns=FACT_ORDER_COLUMNS)
-    settled = orders.filter(_between("settlement_time", start, end)).select(F.col("id").alias("parent_id"))
-    line_ids = t.order_lines.select("id", "parent_id").join(settled, "parent_id", "left_semi")
-    lines = latest_of(t.order_lines, line_ids, columns=FACT_LINE_COLUMNS)
-    return ops.order_fact(orders, lines, t.delivery_receipts, t.order_returns, t.products, start, end)
+    return _fact_of(t, orders.filter(_between("settlement_time", start, end)))
 
 
 def build_customer_dimension(t: Tables, start: dt.datetime, end: dt.datetime) -> DataFrame:
@@ -66,33 +73,67 @@ def customer_dimension_refresh(spark: SparkSession, folder: str, start: dt.datet
     return build_customer_dimension(Tables(spark, folder), start, end).select(*ops.DIMENSION_COLUMNS)
 
 
-def order_fact_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """An earlier fact load merged with a nightly batch on (order, product, return), null-safely."""
-    t = Tables(spark, folder)
-    target = build_order_fact(t, *FACT_TARGET_WINDOW)
-    batch = build_order_fact(t, *BATCH_WINDOW)
-    merged = merge_by_key(target, batch, ops.FACT_KEY)
-    return merged.select("order_id", "product_id", "order_return_id", "composite_id", "settlement_time",
-                         "unit_price", "ud_quantity", "return_ud_quantity", "orders_updated_time", "is_new")
-
-
-def customer_dimension_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """An earlier dimension load upserted with a nightly batch on store_id; batch rows win."""
-    t = Tables(spark, folder)
-    target = build_customer_dimension(t, *DIMENSION_TARGET_WINDOW)
-    batch = build_customer_dimension(t, *BATCH_WINDOW)
-    merged = merge_by_key(target, batch, ["store_id"]).drop("is_new")
-    flagged = split_by_high_water_mark(merged, target, "store_id")
-    return flagged.select("store_id", "serviceman_id", "last_order_time", "store_updated_time", "distance_km",
-                          "is_new")
-
-
 MODELS = ("order_fact", "customer_dimension")
 # The warehouse fact is partitioned by the day its order was created, which never changes
 # for a fact key, so a nightly merge rewrites only the days its batch touches.
 FACT_PART = "orders_created_date"
 REPORT_SCHEMA = ("model string, window_start timestamp_ntz, window_end timestamp_ntz, status string, "
                  "read bigint, inserted bigint, updated bigint, target_rows bigint")
+# The column whose time decides the windows a row of a model belongs to.
+WINDOW_COLUMN = {"order_fact": "settlement_time", "customer_dimension": "store_updated_time"}
+
+
+def _build(t: Tables, model: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    if model == "order_fact":
+        return build_order_fact(t, start, end)
+    return build_customer_dimension(t, start, end).select(*ops.DIMENSION_COLUMNS)
+
+
+def _merge(spark: SparkSession, database: str, model: str, batch: DataFrame) -> dict:
+    """Merge a batch into the model's warehouse table (created if missing); returns the counts."""
+    table = f"{database}.{model}"
+    if model == "order_fact":
+        rows = batch.withColumn(FACT_PART, F.to_date("orders_created_time"))
+        return replica.merge_into(spark, table, rows, ops.FACT_KEY, FACT_PART)
+    return replica.upsert(spark, table, batch, "store_id")
+
+
+def _prepared(spark: SparkSession, folder: str, database: str, model: str, start: dt.datetime,
+              end: dt.datetime) -> Callable[[dt.datetime, dt.datetime], DataFrame]:
+    """Build a model once for ``[start, end]`` and store it; returns its rows for any window inside."""
+    name = f"{database}.{model}_rows"
+    _build(Tables(spark, folder), model, start, end).write.saveAsTable(name)
+    return lambda lo, hi: spark.table(name).filter(_between(WINDOW_COLUMN[model], lo, hi))
+
+
+def order_fact_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """An earlier fact load merged with a nightly batch on (order, product, return), null-safely.
+
+    The warehouse table ``order_fact`` of the run gets all columns; the result marks new keys.
+    """
+    db = run_database(spark, "warehouse")
+    rows = _prepared(spark, folder, db, "order_fact", FACT_TARGET_WINDOW[0], BATCH_WINDOW[1])
+    target, batch = rows(*FACT_TARGET_WINDOW), rows(*BATCH_WINDOW)
+    _merge(spark, db, "order_fact", target)
+    _merge(spark, db, "order_fact", batch)
+    return merge_by_key(target, batch, ops.FACT_KEY).select(
+        "order_id", "product_id", "order_return_id", "composite_id", "settlement_time", "unit_price", "ud_quantity",
+        "return_ud_quantity", "orders_updated_time", "is_new")
+
+
+def customer_dimension_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """An earlier dimension load upserted with a nightly batch on store_id; batch rows win.
+
+    The warehouse table ``customer_dimension`` of the run gets all columns; the result marks
+    the customers above the earlier load's greatest id.
+    """
+    db = run_database(spark, "warehouse")
+    rows = _prepared(spark, folder, db, "customer_dimension", DIMENSION_TARGET_WINDOW[0], BATCH_WINDOW[1])
+    _merge(spark, db, "customer_dimension", rows(*DIMENSION_TARGET_WINDOW))
+    _merge(spark, db, "customer_dimension", rows(*BATCH_WINDOW))
+    merged = spark.table(f"{db}.customer_dimension")
+    return split_by_high_water_mark(merged, rows(*DIMENSION_TARGET_WINDOW), "store_id").select(
+        "store_id", "serviceman_id", "last_order_time", "store_updated_time", "distance_km", "is_new")
 
 
 def load_warehouse(spark: SparkSession, folder: str, database: str, start: dt.datetime, end: dt.datetime,
@@ -111,17 +152,12 @@ def load_warehouse(spark: SparkSession, folder: str, database: str, start: dt.da
             report.append((model, start, end, "skipped: target missing", None, None, None, None))
             continue
         try:
-            if model == "order_fact":
-                batch = build_order_fact(t, start, end).withColumn(FACT_PART, F.to_date("orders_created_time"))
-                counts = replica.merge_into(spark, table, batch, ops.FACT_KEY, FACT_PART)
-            else:
-                batch = build_customer_dimension(t, start, end).select(*ops.DIMENSION_COLUMNS)
-                counts = replica.upsert(spark, table, batch, "store_id")
+            counts = _merge(spark, database, model, _build(t, model, start, end))
             total = spark.table(table).count()
             report.append((model, start, end, "succeeded", counts["read"], counts["inserted"], counts["updated"],
                            total))
         except Exception as exc:  # a failing model is reported and the others still load
-            report.append((model, start, end, f"failed: {type(exc).__name__}", None, None, None, None))
+            report.append((model, start, end, f"failed: {exc}", None, None, None, None))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
@@ -134,3 +170,51 @@ def warehouse_load_run(spark: SparkSession, folder: str) -> DataFrame:
     nightly = load_warehouse(spark, folder, db, *BATCH_WINDOW)
     return (first.withColumn("phase", F.lit("initial")).unionByName(first_fact.withColumn("phase", F.lit("initial")))
             .unionByName(nightly.withColumn("phase", F.lit("nightly"))))
+
+
+AUDIT_RUNS = tuple(D(2026, 6, 25) + dt.timedelta(days=i) for i in range(7))
+AUDIT_SCHEMA = ("model string, run_at timestamp_ntz, rows_read bigint, inserted bigint, updated bigint, "
+                "target_rows bigint")
+
+
+def warehouse_merge_audit(spark: SparkSession, folder: str, runs: Sequence[dt.datetime] = AUDIT_RUNS,
+                          span: dt.timedelta = dt.timedelta(days=2)) -> DataFrame:
+    """Replay nightly merges, each over the days before its run, and report what each did to its table.
+
+    The warehouse first holds what was loaded up to the day before the first run. Each model is
+    built once; the batches are its rows of each window. The figures also go to the table
+    ``merge_audit`` of the run's database.
+    """
+    db = run_database(spark, "warehouse")
+    starts = {"order_fact": FACT_TARGET_WINDOW[0], "customer_dimension": DIMENSION_TARGET_WINDOW[0]}
+    audit = []
+    for model, start in starts.items():
+        rows = _prepared(spark, folder, db, model, start, runs[-1])
+        _merge(spark, db, model, rows(start, runs[0] - dt.timedelta(days=1)))
+        for run in runs:
+            c = _merge(spark, db, model, rows(run - span, run))
+            audit.append((model, run, c["read"], c["inserted"], c["updated"], spark.table(f"{db}.{model}").count()))
+    spark.createDataFrame(audit, AUDIT_SCHEMA).write.saveAsTable(f"{db}.merge_audit")
+    return spark.table(f"{db}.merge_audit")
+
+
+def late_return_fact_repair(spark: SparkSession, folder: str, start: dt.datetime = FACT_WINDOW[0],
+                            end: dt.datetime = FACT_WINDOW[1], database: str | None = None) -> DataFrame:
+    """Rebuild the fact of orders whose returns changed in ``[start, end]``, however long ago they were settled.
+
+    Nightly loads pick orders by settlement time, so returns that finish later are missing from
+    the warehouse. All fact rows of the affected orders are replaced, on the order-creation days
+    they lie on; other orders keep theirs. Without ``database`` the rebuilt rows go to a
+    database of their own.
+    """
+    db = database or run_database(spark, "warehouse")
+    t = Tables(spark, folder)
+    returned = t.order_returns.filter(_between("updated_at", start, end)).select(F.col("order_id").alias("id"))
+    orders = latest_of(t.shop_orders, returned, columns=FACT_ORDER_COLUMNS)
+    name = f"{db}.order_fact_repair_{uuid.uuid4().hex[:8]}"
+    _fact_of(t, orders.filter(F.col("settlement_time") <= ts_lit(end))).write.saveAsTable(name)
+    fact = spark.table(name)
+    replica.merge_into(spark, f"{db}.order_fact", fact.withColumn(FACT_PART, F.to_date("orders_created_time")),
+                       ["order_id"], FACT_PART)
+    return fact.select("order_id", "product_id", "order_return_id", "composite_id", "settlement_time",
+                       "return_settlement_time", "return_reason", "ud_quantity", "return_ud_quantity")

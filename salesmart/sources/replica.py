@@ -27,6 +27,7 @@ from salesmart.operators.merge import merge_by_key
 
 KEY_BUCKETS = 64
 BUCKET_COL = "key_bucket"
+BUCKETS_PROPERTY = "salesmart.key_buckets"
 
 
 @contextmanager
@@ -60,15 +61,31 @@ def _aligned(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
     return df.select(*spark.table(table).columns)
 
 
-def create(spark: SparkSession, table: str, df: DataFrame, partition_by: Sequence[str] = (),
-           properties: dict[str, str] | None = None) -> None:
-    """Create ``table`` with the rows of ``df``, partitioned by ``partition_by``."""
-    w = df.write.format("parquet")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.saveAsTable(table)
-    for k, v in (properties or {}).items():
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{k}' = '{v}')")
+def _clustered(df: DataFrame, part_col: str) -> DataFrame:
+    """Rows gathered by partition value before a write, so that not every task writes to every partition.
+
+    Adaptive execution splits a very large partition over several tasks and merges small ones.
+    """
+    return df.hint("rebalance", part_col)
+
+
+def create(spark: SparkSession, table: str, df: DataFrame, part_col: str | None = None) -> None:
+    """Create ``table`` with the rows of ``df``, partitioned by ``part_col`` if given."""
+    if part_col:
+        _clustered(df, part_col).write.format("parquet").partitionBy(part_col).saveAsTable(table)
+    else:
+        df.write.format("parquet").saveAsTable(table)
+
+
+@contextmanager
+def staged(spark: SparkSession, table: str, rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` computed once into a table beside ``table``, which is dropped afterwards."""
+    name = f"{table}__staged_{uuid.uuid4().hex[:8]}"
+    try:
+        rows.write.format("parquet").saveAsTable(name)
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, part_col: str,
@@ -84,10 +101,10 @@ def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, part_co
     seen = Observation("partitions")
     observed = rows.observe(seen, F.collect_set(F.col(part_col)).alias("parts"))
     if not exists(spark, table):
-        create(spark, table, observed, [part_col])
+        create(spark, table, observed, part_col)
     elif parts:
         with dynamic_overwrite(spark):
-            _aligned(spark, table, observed).write.insertInto(table, overwrite=True)
+            _clustered(_aligned(spark, table, observed), part_col).write.insertInto(table, overwrite=True)
     else:
         return []
     written = set(seen.get["parts"])
@@ -97,36 +114,28 @@ def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, part_co
     return empty
 
 
-def with_bucket(df: DataFrame, key: str, buckets: int = KEY_BUCKETS) -> DataFrame:
+def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET_COL, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
 
 
+def create_keyed(spark: SparkSession, table: str, df: DataFrame, key: str, buckets: int = KEY_BUCKETS) -> None:
+    """Create ``table`` hash-partitioned on ``key``; the number of buckets is stored with it for later upserts."""
+    create(spark, table, with_bucket(df, key, buckets), BUCKET_COL)
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
+
+
 def upsert(spark: SparkSession, table: str, batch: DataFrame, key: str, buckets: int = KEY_BUCKETS) -> dict:
     """Upsert ``batch`` (one row per key) into ``table`` on ``key``; nothing is deleted.
 
-    Returns the counts read, inserted and updated. The touched buckets are merged into a
-    staging table first and then swapped in by partition overwrite, because a table cannot
-    be overwritten by a plan that reads it.
+    ``buckets`` only counts when the table is created here. Returns the counts read, inserted
+    and updated.
     """
-    staged = with_bucket(batch, key, buckets)
-    read = staged.count()
     if not exists(spark, table):
-        create(spark, table, staged, [BUCKET_COL])
-        return {"read": read, "inserted": read, "updated": 0}
-    if read == 0:
-        return {"read": 0, "inserted": 0, "updated": 0}
-    touched = staged.select(BUCKET_COL).distinct()
-    current = spark.table(table).join(touched, BUCKET_COL, "left_semi")
-    merged = merge_by_key(current, staged.select(*current.columns), [key])
-    staging = f"{table}__staging_{uuid.uuid4().hex[:8]}"
-    merged.write.format("parquet").partitionBy(BUCKET_COL).saveAsTable(staging)
-    try:
-        inserted = spark.table(staging).filter(F.col("is_new")).count()
-        with dynamic_overwrite(spark):
-            _aligned(spark, table, spark.table(staging).drop("is_new")).write.insertInto(table, overwrite=True)
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {staging}")
-    return {"read": read, "inserted": inserted, "updated": read - inserted}
+        create_keyed(spark, table, batch, key, buckets)
+        n = spark.table(table).count()
+        return {"read": n, "inserted": n, "updated": 0}
+    stored = spark.sql(f"SHOW TBLPROPERTIES {table} ('{BUCKETS_PROPERTY}')").first()["value"]
+    return merge_into(spark, table, with_bucket(batch, key, int(stored)), [key], BUCKET_COL)
 
 
 def merge_into(spark: SparkSession, table: str, batch: DataFrame, keys: Sequence[str],
@@ -136,40 +145,36 @@ def merge_into(spark: SparkSession, table: str, batch: DataFrame, keys: Sequence
     With ``part_col`` the table is partitioned by it, and it must never change for a key
     (such as the day an order was created): only the partitions the batch touches are read,
     merged and rewritten, so a nightly batch costs its own days, not the whole table. The
-    touched partition values (bounded by the calendar) are the only list brought to the
-    driver. Without it the whole table is rewritten. Either way the merged rows go to a
-    staging table first. Returns counts of batch rows inserted (new keys) and updated.
+    touched partition values (bounded by the calendar or the bucket count) are the only list
+    brought to the driver. Without it the whole table is rewritten. The batch is computed
+    once, and the merged rows are staged too, because a table cannot be overwritten by a plan
+    that reads it. Returns counts of batch rows inserted (new keys) and updated.
     """
     if not exists(spark, table):
-        n = batch.count()
-        create(spark, table, batch, [part_col] if part_col else [])
+        create(spark, table, batch, part_col)
+        n = spark.table(table).count()
         return {"read": n, "inserted": n, "updated": 0}
-    current = spark.table(table)
-    if part_col:
-        parts = [r[0] for r in batch.select(part_col).distinct().collect()]
-        if not parts:
+    with staged(spark, table, batch) as rows:
+        read = rows.count()
+        if read == 0:
             return {"read": 0, "inserted": 0, "updated": 0}
-        listed = [p for p in parts if p is not None]
-        touched = F.col(part_col).isin(listed) if listed else F.lit(False)
-        if len(listed) < len(parts):
-            touched = touched | F.col(part_col).isNull()
-        current = current.filter(touched)
-    merged = merge_by_key(current, batch.select(*current.columns), keys)
-    staging = f"{table}__staging_{uuid.uuid4().hex[:8]}"
-    w = merged.write.format("parquet")
-    (w.partitionBy(part_col) if part_col else w).saveAsTable(staging)
-    try:
-        counts = spark.table(staging).agg(F.count_if(F.col("is_new")).alias("i")).first()
-        n = batch.count()
-        rows = _aligned(spark, table, spark.table(staging).drop("is_new"))
+        current = spark.table(table)
         if part_col:
-            with dynamic_overwrite(spark):
-                rows.write.insertInto(table, overwrite=True)
-        else:
-            rows.write.insertInto(table, overwrite=True)
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {staging}")
-    return {"read": n, "inserted": counts["i"], "updated": n - counts["i"]}
+            parts = [r[0] for r in rows.select(part_col).distinct().collect()]
+            listed = [p for p in parts if p is not None]
+            touched = F.col(part_col).isin(listed) if listed else F.lit(False)
+            if len(listed) < len(parts):
+                touched = touched | F.col(part_col).isNull()
+            current = current.filter(touched)
+        with staged(spark, table, merge_by_key(current, rows.select(*current.columns), keys)) as merged:
+            inserted = merged.filter(F.col("is_new")).count()
+            result = _aligned(spark, table, merged)
+            if part_col:
+                with dynamic_overwrite(spark):
+                    _clustered(result, part_col).write.insertInto(table, overwrite=True)
+            else:
+                result.write.insertInto(table, overwrite=True)
+    return {"read": read, "inserted": inserted, "updated": read - inserted}
 
 
 def replace_snapshot(spark: SparkSession, table: str, rows: DataFrame, location_root: str) -> str:

@@ -7,6 +7,7 @@ import pytest
 
 from salesmart.operators.customers import customer_lifecycle
 from salesmart.plans import customers, quality, sales
+from salesmart.session import run_database
 from salesmart.sources.tables import Tables
 from tests.oracle import assert_matches
 
@@ -79,3 +80,18 @@ def test_owner_portfolio_adds_up_its_parts(spark, request, scale):
         row[2:] = [a + b for a, b in zip(row[2:], parts)]
     got = {r[0]: list(r[1:]) for r in customers.owner_portfolio_report(spark, folder).collect()}
     assert want and got == want
+
+
+def test_intake_splits_orders_and_keeps_unreadable_locations(spark, sf001):
+    db = run_database(spark, "intake")
+    for _ in range(2):                                              # a second run replaces the first
+        bad = quality.order_intake_validation(spark, sf001, db)
+        places = quality.delivery_location_extract(spark, sf001, db)
+    t = Tables(spark, sf001)
+    versions = t.shop_orders.select("id", "updated_at").distinct().count()
+    assert bad.count() == spark.table(f"{db}.rejected_orders").filter("reason IS NOT NULL").count() > 0
+    assert spark.table(f"{db}.accepted_orders").count() == versions - bad.count()
+    assert spark.table(f"{db}.accepted_orders").columns == t.shop_orders.columns
+    texts = {r.id: r.location_detail for r in t.delivery_receipts.collect()}
+    kept = {r.id: r.location_detail for r in spark.table(f"{db}.unreadable_locations").collect()}
+    assert kept == {r.id: texts[r.id] for r in places.collect() if not r.valid}

@@ -16,7 +16,7 @@ from tests.oracle import assert_matches
 PLANS = Path(replication.__file__).parent
 NAMES = ["changed_days", "order_header_day_sync", "order_line_day_sync", "order_return_day_sync",
          "delivery_receipt_day_sync", "visit_day_sync", "followup_day_sync", "customer_upsert_sync",
-         "master_upsert_sync", "employee_full_refresh"]
+         "master_upsert_sync", "employee_full_refresh", "replica_drift_repair"]
 T = dt.datetime(2026, 7, 1)
 
 
@@ -149,3 +149,16 @@ def test_day_audit_counts_read_and_written_rows(spark, request, scale):
         per_day = {r[0]: r[1] for r in rows}
         days = {d for (table, d) in audit if table == name}
         assert {d: audit[(name, d)][1] for d in days} == {d: per_day.get(d, 0) for d in days}
+
+
+def test_drift_repair_reloads_only_the_listed_days(spark, sf001):
+    db = run_database(spark, "t")
+    table, spec = f"{db}.shop_orders", ops.DAY_SPECS["shop_orders"]
+    src = replication.Tables(spark, sf001).shop_orders
+    replication.seed_replica(spark, src, table, dt.datetime(2026, 5, 1), spec)
+    old = {tuple(r) for r in spark.table(table).collect()}
+    found = replication.replica_drift_repair(spark, sf001, database=db).collect()
+    days = {r.day for r in found if r.table == "shop_orders"}
+    now = {tuple(r) for r in ops.day_rows(src, ops.Window(replication.DRIFT_TIME), spec, sorted(days)).collect()}
+    assert days and now
+    assert {tuple(r) for r in spark.table(table).collect()} == {r for r in old if r[-1] not in days} | now

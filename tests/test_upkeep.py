@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from salesmart.plans import upkeep
 from salesmart.session import run_database
-from salesmart.sources import replica
 from tests.oracle import assert_matches, rows_of_spark
 
 PLANS = Path(upkeep.__file__).parent
@@ -25,7 +24,7 @@ def test_compaction_reduces_files_and_keeps_rows(spark, sf01):
     db = run_database(spark, "t")
     table = f"{db}.lines"
     rows = spark.read.parquet(f"{sf01}/order_lines.parquet").withColumn("created_date", F.to_date("created_at"))
-    replica.create(spark, table, rows.repartition(16), ["created_date"])
+    rows.repartition(16).write.partitionBy("created_date").saveAsTable(table)
     before = rows_of_spark(spark.table(table))
     counts = upkeep.compact_table(spark, table)
     assert counts["files_after"] < counts["files_before"]

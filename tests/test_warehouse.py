@@ -11,7 +11,8 @@ from salesmart.session import run_database
 from tests.oracle import assert_matches
 
 PLANS = Path(warehouse.__file__).parent
-NAMES = ["order_fact_build", "customer_dimension_refresh", "order_fact_merge", "customer_dimension_merge"]
+NAMES = ["order_fact_build", "customer_dimension_refresh", "order_fact_merge", "customer_dimension_merge",
+         "late_return_fact_repair"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -80,3 +81,40 @@ def test_fact_merge_rewrites_only_the_days_its_batch_touches(spark, request, sca
             "ud_quantity", "return_ud_quantity", "orders_updated_time"]
     expected = sorted(warehouse.order_fact_merge(spark, folder).select(*cols).collect())
     assert sorted(spark.table(table).select(*cols).collect()) == expected
+
+
+def test_merge_audit_counts_what_a_plain_replay_counts(spark, sf001):
+    audit = {(r.model, r.run_at): tuple(r)[2:] for r in warehouse.warehouse_merge_audit(spark, sf001).collect()}
+    tables = warehouse.Tables(spark, sf001)
+    for model, keys in (("order_fact", warehouse.ops.FACT_KEY), ("customer_dimension", ["store_id"])):
+        first = {"order_fact": dt.datetime(2026, 5, 1), "customer_dimension": dt.datetime(2026, 1, 1)}[model]
+        timed = [(tuple(r)[1:], r[0]) for r in warehouse._build(tables, model, first, dt.datetime(2026, 7, 1))
+                 .select(warehouse.WINDOW_COLUMN[model], *keys).collect()]
+        target = [key for key, at in timed if at <= dt.datetime(2026, 6, 24)]
+        for run in warehouse.AUDIT_RUNS:
+            batch = [key for key, at in timed if run - dt.timedelta(days=2) <= at <= run]
+            known, given = set(target), set(batch)
+            inserted = sum(key not in known for key in batch)
+            target = [key for key in target if key not in given] + batch
+            assert audit[(model, run)] == (len(batch), inserted, len(batch) - inserted, len(target))
+
+
+def test_repair_replaces_affected_orders_only(spark, sf001):
+    db = run_database(spark, "wh_repair")
+    table = f"{db}.order_fact"
+    warehouse.load_warehouse(spark, sf001, db, dt.datetime(2026, 4, 1), dt.datetime(2026, 7, 1), ("order_fact",), True)
+    whole = sorted(map(str, spark.table(table).collect()))
+    # As a load before the returns left it: no return on any row.
+    stale = spark.table(table).withColumn("order_return_id", F.lit(None).cast("bigint")).distinct()
+    warehouse.replica.create(spark, f"{db}.stale", stale, warehouse.FACT_PART)
+    spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"ALTER TABLE {db}.stale RENAME TO {table}")
+    before = {str(r): r.order_id for r in spark.table(table).collect()}
+    repaired = {r.order_id for r in warehouse.late_return_fact_repair(spark, sf001, database=db).collect()}
+    after = {str(r): r.order_id for r in spark.table(table).collect()}
+    assert repaired
+    assert {r for r, o in after.items() if o not in repaired} == {r for r, o in before.items() if o not in repaired}
+    fixed = {r for r, o in after.items() if o in repaired}
+    assert {r for r in whole if r in fixed} and not {r for r in fixed if r in before and r not in whole}
+    warehouse.late_return_fact_repair(spark, sf001, database=db)
+    assert {str(r) for r in spark.table(table).collect()} == set(after)
