@@ -1,9 +1,9 @@
 """Collapse change feeds (one row per version) into current state.
 
 The extracts carry one row per version of an entity, exact repeats included, unordered.
-The latest version per key is found with a single aggregation of ``max(struct(order, ...))``:
-it is partially aggregated on the map side, so a key with very many versions is reduced
-before the shuffle, and ties are broken deterministically by the remaining columns.
+The latest version per key is found with a single aggregation that is partially done on the
+map side, so a key with very many versions is reduced before the shuffle. Versions of a key
+with the same update time are copies of one another.
 """
 
 from __future__ import annotations
@@ -13,9 +13,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesmart.functions.columns import ts_lit
 
+FIXED_SIZE = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -34,6 +37,11 @@ def latest_per_key(df: DataFrame, keys: str | Sequence[str] = "id", order: str =
         wanted = [*keys, order, *[c for c in columns if c not in keys and c != order]]
         df = df.select(*[c for c in df.columns if c in wanted])
     others = [c for c in df.columns if c not in keys and c != order]
+    if all(isinstance(df.schema[c].dataType, FIXED_SIZE) for c in others):
+        # Values of fixed size aggregate in a hash table, with no sort of the input.
+        picks = [F.max(order).alias(order), *[F.max_by(c, order).alias(c) for c in others]]
+        grouped = df.groupBy(*keys).agg(*picks, *extra_aggs)
+        return grouped.select(*df.columns, *[c for c in grouped.columns if c not in df.columns])
     pick = F.max(F.struct(F.col(order).alias("__o"), *[F.col(c) for c in others])).alias("__latest")
     grouped = df.groupBy(*keys).agg(pick, *extra_aggs)
     extra_names = [c for c in grouped.columns if c not in keys and c != "__latest"]

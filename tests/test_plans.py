@@ -45,3 +45,7 @@ def test_scorecard_visit_candidates_are_cut_at_the_scan(spark, sf001):
     plan = _plan(sales.rep_scorecard(spark, sf001))
     scans = [line for line in plan.splitlines() if "visit_items.parquet" in line]
     assert any("PushedFilters" in line and "GreaterThanOrEqual(visit_time" in line for line in scans)
+
+
+def test_ledger_collapses_feeds_without_sorting_them(spark, sf001):
+    assert "SortAggregate" not in _plan(sales.signed_sales_ledger(spark, sf001))
