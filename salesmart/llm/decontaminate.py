@@ -103,8 +103,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that hold a benchmark question."""
-    found = leaks(docs, benchmark).select(F.col("key").alias("__key")).distinct()
-    return docs.join(found, F.xxhash64("doc_id", "text") == F.col("__key"), "left_anti")
+    found = leaks(docs, benchmark).select("key").distinct()
+    return docs.join(found, F.xxhash64(docs["doc_id"], docs["text"]) == found["key"], "left_anti")
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
