@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,26 +125,33 @@ def seed_replica(spark: SparkSession, src: DataFrame, table: str, t: dt.datetime
         replica.create_keyed(spark, table, state, "id")
 
 
-def _upserted_replica(spark: SparkSession, folder: str, name: str, t: dt.datetime) -> DataFrame:
-    """Seed a fresh replica with the previous day's state, run the nightly upsert, and read it back."""
-    db = run_database(spark, "replica")
-    table = f"{db}.{name}"
-    w = ops.Window(t)
-    src = getattr(Tables(spark, folder), name)
-    seed_replica(spark, src, table, w.start)
-    sync_upsert(spark, src, table, w)
-    return spark.table(table).drop(replica.BUCKET_COL)
+def _seed_missing(spark: SparkSession, tables: Tables, database: str, names: Iterable[str], t: dt.datetime) -> None:
+    """First load, as of ``t``, of the replicas that the database lacks."""
+    for name in names:
+        if not replica.exists(spark, f"{database}.{name}"):
+            seed_replica(spark, getattr(tables, name), f"{database}.{name}", t, ops.DAY_SPECS.get(name))
 
 
-def customer_upsert_sync(spark: SparkSession, folder: str, t: dt.datetime = RUN_TIME) -> DataFrame:
+def _upserted_replica(spark: SparkSession, folder: str, name: str, t: dt.datetime, database: str | None) -> DataFrame:
+    """Run the nightly upsert on a replica and read it back; a missing one first gets the previous day's state."""
+    db = database or run_database(spark, "replica")
+    tables, w = Tables(spark, folder), ops.Window(t)
+    _seed_missing(spark, tables, db, [name], w.start)
+    sync_upsert(spark, getattr(tables, name), f"{db}.{name}", w)
+    return spark.table(f"{db}.{name}").drop(replica.BUCKET_COL)
+
+
+def customer_upsert_sync(spark: SparkSession, folder: str, t: dt.datetime = RUN_TIME,
+                         database: str | None = None) -> DataFrame:
     """The customer replica after the nightly upsert of customers changed in the window."""
-    return _upserted_replica(spark, folder, "stores", t).select(*Tables(spark, folder).stores.columns)
+    return _upserted_replica(spark, folder, "stores", t, database).select(*Tables(spark, folder).stores.columns)
 
 
-def master_upsert_sync(spark: SparkSession, folder: str, t: dt.datetime = RUN_TIME) -> DataFrame:
+def master_upsert_sync(spark: SparkSession, folder: str, t: dt.datetime = RUN_TIME,
+                       database: str | None = None) -> DataFrame:
     """Branch and product replicas after the nightly upsert: (table, id, name, updated_at) per row."""
-    parts = [_upserted_replica(spark, folder, name, t).select(F.lit(name).alias("table"), "id", "name", "updated_at")
-             for name in ("branches", "products")]
+    parts = [_upserted_replica(spark, folder, name, t, database)
+             .select(F.lit(name).alias("table"), "id", "name", "updated_at") for name in ("branches", "products")]
     return parts[0].unionByName(parts[1])
 
 
@@ -195,35 +203,28 @@ def replicate(spark: SparkSession, folder: str, database: str, t: dt.datetime, p
     return spark.createDataFrame(audit, AUDIT_SCHEMA)
 
 
-def replication_run(spark: SparkSession, folder: str, t: dt.datetime = RUN_TIME) -> DataFrame:
-    """Seed fresh replicas with the previous night's state, then run the nightly replication and audit it."""
-    db = run_database(spark, "replica")
-    tables = Tables(spark, folder)
-    prev = t - dt.timedelta(days=1)
-    for name, spec in ops.DAY_SPECS.items():
-        seed_replica(spark, getattr(tables, name), f"{db}.{name}", prev, spec)
-    for name in ops.UPSERT_TABLES:
-        seed_replica(spark, getattr(tables, name), f"{db}.{name}", prev)
+def replication_run(spark: SparkSession, folder: str, t: dt.datetime = RUN_TIME,
+                    database: str | None = None) -> DataFrame:
+    """Run the nightly replication of every table and audit it; missing replicas first get the previous night's state."""
+    db = database or run_database(spark, "replica")
+    _seed_missing(spark, Tables(spark, folder), db, [*ops.DAY_SPECS, *ops.UPSERT_TABLES], t - dt.timedelta(days=1))
     return replicate(spark, folder, db, t)
 
 
-def replication_day_audit(spark: SparkSession, folder: str, t: dt.datetime = RUN_TIME) -> DataFrame:
+def replication_day_audit(spark: SparkSession, folder: str, t: dt.datetime = RUN_TIME,
+                          database: str | None = None) -> DataFrame:
     """Per day-replicated table and changed creation day: rows read and rows written in one run.
 
-    Each day replica is seeded with the previous night's state, then its changed days are
-    replaced. ``read`` counts the source rows updated in the window that were created on the
-    day; ``written`` counts the rows the replica holds for that day after the run (0 when the
-    day was emptied and dropped).
+    ``read`` counts the source rows updated in the window that were created on the day;
+    ``written`` counts the rows the replica holds for that day after the run (0 when the day
+    was emptied and dropped). Missing replicas first get the previous night's state.
     """
-    db = run_database(spark, "replica")
-    tables = Tables(spark, folder)
-    w = ops.Window(t)
-    prev = t - dt.timedelta(days=1)
+    db = database or run_database(spark, "replica")
+    tables, w = Tables(spark, folder), ops.Window(t)
+    _seed_missing(spark, tables, db, ops.DAY_SPECS, t - dt.timedelta(days=1))
     audit = spark.createDataFrame([], DAY_AUDIT_SCHEMA)
     for name, spec in ops.DAY_SPECS.items():
-        src = getattr(tables, name)
-        seed_replica(spark, src, f"{db}.{name}", prev, spec)
-        audit = audit.unionByName(sync_days(spark, src, f"{db}.{name}", spec, w))
+        audit = audit.unionByName(sync_days(spark, getattr(tables, name), f"{db}.{name}", spec, w))
     return audit
 
 

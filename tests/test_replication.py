@@ -113,7 +113,16 @@ def test_full_refresh_with_empty_source_empties_both(spark, sf001):
 
 
 def test_replication_run_reports_every_table(spark, sf001):
-    rows = {r.table: r for r in replication.replication_run(spark, sf001).collect()}
+    db = run_database(spark, "t")
+    rows = {r.table: r for r in replication.replication_run(spark, sf001, database=db).collect()}
+    held = {name: set(spark.table(f"{db}.{name}").inputFiles()) for name in ("visit_items", "order_lines")}
+    again = {r.table: r for r in replication.replication_run(spark, sf001, database=db).collect()}
+    # A second run takes the replicas as they are: it finds nothing new and leaves unchanged days' files alone.
+    assert all(again[name].inserted == 0 and again[name].read == rows[name].read for name in ops.UPSERT_TABLES)
+    assert all(again[name].written == rows[name].written for name in ops.DAY_SPECS)
+    for name, files in held.items():
+        spark.catalog.refreshTable(f"{db}.{name}")
+        assert files & set(spark.table(f"{db}.{name}").inputFiles())
     assert set(rows) == set(ops.DAY_SPECS) | set(ops.UPSERT_TABLES) | {"employees"}
     assert all(not r.status.startswith("failed") for r in rows.values())
 
