@@ -9,7 +9,9 @@ nodes gives n - 1 candidates, not n * n. Every candidate is confirmed on the ful
 
 The centre is the member that shares most buckets with others: of the many edited copies of a
 text, the original is the one that resembles them all. Members that the first centre did not
-link are tried against other centres of their bucket until a round finds no new link.
+link are tried against other centres of their bucket until a round finds no new link. The buckets
+that still hold several components are then settled exactly: every two members of different
+components are compared, unless their sizes or parities rule out a link.
 """
 
 from __future__ import annotations
@@ -32,6 +34,10 @@ BANDS, ROWS = 64, 8
 BIN_BITS = 9
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
+# Bits of a set's parity: each is the number of members that fall on it, modulo two.
+PARITY_BITS = 512
+# A bucket's members are dealt into parts of about this size, so that a large bucket is shared by many tasks.
+PART_NODES = 500
 
 # Per bin a fixed random order of all bins, in which an empty one looks for a value.
 DONORS = np.argsort(np.random.default_rng(7).random((1 << BIN_BITS, 1 << BIN_BITS)), axis=1)
@@ -65,6 +71,12 @@ def _node(members: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(members.tobytes())).view(np.int64))
 
 
+def _parity(members: np.ndarray) -> np.ndarray:
+    """PARITY_BITS as 64-bit numbers. Two sets differ in at least as many members as their parities do in bits."""
+    counts = np.bincount((members % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
     """doc_id, n_shingles, node (the hash of the set; null for a text without words) and its buckets."""
 
@@ -86,7 +98,7 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
-    """node and members, the sorted shingle hashes, for each document."""
+    """node, members (the sorted shingle hashes) and their parity for each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -94,10 +106,10 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
             found = [shingles(hashes.of(words_of(text.as_py())), words) for text in batch["text"]]
             found = [x for x in found if len(x)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(map(_node, found), pa.int64()), pa.array([x.view(np.int64) for x in found],
-                                                                   pa.list_(pa.int64()))], ["node", "members"])
+                [pa.array(map(_node, found), pa.int64()), pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64())),
+                 pa.array(map(_parity, found), pa.list_(pa.int64()))], ["node", "members", "parity"])
 
-    return docs.select("text").mapInArrow(run, "node long, members array<long>")
+    return docs.select("text").mapInArrow(run, "node long, members array<long>, parity array<long>")
 
 
 def _candidates(buckets: DataFrame, rank: Column, percent: int) -> DataFrame:
@@ -116,6 +128,34 @@ def _candidates(buckets: DataFrame, rank: Column, percent: int) -> DataFrame:
                     F.col("c.root").alias("root_b")).distinct())
 
 
+def _untried(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) that share a bucket but no component, if their sizes and parities allow a link.
+
+    Nodes outside a bucket's largest component look for partners in the whole bucket, so the members
+    of that component aren't paired with each other.
+    """
+    sizes = buckets.groupBy("bucket", "root").agg(F.count("*").alias("size"))
+    mixed_buckets = sizes.groupBy("bucket").agg(
+        F.max(F.struct("size", "root")).alias("largest"), F.count("*").alias("roots"),
+        F.ceil(F.sum("size") / PART_NODES).cast("int").alias("parts")).filter("roots > 1")
+    mixed_buckets = stored(mixed_buckets.select("bucket", F.col("largest.root").alias("largest"), "parts"), "near-mixed")
+    members = stored(buckets.select("bucket", "node", "n", "root").join(mixed_buckets, "bucket")
+                     .join(sets.select("node", "parity"), "node"), "near-members")
+    seekers = members.filter("root <> largest").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    others = members.withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    differing = sum((F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY_BITS // 64)),
+                    F.lit(0))
+    together = ((F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.part") == F.col("y.part"))
+                & (F.col("x.root") != F.col("y.root"))
+                # Two seekers meet twice.
+                & ((F.col("y.root") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node")))
+                & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+                & ((100 + percent) * differing <= (100 - percent) * (F.col("x.n") + F.col("y.n"))))
+    return seekers.alias("x").join(others.alias("y"), together).select(
+        F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.root").alias("root_a"),
+        F.col("y.root").alias("root_b")).distinct()
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between the components of those pairs whose full sets are similar enough."""
     one = sets.select(F.col("node").alias("a"), F.col("members").alias("of_a"))
@@ -126,6 +166,12 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
 
 
+def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` after joining the components that ``links`` connect."""
+    joined = components(links).select(F.col("node").alias("root"), F.col("root").alias("lower"))
+    return stored(roots.join(joined, "root", "left").select("node", F.coalesce("lower", "root").alias("root")), "near-roots")
+
+
 def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Groups of near-duplicates: doc_id, n_shingles, component_id, kept.
 
@@ -156,10 +202,12 @@ def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMI
         found = stored(_confirmed(pairs, sets, percent), "near-links")
         if found.isEmpty():
             break
-        joined = components(found).select(F.col("node").alias("root"), F.col("root").alias("lower"))
-        roots = stored(roots.join(joined, "root", "left").select("node", F.coalesce("lower", "root").alias("root")),
-                       "near-roots")
+        roots = _merged(roots, found)
         turn += 1
+    # That round tried one pair of each two components in a bucket at most; now all the others are tried.
+    found = stored(_confirmed(_untried(buckets.join(roots, "node"), sets, percent), sets, percent), "near-links")
+    if not found.isEmpty():
+        roots = _merged(roots, found)
 
     named = sketches.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = stored(named.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("lowest")), "near-lowest")

@@ -65,6 +65,14 @@ def test_near_copies_agree_with_comparing_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, (_, low) in _components(texts, 5, 80).items() if i == low}
 
 
+def test_edited_copies_without_their_original_are_all_linked(spark):
+    # Most pairs lie just below or above the border, so no single copy resembles all others.
+    original = prose(5, 200)
+    texts = [(i, edited(original, i, 6 + i % 4)) for i in range(400)]
+    found = near_copies(documents(spark, texts), words=2).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _components(texts, 2, 80)
+
+
 @pytest.mark.parametrize("job", [exact_copies, near_copies, drop_copies, drop_near_copies])
 def test_no_documents_give_no_rows(spark, job):
     assert job(documents(spark, [])).count() == 0
