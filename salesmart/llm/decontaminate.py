@@ -2,9 +2,9 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders. Runs of template
 words are hashed and joined with those of the benchmark. Where most of a question's runs appear
-in a document at the same distance, the values behind the placeholders are compared: a question
-asked again with other values replaces each value by the same one everywhere, while a chance
-likeness does not.
+in a document at the same distance, the values behind the placeholders of these runs are compared:
+a question asked again with other values replaces each value by the same one everywhere, while a
+chance likeness does not. Two values may well be replaced by the same one.
 """
 
 from __future__ import annotations
@@ -79,7 +79,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     runs = stored(runs.join(sizes, "item_id"), "benchmark-runs")
     found = _runs(_keyed(docs).select("doc_id", "key", marked(F.col("text")).alias("marked"))).join(runs, "run")
     aligned = found.groupBy("doc_id", "key", "item_id", "of", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.count_distinct("item_at").alias("runs")).filter(F.col("runs") >= COVERAGE * F.col("of"))
+        F.collect_set("item_at").alias("starts")).withColumn("runs", F.size("starts")).filter(F.col("runs") >= COVERAGE * F.col("of"))
     best = Window.partitionBy("doc_id", "key", "item_id").orderBy(F.desc("runs"), "shift")
     likely = stored(aligned.withColumn("order", F.row_number().over(best)).filter("order = 1").drop("order"),
                     "benchmark-likely")
@@ -87,16 +87,18 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     keys = likely.select("key").distinct()
     theirs = _values(_keyed(docs).join(keys, "key", "left_semi").select("key", marked(F.col("text")).alias("marked")))
     ours = _values(questions).withColumnRenamed("value", "asked")
-    pairs = (likely.join(ours, "item_id").withColumn("place", F.col("place") + F.col("shift"))
+    # What stands outside the runs found is other text, whose values say nothing about the question.
+    inside = F.exists("starts", lambda start: F.col("place").between(start, start + (RUN_WORDS - 1)))
+    pairs = (likely.join(ours, "item_id").filter(inside).withColumn("place", F.col("place") + F.col("shift"))
              .join(theirs.distinct(), ["key", "place"])
              # Only placeholders of one type stand for each other.
              .filter(F.substring("value", 1, 1) == F.substring("asked", 1, 1)))
     compared = pairs.groupBy("key", "item_id").agg(
         F.count_distinct("place").alias("values"), F.count_distinct("asked", "value").alias("pairs"),
-        F.count_distinct("asked").alias("asked"), F.count_distinct("value").alias("given"),
+        F.count_distinct("asked").alias("asked"),
         F.bool_and(F.col("asked") == F.col("value")).alias("exact"))
     judged = likely.join(compared, ["key", "item_id"], "left")
-    return judged.filter("pairs is null or (pairs = asked and pairs = given)").select(
+    return judged.filter("pairs is null or pairs = asked").select(
         "doc_id", "key", "item_id", "runs", (F.col("runs") / F.col("of")).alias("coverage"),
         F.coalesce("values", F.lit(0)).alias("values"), F.coalesce("exact", F.lit(True)).alias("exact"))
 

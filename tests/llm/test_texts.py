@@ -109,6 +109,15 @@ def test_questions_are_found_with_other_values_only_if_used_alike(spark):
     assert drop_leaks(docs, benchmark.limit(0)).count() == 7
 
 
+def test_values_may_coincide_and_other_text_may_follow(spark):
+    same = QUESTION.replace("60", "50").replace("45", "50")
+    # The 99 stands where the question has its last 60, but in other words.
+    begun = " ".join(QUESTION.split()[:20]) + " and so it went for 99 days"
+    benchmark = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
+    found = leaks(documents(spark, [(1, same), (2, begun)]), benchmark).collect()
+    assert {(r.doc_id, r.exact) for r in found} == {(1, False), (2, True)}
+
+
 # --- chat formatting
 
 
