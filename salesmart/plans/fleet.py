@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -109,27 +112,38 @@ def fleet_bayesian_ridge(spark: SparkSession, folder: str) -> DataFrame:
     return models.join(r2, "segment").select("raw", "coefs", "intercept", "fallback", "increasing", "r2")
 
 
-SVR_SCHEMA = "segment bigint, w array<double>, b double"
-
-
-def _svr_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-    z = pdf[[f"z{i + 1}" for i in range(len(FEATURES))]].to_numpy(dtype=float)
-    w, b = fm.linear_svr(z, pdf["zy"].to_numpy(dtype=float))
-    return pd.DataFrame([(int(pdf["segment"].iloc[0]), [float(v) for v in w], b)], columns=["segment", "w", "b"])
-
-
 def _no_intercept_r2(feat: DataFrame, models: DataFrame, keys=("segment",)) -> DataFrame:
     rows = feat.withColumn("segment", F.lit(ALL).cast("bigint"))
     return ops.score(rows, models.withColumn("intercept", F.lit(0.0)), list(keys))
 
 
 def svr_models(feat: DataFrame) -> DataFrame:
+    """Linear epsilon-insensitive fit on standardised data, rescaled to revenue per vehicle.
+
+    Each step of the fit is one pass in which every task adds up loss, gradient and curvature of
+    its own rows; only their totals come to the driver, however many rows there are.
+    """
     z, stats = _standardized(feat)
-    fits = z.withColumn("segment", F.lit(ALL).cast("bigint")).groupBy("segment").applyInPandas(_svr_rows, SVR_SCHEMA)
+    rows = z.select(*[f"z{i + 1}" for i in range(len(FEATURES))], "zy").persist()
+
+    def sums_of(points: np.ndarray, width: float) -> np.ndarray:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                table = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+                sums = fm.svr_sums(table[:, :-1], table[:, -1], points, width)
+                yield pa.RecordBatch.from_pydict({"sums": [sums.ravel()]})
+
+        totals = rows.mapInArrow(run, f"sums {ARR}").select(F.posexplode("sums").alias("at", "value"))
+        found = dict(totals.groupBy("at").agg(F.sum("value")).collect())
+        return np.array([found[i] for i in range(len(found))]).reshape(len(points), -1)
+
+    try:
+        w, _ = fm.minimise_svr(len(FEATURES), sums_of)
+    finally:
+        rows.unpersist()
     sy = stats[TARGET][1]
-    scale = [sy / stats[c][1] if stats[c][1] > 0 else 0.0 for c in FEATURES]
-    raw = F.transform(F.col("w"), lambda v, i: v * F.element_at(F.array(*[F.lit(s) for s in scale]), i + 1))
-    return fits.select("segment", raw.alias("raw"))
+    raw = [float(v) * sy / stats[c][1] if stats[c][1] > 0 else 0.0 for v, c in zip(w, FEATURES, strict=True)]
+    return feat.sparkSession.createDataFrame([(ALL, raw)], f"segment bigint, raw {ARR}")
 
 
 def _rise_or_lift(factor: float):
@@ -263,7 +277,7 @@ MODEL_SCHEMA = "method string, segment bigint, coefs array<double>, intercept do
 def fleet_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Fit all six methods over all branches, score them alike, rank by R², and explain the best rising one.
 
-    A method that fails is left out. Each model is scored with its own intercept (zero for
+    A method that fails gets a row with its ``error`` and nothing else. Each model is scored with its own intercept (zero for
     the no-intercept fits). For the best strictly rising model the report adds the uplift of
     each vehicle step, the last-to-first ratio, the error relative to mean revenue and a
     strength band.
@@ -279,13 +293,14 @@ def fleet_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
                                                       F.lit(0.0).alias("intercept")),
         "mlp_sensitivity": lambda: mlp_models(feat).select("segment", "coefs", F.lit(0.0).alias("intercept")),
     }
-    fitted = []
+    fitted, failed = [], []
     for method, build in parts.items():
         try:
             fitted.extend((method, int(r.segment), list(r.coefs) if r.coefs is not None else None, r.intercept)
                           for r in build().collect())
-        except Exception:  # a failing method is left out of the comparison
-            continue
+        except Exception as exc:  # reported, the other methods are still compared
+            failed.append((method, f"{type(exc).__name__}: {exc}"))
+    failed += [(method, "no solution for these rows") for method, _, coefs, _ in fitted if coefs is None]
     models = spark.createDataFrame(fitted, MODEL_SCHEMA).filter(F.col("coefs").isNotNull())
     rows = feat.withColumn("segment", F.lit(ALL).cast("bigint"))
     metrics = ops.score(rows, models, ["method"])
@@ -305,13 +320,14 @@ def fleet_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
                          / F.element_at("coefs", i - 1))
     strength = (F.when(F.col("r2") > STRONG_R2, F.lit("strong")).when(F.col("r2") > MODERATE_R2, F.lit("moderate"))
                 .otherwise(F.lit("weak")))
-    return ranked.select(
+    compared = ranked.select(
         "method", "rank", "coefs", "intercept", "r2", "mae", "rmse", "increasing", "kept",
         best.alias("best"),
         F.when(best, uplift).alias("step_uplift"),
         F.when(best, F.element_at("coefs", -1) / F.element_at("coefs", 1)).alias("last_to_first"),
         F.when(best, F.col("rmse") / mean_y).alias("relative_error"),
         F.when(best, strength).alias("strength"))
+    return compared.unionByName(spark.createDataFrame(failed, "method string, error string"), allowMissingColumns=True)
 
 
 # Vehicle types in the order of the fleet features, the order their coefficients must rise in.

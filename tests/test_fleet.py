@@ -4,6 +4,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.operators import fleet_math as fm
 from salesmart.plans import fleet
@@ -159,3 +160,32 @@ def test_boosted_importance_rises_and_scores_like_numpy(spark, sf001):
     assert fm.strictly_rising(r.coefs)
     assert r.r2 == pytest.approx(_r2(x, y, r.coefs), rel=1e-6, abs=1e-9)
     assert r.kept == (r.r2 > 0.3)
+
+
+@pytest.mark.parametrize("scale", ["sf01", "odd"])
+def test_svr_over_spark_has_the_least_objective(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    rows = np.array(fleet.fleet_standardize(spark, folder).select("z1", "z2", "z3", "z4", "zy").repartition(5).collect())
+    deviations = np.array(fleet.fleet_features(spark, folder).agg(
+        *[F.stddev_pop(c) for c in [*fleet.FEATURES, fleet.TARGET]]).first())
+    raw = np.array(fleet.fleet_linear_svr(spark, folder).first().raw)
+    w, z, zy = raw * deviations[:-1] / deviations[-1], rows[:, :-1], rows[:, -1]
+
+    def least(weights):
+        """The objective with the best intercept, which lies where some row's loss begins."""
+        errors = zy - z @ weights
+        places = np.concatenate([errors - 0.1, errors + 0.1])
+        return 0.5 * weights @ weights + np.maximum(0, np.abs(errors - places[:, None]) - 0.1).sum(axis=1).min()
+
+    found, draw = least(w), np.random.default_rng(1)
+    assert all(least(w + size * draw.normal(size=4)) > found - 1e-4 for size in (1e-1, 1e-2, 1e-3, 1e-4) for _ in range(100))
+
+
+def test_comparison_lists_a_failed_fit_with_its_error(spark, sf001, monkeypatch):
+    def broken(feat):
+        raise ValueError("no trees today")
+
+    monkeypatch.setattr(fleet, "boosted_models", broken)
+    rows = {r.method: r for r in fleet.fleet_model_comparison(spark, sf001).collect()}
+    assert rows["boosted_importance"].error == "ValueError: no trees today" and rows["boosted_importance"].coefs is None
+    assert len(rows) == 6 and all(r.error is None for m, r in rows.items() if m != "boosted_importance")
