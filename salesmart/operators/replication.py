@@ -120,6 +120,68 @@ def day_rows(src: DataFrame, w: Window, spec: DaySpec, days: DataFrame | list) -
     return state
 
 
+def day_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per day the ids held before (deleted) and after (written) a reload, and those lost and added; both have day and id."""
+    both = before.select("day", "id", F.lit(1).alias("old"), F.lit(0).alias("new")).unionByName(
+        after.select("day", "id", F.lit(0).alias("old"), F.lit(1).alias("new")))
+    ids = both.groupBy("day", "id").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    return ids.groupBy("day").agg(
+        F.sum("old").alias("deleted"), F.sum("new").alias("written"),
+        F.count_if(F.col("old") > F.col("new")).alias("lost"), F.count_if(F.col("new") > F.col("old")).alias("added"))
+
+
+def _midnight_from(c: Column) -> Column:
+    """The first midnight not before a time."""
+    day = F.to_date(c)
+    return F.when(c == day.cast("timestamp_ntz"), day).otherwise(F.date_add(day, 1)).cast("timestamp_ntz")
+
+
+def reloads(src: DataFrame, floor: bool = True, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Change rows by the runs that reload their creation day for them: day, run_at, updated_at.
+
+    Runs take place at every midnight; an update at exactly midnight counts for that run and the
+    next. With ``floor`` the row must have been created within the look-back of the run.
+    """
+    first = _midnight_from(F.col("updated_at"))
+    one_day = F.make_dt_interval(F.lit(1))
+    runs = F.when(F.col("updated_at") == first, F.array(first, first + one_day)).otherwise(F.array(first))
+    rows = src.select("created_at", "updated_at", F.explode(runs).alias("run_at"))
+    if floor:
+        rows = rows.filter(F.col("created_at").between(F.col("run_at") - F.make_dt_interval(F.lit(lookback_days)), F.col("run_at")))
+    return rows.select(F.to_date("created_at").alias("day"), "run_at", "updated_at")
+
+
+def run_changes(src: DataFrame, t: dt.datetime, spec: DaySpec) -> DataFrame:
+    """Rows deleted, written, lost and added per nightly run up to ``t`` and day it reloads, from an empty replica on.
+
+    Nothing is replayed. The replica shows a version of a row from the first reload of its day
+    after the update until the first one after the next update. So each version adds one to its
+    day at one run and takes one away at a later run, and running sums give what a day held.
+    """
+    days = reloads(src, spec.floor).filter(F.col("run_at") <= ts_lit(t)).select("day", "run_at").distinct()
+    # At most one entry per night, whatever the number of rows.
+    runs = days.groupBy("day").agg(F.array_sort(F.collect_list("run_at")).alias("runs"))
+    live = spec.keep() if spec.keep is not None else F.lit(True)
+    versions = src.select("id", "updated_at", F.to_date("created_at").alias("day"), F.coalesce(live, F.lit(False)).alias("live")).distinct()
+    following = F.lead("updated_at").over(Days.partitionBy("id").orderBy("updated_at"))
+    shown = versions.withColumn("until", following).filter("live").join(runs, "day")
+
+    def first_run(time: str) -> Column:
+        return F.get(F.filter("runs", lambda run: run >= F.col(time)), F.lit(0))
+
+    steps = shown.select("day", "id", F.explode(F.array(
+        F.struct(first_run("updated_at").alias("run_at"), F.lit(1).alias("change")),
+        F.struct(first_run("until").alias("run_at"), F.lit(-1).alias("change")))).alias("s"))
+    # A version replaced by another before the next reload, or by one that is shown too, changes nothing.
+    changes = steps.select("day", "id", "s.*").filter("run_at is not null").groupBy("day", "run_at", "id").agg(
+        F.sum("change").alias("change")).groupBy("day", "run_at").agg(
+        F.count_if(F.col("change") > 0).alias("added"), F.count_if(F.col("change") < 0).alias("lost"))
+    all_runs = days.join(changes, ["day", "run_at"], "left").fillna(0, ["added", "lost"])
+    held = F.sum(F.col("added") - F.col("lost")).over(Days.partitionBy("day").orderBy("run_at"))
+    return all_runs.withColumn("written", held).select(
+        "run_at", "day", (F.col("written") - F.col("added") + F.col("lost")).alias("deleted"), "written", "lost", "added")
+
+
 def stale_days(src: DataFrame, t: dt.datetime, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Creation days whose rows changed after the last nightly run that reloaded them, for runs up to ``t``.
 

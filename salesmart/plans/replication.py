@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import replication as ops
@@ -16,8 +16,9 @@ from salesmart.sources import replica
 from salesmart.sources.tables import Tables
 
 AUDIT_SCHEMA = ("table string, strategy string, status string, days int, read bigint, written bigint, "
-                "inserted bigint, updated bigint, emptied_days int")
-DAY_AUDIT_SCHEMA = "table string, day date, read bigint, written bigint"
+                "inserted bigint, updated bigint, emptied_days int, deleted bigint, lost bigint, added bigint")
+DAY_AUDIT_SCHEMA = "table string, day date, read bigint, written bigint, deleted bigint, lost bigint, added bigint"
+CHANGES = ("deleted", "lost", "added")
 
 
 def changed_days(spark: SparkSession, folder: str, t: dt.datetime = RUN_TIME) -> DataFrame:
@@ -91,7 +92,8 @@ def sync_days(spark: SparkSession, src: DataFrame, table: str, spec: ops.DaySpec
     Only the list of changed days (bounded by the calendar) comes to the driver. New data is
     written before old is removed; a changed day left without rows is dropped; other days are
     untouched. Re-running after a stop recomputes the same days and gives the same replica.
-    Returns rows read (updated in the window) and written per changed day.
+    Returns per changed day the rows read (updated in the window), written and deleted, and how
+    many ids the day lost and gained: its ids are noted before it is replaced and compared after.
     """
     touched = ops.changed_days(src, w, spec.floor)
     read = {r.day: r.rows for r in touched.collect()}
@@ -99,10 +101,18 @@ def sync_days(spark: SparkSession, src: DataFrame, table: str, spec: ops.DaySpec
     if not days:
         return spark.createDataFrame([], DAY_AUDIT_SCHEMA)
     rows = ops.day_rows(src, w, spec, days)
-    replica.replace_partitions(spark, table, rows, ops.DAY_COL, days)
-    written = {r[0]: r[1] for r in spark.table(table).filter(F.col(ops.DAY_COL).isin(days))
-               .groupBy(ops.DAY_COL).count().collect()}
-    return spark.createDataFrame([(spec.table, d, read[d], written.get(d, 0)) for d in days], DAY_AUDIT_SCHEMA)
+
+    def ids() -> DataFrame:
+        held = spark.table(table) if replica.exists(spark, table) else rows.limit(0)
+        return held.filter(F.col(ops.DAY_COL).isin(days)).select(F.col(ops.DAY_COL).alias("day"), "id")
+
+    with replica.staged(spark, table, ids()) as before:
+        replica.replace_partitions(spark, table, rows, ops.DAY_COL, days)
+        changes = {r.day: r for r in ops.day_changes(before, ids()).collect()}
+    none = Row(written=0, deleted=0, lost=0, added=0)
+    return spark.createDataFrame(
+        [(spec.table, d, read[d], c.written, c.deleted, c.lost, c.added) for d in days for c in [changes.get(d, none)]],
+        DAY_AUDIT_SCHEMA)
 
 
 def sync_upsert(spark: SparkSession, src: DataFrame, table: str, w: ops.Window) -> dict:
@@ -184,22 +194,22 @@ def replicate(spark: SparkSession, folder: str, database: str, t: dt.datetime, p
             per_day = sync_days(spark, getattr(tables, name), f"{database}.{name}", spec, w).collect()
             audit.append((name, "by_day", "succeeded" if per_day else "no changed day", len(per_day),
                           sum(r.read for r in per_day), sum(r.written for r in per_day), None, None,
-                          sum(1 for r in per_day if r.written == 0)))
+                          sum(1 for r in per_day if r.written == 0), *(sum(r[c] for r in per_day) for c in CHANGES)))
         except Exception as exc:  # reported per table, the run goes on
-            audit.append((name, "by_day", f"failed: {exc}", None, None, None, None, None, None))
+            audit.append((name, "by_day", f"failed: {exc}", *[None] * 9))
     for name in plan.upserts:
         try:
             c = sync_upsert(spark, getattr(tables, name), f"{database}.{name}", w)
             audit.append((name, "upsert", "succeeded", None, c["read"], c["inserted"] + c["updated"], c["inserted"],
-                          c["updated"], None))
+                          c["updated"], *[None] * 4))
         except Exception as exc:  # reported per table, the run goes on
-            audit.append((name, "upsert", f"failed: {exc}", None, None, None, None, None, None))
+            audit.append((name, "upsert", f"failed: {exc}", *[None] * 9))
     for name in plan.full:
         try:
             c = refresh_staff(spark, getattr(tables, name), database, location_root or run_folder(spark, "snapshots"))
-            audit.append((name, "full", "succeeded", None, c["read"], c["read"], None, None, None))
+            audit.append((name, "full", "succeeded", None, c["read"], c["read"], *[None] * 6))
         except Exception as exc:  # reported per table, the run goes on
-            audit.append((name, "full", f"failed: {exc}", None, None, None, None, None, None))
+            audit.append((name, "full", f"failed: {exc}", *[None] * 9))
     return spark.createDataFrame(audit, AUDIT_SCHEMA)
 
 
@@ -228,6 +238,28 @@ def replication_day_audit(spark: SparkSession, folder: str, t: dt.datetime = RUN
     return audit
 
 
+def replica_deletion_audit(spark: SparkSession, folder: str, t: dt.datetime = RUN_TIME,
+                           database: str | None = None) -> DataFrame:
+    """Rows deleted, written, lost and added by every nightly run up to ``t``, for each day it reloaded.
+
+    The figures are those that the runs themselves record when they start from an empty replica and
+    miss no night, worked out from the change feeds at once instead of run by run. They are stored
+    in ``deletion_audit`` of the database; runs that it holds already are left as they are.
+    """
+    db = database or run_database(spark, "replica")
+    tables = Tables(spark, folder)
+    found = None
+    for name, spec in ops.DAY_SPECS.items():
+        part = ops.run_changes(getattr(tables, name), t, spec).select(F.lit(name).alias("table"), "run_at", "day", "deleted",
+                                                                      "written", "lost", "added")
+        found = part if found is None else found.unionByName(part)
+    audit = f"{db}.deletion_audit"
+    if replica.exists(spark, audit):
+        found = found.join(spark.table(audit).select("table", "run_at", "day"), ["table", "run_at", "day"], "left_anti")
+    found.write.mode("append").saveAsTable(audit)
+    return spark.table(audit).filter(F.col("run_at") <= F.lit(t).cast("timestamp_ntz"))
+
+
 DRIFT_TIME = dt.datetime(2026, 11, 1)
 DRIFT_TABLES = ("shop_orders", "order_lines", "order_returns", "delivery_receipts")
 

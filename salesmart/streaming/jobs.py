@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import repair_zero_datetime, trim_spaces
 from salesmart.operators.joblogs import LINE_PATTERN
-from salesmart.session import run_folder
+from salesmart.operators.replication import DAY_SPECS, reloads
+from salesmart.session import run_database, run_folder
 from salesmart.sources.tables import SCHEMAS
+from salesmart.streaming.merge import MergeSink
 from salesmart.streaming.sink import current, run_update_stream, table_stream
 
 ORDER_STATE_COLUMNS = ["store_id", "status", "settlement_time", "receive_time"]
@@ -78,3 +80,25 @@ def log_error_stream(spark: SparkSession, folder: str, root: str | None = None,
     src = table_stream(spark, folder, "job_logs", SCHEMAS["job_logs"])
     return _run(spark, log_levels(src), "log_levels", ["run_id"], root, checkpoint) \
         .select("run_id", "job", "lines", "errors", "warnings")
+
+
+def reload_plan_stream(spark: SparkSession, folder: str, database: str | None = None,
+                       checkpoint: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """Drain the change feeds into the plan of days that each nightly replication run has to reload.
+
+    The plan (``reload_plan`` of the database) has a row per table, run and creation day with the
+    first and last change that asks for the reload. It is as long as the calendar, not as the
+    feeds, and a run reads its own month only. Without ``database`` it starts empty.
+    """
+    changes = None
+    for name, spec in DAY_SPECS.items():
+        rows = reloads(table_stream(spark, folder, name, SCHEMAS[name], files_per_trigger), spec.floor).select(
+            F.lit(name).alias("table"), "run_at", "day", F.col("updated_at").alias("first_change"),
+            F.col("updated_at").alias("last_change"), F.trunc("run_at", "month").alias("run_month"))
+        changes = rows if changes is None else changes.unionByName(rows)
+    plan = f"{database or run_database(spark, 'plan')}.reload_plan"
+    sink = MergeSink(plan, ("table", "run_at", "day", "run_month"), {"first_change": F.min, "last_change": F.max}, "run_month")
+    query = (changes.writeStream.foreachBatch(sink).trigger(availableNow=True)
+             .option("checkpointLocation", checkpoint or f"{run_folder(spark, 'reload_plan')}/checkpoint").start())
+    query.awaitTermination()
+    return spark.table(plan).select("table", "run_at", "day", "first_change", "last_change")

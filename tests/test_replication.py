@@ -171,3 +171,47 @@ def test_drift_repair_reloads_only_the_listed_days(spark, sf001):
     now = {tuple(r) for r in ops.day_rows(src, ops.Window(replication.DRIFT_TIME), spec, sorted(days)).collect()}
     assert days and now
     assert {tuple(r) for r in spark.table(table).collect()} == {r for r in old if r[-1] not in days} | now
+
+
+def _replayed(rows, t, keep, floor):
+    """Figures per run and reloaded day by running every night over rows in memory: (id, status, created, updated)."""
+    replica, figures, day = {}, {}, dt.timedelta(days=1)
+    run = dt.datetime.combine(min(r[3] for r in rows).date(), dt.time())
+    while run <= t:
+        days = {r[2].date() for r in rows if run - day <= r[3] <= run and (not floor or run - 45 * day <= r[2] <= run)}
+        latest = {}
+        for r in sorted(r for r in rows if r[3] <= run):
+            latest[r[0]] = max(latest.get(r[0], r), r, key=lambda v: v[3])
+        for d in days:
+            old = replica.get(d, set())
+            new = replica[d] = {i for i, r in latest.items() if r[2].date() == d and keep(r[1])}
+            figures[run, d] = (len(old), len(new), len(old - new), len(new - old))
+        run += day
+    return figures
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_deletion_audit_agrees_with_running_every_night(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    db = run_database(spark, "t")
+    found = replication.replica_deletion_audit(spark, folder, database=db).collect()
+    for name, spec in ops.DAY_SPECS.items():
+        src = getattr(replication.Tables(spark, folder), name)
+        status = F.col("status") if name == "shop_orders" else F.lit("DONE")
+        rows = [tuple(r) for r in src.select("id", status, "created_at", "updated_at").distinct().collect()]
+        expected = _replayed(rows, T, lambda s: s in ops.LIVE_ORDER_STATUSES, spec.floor)
+        assert {(r.run_at, r.day): (r.deleted, r.written, r.lost, r.added) for r in found if r.table == name} == expected
+    again = replication.replica_deletion_audit(spark, folder, database=db)
+    assert again.count() == len(found)
+
+
+def test_a_run_counts_the_rows_it_deletes(spark):
+    base = dict(store_id=1, dc_id=1, site_id=1, serviceman_id=5, money=decimal.Decimal("1.00"))
+    first = _orders(spark, [dict(base, id=i, status="DONE", created_at=D(10), updated_at=D(10, 12)) for i in (1, 2, 3)])
+    later = first.unionByName(_orders(spark, [dict(base, id=1, status="CANCELED", created_at=D(10), updated_at=D(30)),
+                                              dict(base, id=4, status="DONE", created_at=D(10), updated_at=D(30))]))
+    table, spec = f"{run_database(spark, 't')}.orders", ops.DAY_SPECS["shop_orders"]
+    one, = replication.sync_days(spark, first, table, spec, ops.Window(dt.datetime(2026, 6, 11))).collect()
+    two, = replication.sync_days(spark, later, table, spec, ops.Window(T)).collect()
+    assert (one.deleted, one.written, one.lost, one.added) == (0, 3, 0, 3)
+    assert (two.deleted, two.written, two.lost, two.added) == (3, 3, 1, 1)

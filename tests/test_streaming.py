@@ -6,8 +6,14 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from salesmart.operators.replication import DAY_SPECS
+from salesmart.plans.common import RUN_TIME
+from salesmart.plans.replication import changed_days
+from salesmart.session import run_database
 from salesmart.streaming import jobs
+from salesmart.streaming.merge import MergeSink
 from salesmart.streaming.sink import EpochSink, current, run_update_stream, table_stream
 from salesmart.sources.tables import SCHEMAS
 from tests.oracle import assert_matches, rows_of_spark
@@ -15,12 +21,38 @@ from tests.oracle import assert_matches, rows_of_spark
 HERE = Path(jobs.__file__).parent
 
 
-@pytest.mark.parametrize("name", ["order_state_stream", "visit_count_stream", "log_error_stream"])
+@pytest.mark.parametrize("name", ["order_state_stream", "visit_count_stream", "log_error_stream", "reload_plan_stream"])
 def test_matches_sql(spark, sf01, name):
     sql = (HERE / f"{name}.sql").read_text()
     assert assert_matches(getattr(jobs, name)(spark, sf01), sf01, sql) > 0
 
 
+def test_reload_plan_resumes_and_agrees_with_searching_the_tables(spark, odd, tmp_path):
+    db, landing, checkpoint = run_database(spark, "t"), tmp_path / "landing", str(tmp_path / "checkpoint")
+    landing.mkdir()
+    for name in DAY_SPECS:
+        spark.read.parquet(f"{odd}/{name}.parquet").filter("id % 3 > 0").write.parquet(f"{landing}/{name}-1.parquet")
+    jobs.reload_plan_stream(spark, str(landing), db, checkpoint, files_per_trigger=1)
+    # The rest arrives after a stop, with rows that came before.
+    for name in DAY_SPECS:
+        spark.read.parquet(f"{odd}/{name}.parquet").filter("id % 3 < 2").write.parquet(f"{landing}/{name}-2.parquet")
+    plan = jobs.reload_plan_stream(spark, str(landing), db, checkpoint, files_per_trigger=2)
+    assert_matches(plan, odd, (HERE / "reload_plan_stream.sql").read_text())
+    tonight = {(r.table, r.day) for r in plan.filter(F.col("run_at") == F.lit(RUN_TIME)).collect()}
+    assert tonight == {(r.table, r.day) for r in changed_days(spark, odd).collect()}
+
+
+def test_a_replayed_batch_leaves_a_merged_table_as_it_is(spark):
+    table = f"{run_database(spark, 't')}.readings"
+    sink = MergeSink(table, ("month", "id"), {"low": F.min, "high": F.max}, "month")
+    batches = [spark.createDataFrame(rows, "month int, id int, low int, high int")
+               for rows in ([(1, 1, 5, 5), (1, 1, 3, 3), (2, 1, 1, 1)], [(1, 1, 4, 4), (1, 2, 9, 9)], [])]
+    for epoch in (0, 1, 0, 1, 2, 2):
+        sink(batches[epoch], epoch)
+        spark.catalog.refreshTable(table)
+    assert rows_of_spark(spark.table(table).select("month", "id", "low", "high")) == [(1, 1, 3, 5), (1, 2, 9, 9), (2, 1, 1, 1)]
+
+
 @pytest.fixture
 def landing(sf01):
     """A landing folder with the order feed split into files, newest versions landing first."""
