@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str) -> Column:
+def null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str) -> Column:
+    """Join condition on equal keys, where NULL equals NULL; the right side's key names carry ``prefix``."""
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(right[f"{prefix}{k}"])
@@ -26,16 +27,21 @@ def key_set(df: DataFrame, keys: Sequence[str], prefix: str, flag: str | None =
     return out.withColumn(flag, F.lit(True)) if flag else out
 
 
+def without_keys(df: DataFrame, gone: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key isn't among those of ``gone``."""
+    listed = key_set(gone, keys, "__b_")
+    return df.join(listed, null_safe(df, listed, keys, "__b_"), "left_anti")
+
+
 def merge_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Target rows whose key is absent from the batch, plus every batch row, with ``is_new``.
 
     ``is_new`` is true for batch rows whose key the target does not hold. Several batch rows
     with one key are all kept.
     """
-    bk = key_set(batch, keys, "__b_")
-    kept = target.join(bk, _null_safe(target, bk, keys, "__b_"), "left_anti").withColumn("is_new", F.lit(False))
+    kept = without_keys(target, batch, keys).withColumn("is_new", F.lit(False))
     tk = key_set(target, keys, "__t_", "__in_target")
-    flagged = (batch.join(tk, _null_safe(batch, tk, keys, "__t_"), "left")
+    flagged = (batch.join(tk, null_safe(batch, tk, keys, "__t_"), "left")
                .withColumn("is_new", F.col("__in_target").isNull())
                .select(*batch.columns, "is_new"))
     return kept.select(*batch.columns, "is_new").unionByName(flagged)

@@ -18,6 +18,7 @@ from salesmart.sources.tables import Tables
 AUDIT_SCHEMA = ("table string, strategy string, status string, days int, read bigint, written bigint, "
                 "inserted bigint, updated bigint, emptied_days int, deleted bigint, lost bigint, added bigint")
 DAY_AUDIT_SCHEMA = "table string, day date, read bigint, written bigint, deleted bigint, lost bigint, added bigint"
+UPSERT_COUNTS_SCHEMA = "table string, run_at timestamp_ntz, read bigint, inserted bigint, updated bigint"
 CHANGES = ("deleted", "lost", "added")
 
 
@@ -116,8 +117,15 @@ def sync_days(spark: SparkSession, src: DataFrame, table: str, spec: ops.DaySpec
 
 
 def sync_upsert(spark: SparkSession, src: DataFrame, table: str, w: ops.Window) -> dict:
-    """Upsert the rows updated in the window (latest per id) into ``table``; nothing is deleted."""
-    return replica.upsert(spark, table, ops.upsert_batch(src, w), "id")
+    """Upsert the rows updated in the window (latest per id) into ``table``; nothing is deleted.
+
+    The counts of rows read, inserted and updated are returned and added to ``upsert_counts`` beside the table.
+    """
+    counts = replica.upsert(spark, table, ops.upsert_batch(src, w), "id")
+    database, name = table.rsplit(".", 1)
+    spark.createDataFrame([(name, w.t, counts["read"], counts["inserted"], counts["updated"])], UPSERT_COUNTS_SCHEMA).write \
+        .mode("append").saveAsTable(f"{database}.upsert_counts")
+    return counts
 
 
 def seed_replica(spark: SparkSession, src: DataFrame, table: str, t: dt.datetime,
@@ -173,9 +181,9 @@ def refresh_staff(spark: SparkSession, employees: DataFrame, database: str, loca
             "written": spark.table(f"{database}.employee_roles").count()}
 
 
-def employee_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def employee_full_refresh(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """The role bridge after a full refresh of the staff replica from the roster."""
-    db = run_database(spark, "replica")
+    db = database or run_database(spark, "replica")
     refresh_staff(spark, Tables(spark, folder).employees, db, run_folder(spark, "snapshots"))
     return spark.table(f"{db}.employee_roles")
 

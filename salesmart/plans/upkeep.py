@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from salesmart.operators.replication import DAY_COL
 from salesmart.session import run_database
 from salesmart.sources import replica
 from salesmart.sources.tables import SCHEMAS
+from salesmart.sources.versions import behind, publish
 
 STATISTICS_TABLES = ("shop_orders", "order_lines", "stores")
 
@@ -42,15 +41,15 @@ def refresh_statistics(spark: SparkSession, tables: dict[str, str]) -> tuple[Dat
     return out, failures
 
 
-def table_statistics(spark: SparkSession, folder: str) -> DataFrame:
+def table_statistics(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Per-column statistics of the replicated tables, also stored in the catalog for the planner.
 
     Tables that failed are listed with their errors in ``statistics_failures`` of the same database.
     """
-    db = run_database(spark, "stats")
+    db = database or run_database(spark, "stats")
     tables = dict(zip(STATISTICS_TABLES, register_extracts(spark, folder, db, STATISTICS_TABLES)))
     stats, failures = refresh_statistics(spark, tables)
-    spark.createDataFrame(failures, "table_name string, error string").write.saveAsTable(f"{db}.statistics_failures")
+    spark.createDataFrame(failures, "table_name string, error string").write.mode("overwrite").saveAsTable(f"{db}.statistics_failures")
     if stats is None:
         return spark.createDataFrame([], ops.STATS_SCHEMA)
     return stats
@@ -59,32 +58,26 @@ def table_statistics(spark: SparkSession, folder: str) -> DataFrame:
 def compact_table(spark: SparkSession, table: str, part_col: str = DAY_COL, sort_cols=("id",)) -> dict:
     """Rewrite a partitioned catalog table into fewer, larger files, rows unchanged.
 
-    The compacted rows are written to a staging table first; each partition is then swapped
-    in by dynamic partition overwrite, so a reader sees a day's old files or its new ones.
+    The rows are written once, as a new version of the table, which then replaces the old one for
+    all days at once. A reader sees the old files or the new ones, never some of each.
     """
     before = spark.table(table).inputFiles()
-    staging = f"{table}__compact_{uuid.uuid4().hex[:8]}"
-    ops.compact(spark.table(table), part_col, sort_cols).write.format("parquet").partitionBy(part_col) \
-        .saveAsTable(staging)
-    try:
-        laid_out = ops.compact(spark.table(staging), part_col, sort_cols)
-        with replica.dynamic_overwrite(spark):
-            laid_out.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {staging}")
-    spark.catalog.refreshTable(table)
+    laid_out = ops.compact(spark.table(behind(spark, table)), part_col, sort_cols)
+    publish(spark, table, lambda version: laid_out.write.format("parquet").partitionBy(part_col).saveAsTable(version))
     return {"files_before": len(before), "files_after": len(spark.table(table).inputFiles())}
 
 
-def table_compaction(spark: SparkSession, folder: str) -> DataFrame:
-    """Replicate order lines by creation day, compact the replica, and return its rows."""
-    db = run_database(spark, "compact")
-    table = f"{db}.order_lines"
-    lines = spark.read.schema(SCHEMAS["order_lines"]).parquet(f"{folder.rstrip('/')}/order_lines.parquet")
-    rows = lines.select("id", "parent_id", "product_id", "created_at", "updated_at",
-                        F.to_date("created_at").alias(DAY_COL))
-    # The replica is first written as parallel replication writes it: every task adds its own
-    # file to each day it holds, one task per core of the cluster.
-    rows.repartition(spark.sparkContext.defaultParallelism).write.partitionBy(DAY_COL).saveAsTable(table)
+def table_compaction(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Compact the order-line replica of a database, kept by creation day, and return its rows.
+
+    A missing replica is first loaded from the extracts, as parallel replication writes it: every
+    task adds its own file to each day it holds.
+    """
+    table = f"{database or run_database(spark, 'compact')}.order_lines"
+    if not replica.exists(spark, table):
+        lines = spark.read.schema(SCHEMAS["order_lines"]).parquet(f"{folder.rstrip('/')}/order_lines.parquet")
+        rows = lines.select("id", "parent_id", "product_id", "created_at", "updated_at",
+                            F.to_date("created_at").alias(DAY_COL)).repartition(spark.sparkContext.defaultParallelism)
+        publish(spark, table, lambda version: rows.write.partitionBy(DAY_COL).saveAsTable(version))
     compact_table(spark, table)
     return spark.table(table)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +11,8 @@ from pyspark.sql import functions as F
 from salesmart.functions.columns import ts_lit
 from salesmart.operators import warehouse as ops
 from salesmart.operators.changefeed import latest_of
-from salesmart.operators.merge import merge_by_key, split_by_high_water_mark
-from salesmart.session import run_database
+from salesmart.operators.merge import key_set, null_safe, split_by_high_water_mark
+from salesmart.session import run_database, run_folder
 from salesmart.sources import replica
 from salesmart.sources.tables import Tables
 
@@ -79,6 +78,8 @@ MODELS = ("order_fact", "customer_dimension")
 FACT_PART = "orders_created_date"
 REPORT_SCHEMA = ("model string, window_start timestamp_ntz, window_end timestamp_ntz, status string, "
                  "read bigint, inserted bigint, updated bigint, target_rows bigint")
+COUNTS_SCHEMA = ("model string, window_start timestamp_ntz, window_end timestamp_ntz, read bigint, inserted bigint, "
+                 "updated bigint")
 # The column whose time decides the windows a row of a model belongs to.
 WINDOW_COLUMN = {"order_fact": "settlement_time", "customer_dimension": "store_updated_time"}
 
@@ -89,50 +90,69 @@ def _build(t: Tables, model: str, start: dt.datetime, end: dt.datetime) -> DataF
     return build_customer_dimension(t, start, end).select(*ops.DIMENSION_COLUMNS)
 
 
-def _merge(spark: SparkSession, database: str, model: str, batch: DataFrame) -> dict:
-    """Merge a batch into the model's warehouse table (created if missing); returns the counts."""
+def _merge(spark: SparkSession, database: str, model: str, batch: DataFrame, start: dt.datetime, end: dt.datetime) -> dict:
+    """Merge the batch of a window into the model's warehouse table (created if missing); returns the counts.
+
+    They are also added to ``merge_counts`` beside the table.
+    """
     table = f"{database}.{model}"
     if model == "order_fact":
         rows = batch.withColumn(FACT_PART, F.to_date("orders_created_time"))
-        return replica.merge_into(spark, table, rows, ops.FACT_KEY, FACT_PART)
-    return replica.upsert(spark, table, batch, "store_id")
+        counts = replica.merge_into(spark, table, rows, ops.FACT_KEY, FACT_PART)
+    else:
+        counts = replica.upsert(spark, table, batch, "store_id")
+    spark.createDataFrame([(model, start, end, counts["read"], counts["inserted"], counts["updated"])], COUNTS_SCHEMA).write \
+        .mode("append").saveAsTable(f"{database}.merge_counts")
+    return counts
 
 
-def _prepared(spark: SparkSession, folder: str, database: str, model: str, start: dt.datetime,
+def _prepared(spark: SparkSession, folder: str, model: str, start: dt.datetime,
               end: dt.datetime) -> Callable[[dt.datetime, dt.datetime], DataFrame]:
     """Build a model once for ``[start, end]`` and store it; returns its rows for any window inside."""
-    name = f"{database}.{model}_rows"
-    _build(Tables(spark, folder), model, start, end).write.saveAsTable(name)
-    return lambda lo, hi: spark.table(name).filter(_between(WINDOW_COLUMN[model], lo, hi))
+    path = run_folder(spark, model)
+    rows = _build(Tables(spark, folder), model, start, end)
+    rows.write.parquet(path)
+    return lambda lo, hi: spark.read.schema(rows.schema).parquet(path).filter(_between(WINDOW_COLUMN[model], lo, hi))
+
 
+def _load_first(spark: SparkSession, t: Tables, database: str, model: str, start: dt.datetime, end: dt.datetime) -> None:
+    """First load of a model that the warehouse lacks."""
+    if not replica.exists(spark, f"{database}.{model}"):
+        _merge(spark, database, model, _build(t, model, start, end), start, end)
 
-def order_fact_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """An earlier fact load merged with a nightly batch on (order, product, return), null-safely.
 
-    The warehouse table ``order_fact`` of the run gets all columns; the result marks new keys.
+def order_fact_merge(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """The warehouse fact after merging a nightly batch on (order, product, return), null-safely.
+
+    The table ``order_fact`` of the database keeps all columns; the result marks keys that it
+    lacked before. A missing fact is first loaded with the windows before the batch.
     """
-    db = run_database(spark, "warehouse")
-    rows = _prepared(spark, folder, db, "order_fact", FACT_TARGET_WINDOW[0], BATCH_WINDOW[1])
-    target, batch = rows(*FACT_TARGET_WINDOW), rows(*BATCH_WINDOW)
-    _merge(spark, db, "order_fact", target)
-    _merge(spark, db, "order_fact", batch)
-    return merge_by_key(target, batch, ops.FACT_KEY).select(
+    db, t = database or run_database(spark, "warehouse"), Tables(spark, folder)
+    _load_first(spark, t, db, "order_fact", *FACT_TARGET_WINDOW)
+    path = run_folder(spark, "known-keys")
+    keys = key_set(spark.table(f"{db}.order_fact"), ops.FACT_KEY, "__t_", "__known")
+    keys.write.parquet(path)
+    _merge(spark, db, "order_fact", _build(t, "order_fact", *BATCH_WINDOW), *BATCH_WINDOW)
+    known = spark.read.schema(keys.schema).parquet(path)
+    merged = spark.table(f"{db}.order_fact")
+    return merged.join(known, null_safe(merged, known, ops.FACT_KEY, "__t_"), "left").select(
         "order_id", "product_id", "order_return_id", "composite_id", "settlement_time", "unit_price", "ud_quantity",
-        "return_ud_quantity", "orders_updated_time", "is_new")
+        "return_ud_quantity", "orders_updated_time", F.col("__known").isNull().alias("is_new"))
 
 
-def customer_dimension_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """An earlier dimension load upserted with a nightly batch on store_id; batch rows win.
+def customer_dimension_merge(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """The warehouse dimension after upserting a nightly batch on store_id; batch rows win.
 
-    The warehouse table ``customer_dimension`` of the run gets all columns; the result marks
-    the customers above the earlier load's greatest id.
+    The table ``customer_dimension`` of the database keeps all columns; the result marks the
+    customers above the greatest id that it held before. A missing dimension is first loaded
+    with the windows before the batch.
     """
-    db = run_database(spark, "warehouse")
-    rows = _prepared(spark, folder, db, "customer_dimension", DIMENSION_TARGET_WINDOW[0], BATCH_WINDOW[1])
-    _merge(spark, db, "customer_dimension", rows(*DIMENSION_TARGET_WINDOW))
-    _merge(spark, db, "customer_dimension", rows(*BATCH_WINDOW))
+    db, t = database or run_database(spark, "warehouse"), Tables(spark, folder)
+    _load_first(spark, t, db, "customer_dimension", *DIMENSION_TARGET_WINDOW)
     merged = spark.table(f"{db}.customer_dimension")
-    return split_by_high_water_mark(merged, rows(*DIMENSION_TARGET_WINDOW), "store_id").select(
+    before = spark.createDataFrame(merged.agg(F.max("store_id").alias("store_id")).collect(), "store_id long")
+    _merge(spark, db, "customer_dimension", _build(t, "customer_dimension", *BATCH_WINDOW), *BATCH_WINDOW)
+    return split_by_high_water_mark(spark.table(f"{db}.customer_dimension"), before, "store_id").select(
         "store_id", "serviceman_id", "last_order_time", "store_updated_time", "distance_km", "is_new")
 
 
@@ -152,7 +172,7 @@ def load_warehouse(spark: SparkSession, folder: str, database: str, start: dt.da
             report.append((model, start, end, "skipped: target missing", None, None, None, None))
             continue
         try:
-            counts = _merge(spark, database, model, _build(t, model, start, end))
+            counts = _merge(spark, database, model, _build(t, model, start, end), start, end)
             total = spark.table(table).count()
             report.append((model, start, end, "succeeded", counts["read"], counts["inserted"], counts["updated"],
                            total))
@@ -161,15 +181,17 @@ def load_warehouse(spark: SparkSession, folder: str, database: str, start: dt.da
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
-def warehouse_load_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the earlier windows into a fresh warehouse, then the nightly batch window, and report both."""
-    db = run_database(spark, "warehouse")
-    first = load_warehouse(spark, folder, db, *DIMENSION_TARGET_WINDOW, models=("customer_dimension",),
-                           create_missing=True)
-    first_fact = load_warehouse(spark, folder, db, *FACT_TARGET_WINDOW, models=("order_fact",), create_missing=True)
-    nightly = load_warehouse(spark, folder, db, *BATCH_WINDOW)
-    return (first.withColumn("phase", F.lit("initial")).unionByName(first_fact.withColumn("phase", F.lit("initial")))
-            .unionByName(nightly.withColumn("phase", F.lit("nightly"))))
+def warehouse_load_run(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Load the nightly batch window into the warehouse and report it; missing tables first get the earlier windows."""
+    db = database or run_database(spark, "warehouse")
+    report = None
+    for model, window in (("customer_dimension", DIMENSION_TARGET_WINDOW), ("order_fact", FACT_TARGET_WINDOW)):
+        if not replica.exists(spark, f"{db}.{model}"):
+            first = load_warehouse(spark, folder, db, *window, models=(model,), create_missing=True)
+            first = first.withColumn("phase", F.lit("initial"))
+            report = first if report is None else report.unionByName(first)
+    nightly = load_warehouse(spark, folder, db, *BATCH_WINDOW).withColumn("phase", F.lit("nightly"))
+    return nightly if report is None else report.unionByName(nightly)
 
 
 AUDIT_RUNS = tuple(D(2026, 6, 25) + dt.timedelta(days=i) for i in range(7))
@@ -178,24 +200,26 @@ AUDIT_SCHEMA = ("model string, run_at timestamp_ntz, rows_read bigint, inserted
 
 
 def warehouse_merge_audit(spark: SparkSession, folder: str, runs: Sequence[dt.datetime] = AUDIT_RUNS,
-                          span: dt.timedelta = dt.timedelta(days=2)) -> DataFrame:
+                          span: dt.timedelta = dt.timedelta(days=2), database: str | None = None) -> DataFrame:
     """Replay nightly merges, each over the days before its run, and report what each did to its table.
 
-    The warehouse first holds what was loaded up to the day before the first run. Each model is
-    built once; the batches are its rows of each window. The figures also go to the table
-    ``merge_audit`` of the run's database.
+    A warehouse without the tables first gets what was loaded up to the day before the first run.
+    Each model is built once; the batches are its rows of each window. The figures are added to the
+    table ``merge_audit`` of the database.
     """
-    db = run_database(spark, "warehouse")
+    db = database or run_database(spark, "warehouse")
     starts = {"order_fact": FACT_TARGET_WINDOW[0], "customer_dimension": DIMENSION_TARGET_WINDOW[0]}
     audit = []
     for model, start in starts.items():
-        rows = _prepared(spark, folder, db, model, start, runs[-1])
-        _merge(spark, db, model, rows(start, runs[0] - dt.timedelta(days=1)))
+        rows, loaded = _prepared(spark, folder, model, start, runs[-1]), runs[0] - dt.timedelta(days=1)
+        if not replica.exists(spark, f"{db}.{model}"):
+            _merge(spark, db, model, rows(start, loaded), start, loaded)
         for run in runs:
-            c = _merge(spark, db, model, rows(run - span, run))
+            c = _merge(spark, db, model, rows(run - span, run), run - span, run)
             audit.append((model, run, c["read"], c["inserted"], c["updated"], spark.table(f"{db}.{model}").count()))
-    spark.createDataFrame(audit, AUDIT_SCHEMA).write.saveAsTable(f"{db}.merge_audit")
-    return spark.table(f"{db}.merge_audit")
+    found = spark.createDataFrame(audit, AUDIT_SCHEMA)
+    found.write.mode("append").saveAsTable(f"{db}.merge_audit")
+    return found
 
 
 def late_return_fact_repair(spark: SparkSession, folder: str, start: dt.datetime = FACT_WINDOW[0],
@@ -211,10 +235,13 @@ def late_return_fact_repair(spark: SparkSession, folder: str, start: dt.datetime
     t = Tables(spark, folder)
     returned = t.order_returns.filter(_between("updated_at", start, end)).select(F.col("order_id").alias("id"))
     orders = latest_of(t.shop_orders, returned, columns=FACT_ORDER_COLUMNS)
-    name = f"{db}.order_fact_repair_{uuid.uuid4().hex[:8]}"
-    _fact_of(t, orders.filter(F.col("settlement_time") <= ts_lit(end))).write.saveAsTable(name)
-    fact = spark.table(name)
+    orders = orders.filter(F.col("settlement_time") <= ts_lit(end))
+    path, rows = run_folder(spark, "order-fact-repair"), _fact_of(t, orders)
+    rows.write.parquet(path)
+    fact = spark.read.schema(rows.schema).parquet(path)
+    # Orders that yield no row any more lose the rows they had.
+    affected = orders.select(F.col("id").alias("order_id"), F.to_date("created_at").alias(FACT_PART))
     replica.merge_into(spark, f"{db}.order_fact", fact.withColumn(FACT_PART, F.to_date("orders_created_time")),
-                       ["order_id"], FACT_PART)
+                       ["order_id"], FACT_PART, replaced=affected)
     return fact.select("order_id", "product_id", "order_return_id", "composite_id", "settlement_time",
                        "return_settlement_time", "return_reason", "ud_quantity", "return_ud_quantity")

@@ -3,13 +3,14 @@
 * Day replacement: a table partitioned by ``created_date``; each changed day is rewritten
   wholly by dynamic partition overwrite (Spark stages the new files, then swaps the
   partition), and a changed day that ends up with no rows is dropped from the table.
-* Keyed upsert: a table hash-partitioned on its key into ``key_bucket`` partitions; only
-  the buckets a batch touches are read, merged and rewritten.
+* Keyed upsert: a table hash-partitioned on its key into ``key_bucket`` partitions, whose
+  number grows with the table; only the buckets a batch touches are read, merged and rewritten.
 * Keyed merge: a table partitioned by a value that never changes for a key; only the
   partitions a batch touches are merged and rewritten.
 * Full snapshot: the new snapshot is written to its own location first, then the table is
   pointed at it, so readers see the old or the new rows, never a mix.
 
+Each also writes to tables whose name is a view on a stored version (``versions``).
 Only tables this module creates in the same call (staging tables) are dropped by it.
 """
 
@@ -23,11 +24,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.merge import merge_by_key
+from salesmart.operators.merge import merge_by_key, without_keys
+from salesmart.sources.buckets import BUCKET_COL, BUCKET_ROWS, buckets_for, givers, with_bucket
+from salesmart.sources.versions import behind
 
-KEY_BUCKETS = 64
-BUCKET_COL = "key_bucket"
+# Kept with a keyed table: its buckets, its rows, and the buckets it is being split into.
 BUCKETS_PROPERTY = "salesmart.key_buckets"
+ROWS_PROPERTY = "salesmart.rows"
+SPLITTING_PROPERTY = "salesmart.splitting_to"
 
 
 @contextmanager
@@ -97,7 +101,7 @@ def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, part_co
     The partitions written are observed during the write itself (one pass over ``rows``).
     Returns the partitions dropped.
     """
-    parts = list(parts)
+    table, parts = behind(spark, table), list(parts)
     seen = Observation("partitions")
     observed = rows.observe(seen, F.collect_set(F.col(part_col)).alias("parts"))
     if not exists(spark, table):
@@ -114,32 +118,63 @@ def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, part_co
     return empty
 
 
-def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET_COL, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+def _set_properties(spark: SparkSession, table: str, values: dict[str, int]) -> None:
+    listed = ", ".join(f"'{name}' = '{value}'" for name, value in values.items())
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({listed})")
 
 
-def create_keyed(spark: SparkSession, table: str, df: DataFrame, key: str, buckets: int = KEY_BUCKETS) -> None:
-    """Create ``table`` hash-partitioned on ``key``; the number of buckets is stored with it for later upserts."""
-    create(spark, table, with_bucket(df, key, buckets), BUCKET_COL)
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
+def create_keyed(spark: SparkSession, table: str, df: DataFrame, key: str, bucket_rows: int = BUCKET_ROWS) -> int:
+    """Create ``table`` hash-partitioned on ``key`` into buckets of about ``bucket_rows`` rows; returns its rows."""
+    with staged(spark, table, df) as rows:
+        count = rows.count()
+        buckets = buckets_for(count, bucket_rows)
+        create(spark, table, with_bucket(rows, key, buckets), BUCKET_COL)
+    _set_properties(spark, table, {BUCKETS_PROPERTY: buckets, ROWS_PROPERTY: count})
+    return count
 
 
-def upsert(spark: SparkSession, table: str, batch: DataFrame, key: str, buckets: int = KEY_BUCKETS) -> dict:
+def _split_buckets(spark: SparkSession, table: str, key: str, before: int, after: int) -> None:
+    """Raise a keyed table's buckets from ``before`` to ``after``, rewriting only those that hand on rows.
+
+    The goal is noted first. A split that was interrupted is done again by the next upsert; rows
+    that then lie in their old and their new bucket are taken once.
+    """
+    _set_properties(spark, table, {SPLITTING_PROPERTY: after})
+    touched = sorted(givers(before, range(before, after)) | set(range(before, after)))
+    rows = spark.table(table).filter(F.col(BUCKET_COL).isin(touched)).dropDuplicates([key])
+    with staged(spark, table, with_bucket(rows, key, after)) as moved:
+        replace_partitions(spark, table, moved, BUCKET_COL, touched)
+    _set_properties(spark, table, {BUCKETS_PROPERTY: after})
+    spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ('{SPLITTING_PROPERTY}')")
+
+
+def upsert(spark: SparkSession, table: str, batch: DataFrame, key: str, bucket_rows: int = BUCKET_ROWS) -> dict:
     """Upsert ``batch`` (one row per key) into ``table`` on ``key``; nothing is deleted.
 
-    ``buckets`` only counts when the table is created here. Returns the counts read, inserted
-    and updated.
+    The table gets more buckets as it grows beyond ``bucket_rows`` rows in each. Returns the
+    counts read, inserted and updated.
     """
     if not exists(spark, table):
-        create_keyed(spark, table, batch, key, buckets)
-        n = spark.table(table).count()
+        n = create_keyed(spark, table, batch, key, bucket_rows)
         return {"read": n, "inserted": n, "updated": 0}
-    stored = spark.sql(f"SHOW TBLPROPERTIES {table} ('{BUCKETS_PROPERTY}')").first()["value"]
-    return merge_into(spark, table, with_bucket(batch, key, int(stored)), [key], BUCKET_COL)
+    table = behind(spark, table)
+    held = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
+    buckets = int(held[BUCKETS_PROPERTY])
+    if SPLITTING_PROPERTY in held:
+        goal = int(held[SPLITTING_PROPERTY])
+        _split_buckets(spark, table, key, buckets, goal)
+        buckets = goal
+    counts = merge_into(spark, table, with_bucket(batch, key, buckets), [key], BUCKET_COL)
+    rows = int(held[ROWS_PROPERTY]) + counts["inserted"]
+    if counts["inserted"]:
+        _set_properties(spark, table, {ROWS_PROPERTY: rows})
+    if buckets_for(rows, bucket_rows) > buckets:
+        _split_buckets(spark, table, key, buckets, buckets_for(rows, bucket_rows))
+    return counts
 
 
 def merge_into(spark: SparkSession, table: str, batch: DataFrame, keys: Sequence[str],
-               part_col: str | None = None) -> dict:
+               part_col: str | None = None, replaced: DataFrame | None = None) -> dict:
     """Replace the target rows whose key the batch holds and add the rest; keys compare null-safely.
 
     With ``part_col`` the table is partitioned by it, and it must never change for a key
@@ -148,30 +183,38 @@ def merge_into(spark: SparkSession, table: str, batch: DataFrame, keys: Sequence
     touched partition values (bounded by the calendar or the bucket count) are the only list
     brought to the driver. Without it the whole table is rewritten. The batch is computed
     once, and the merged rows are staged too, because a table cannot be overwritten by a plan
-    that reads it. Returns counts of batch rows inserted (new keys) and updated.
+    that reads it. ``replaced`` lists further keys, with their ``part_col``, whose target rows go
+    although the batch has none for them. Returns counts of batch rows inserted (new keys) and
+    updated.
     """
     if not exists(spark, table):
         create(spark, table, batch, part_col)
         n = spark.table(table).count()
         return {"read": n, "inserted": n, "updated": 0}
-    with staged(spark, table, batch) as rows:
+    table = behind(spark, table)
+    named = [*keys, part_col] if part_col else list(keys)
+    gone = replaced.select(*named).distinct() if replaced is not None else batch.select(*named).limit(0)
+    with staged(spark, table, batch) as rows, staged(spark, table, gone) as cleared:
         read = rows.count()
-        if read == 0:
+        if read == 0 and cleared.isEmpty():
             return {"read": 0, "inserted": 0, "updated": 0}
-        current = spark.table(table)
+        current, parts = spark.table(table), []
         if part_col:
-            parts = [r[0] for r in rows.select(part_col).distinct().collect()]
+            parts = [r[0] for r in rows.select(part_col).union(cleared.select(part_col)).distinct().collect()]
             listed = [p for p in parts if p is not None]
             touched = F.col(part_col).isin(listed) if listed else F.lit(False)
             if len(listed) < len(parts):
                 touched = touched | F.col(part_col).isNull()
-            current = current.filter(touched)
+            current, parts = current.filter(touched), listed
+        if replaced is not None:
+            # Keys of the batch are left to the merge, which counts them as updated.
+            cleared = without_keys(cleared, rows, keys)
+            current = without_keys(current, cleared, keys)
         with staged(spark, table, merge_by_key(current, rows.select(*current.columns), keys)) as merged:
             inserted = merged.filter(F.col("is_new")).count()
             result = _aligned(spark, table, merged)
             if part_col:
-                with dynamic_overwrite(spark):
-                    _clustered(result, part_col).write.insertInto(table, overwrite=True)
+                replace_partitions(spark, table, result, part_col, parts)
             else:
                 result.write.insertInto(table, overwrite=True)
     return {"read": read, "inserted": inserted, "updated": read - inserted}

@@ -94,6 +94,8 @@ def test_upsert_never_deletes_and_reruns_cleanly(spark, sf001):
     extra = spark.table(table).limit(1).withColumn("id", F.lit(-1).cast("bigint"))
     extra.write.insertInto(table)
     first = replication.sync_upsert(spark, src, table, w)
+    noted, = spark.table(f"{db}.upsert_counts").collect()
+    assert (noted.table, noted.run_at, noted.read, noted.inserted, noted.updated) == ("stores", T, *first.values())
     snapshot = sorted(spark.table(table).collect())
     again = replication.sync_upsert(spark, src, table, w)
     assert again["inserted"] == 0 and again["updated"] == first["read"]

@@ -1,5 +1,6 @@
 """Table statistics against DuckDB SQL; compaction keeps rows and reduces files."""
 
+import datetime as dt
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from salesmart.plans import upkeep
 from salesmart.session import run_database
+from salesmart.sources import replica
+from salesmart.sources.versions import publish
 from tests.oracle import assert_matches, rows_of_spark
 
 PLANS = Path(upkeep.__file__).parent
@@ -40,3 +43,32 @@ def test_statistics_continue_past_a_failing_table(spark, sf01):
     assert stats.select("table").distinct().collect()[0].table == "shop_orders"
     planner = spark.sql(f"DESCRIBE EXTENDED {db}.shop_orders money").collect()
     assert any(r.info_name == "distinct_count" and r.info_value not in (None, "NULL") for r in planner)
+
+
+def test_compaction_switches_all_days_at_once(spark, monkeypatch):
+    table = f"{run_database(spark, 't')}.lines"
+    days = [dt.date(2026, 6, 1 + i % 9) for i in range(900)]
+    rows = spark.createDataFrame([(i, d) for i, d in enumerate(days)], "id long, created_date date")
+    publish(spark, table, lambda version: rows.repartition(8).write.partitionBy("created_date").saveAsTable(version))
+    old, seen, reader = set(spark.table(table).inputFiles()), [], spark.table(table)
+    write = upkeep.publish
+
+    def watched(spark, name, new_version):
+        def then_look(version):
+            new_version(version)
+            seen.append(set(spark.table(name).inputFiles()))
+        return write(spark, name, then_look)
+
+    monkeypatch.setattr(upkeep, "publish", watched)
+    upkeep.compact_table(spark, table)
+    # With the new files written but not yet current, readers see the old ones only; afterwards the new ones only.
+    now = set(spark.table(table).inputFiles())
+    assert seen == [old] and not old & now and len(now) < len(old)
+    # One who began before the switch can finish, and later day replacements reach the current version.
+    assert sorted(r.id for r in reader.collect()) == list(range(900))
+    day = dt.date(2026, 6, 1)
+    replaced = spark.createDataFrame([(-1, day)], "id long, created_date date")
+    replica.replace_partitions(spark, table, replaced, "created_date", [day, dt.date(2026, 6, 2)])
+    assert sorted(r.id for r in spark.table(table).collect()) == [-1] + [i for i in range(900) if i % 9 > 1]
+    upkeep.compact_table(spark, table)
+    assert spark.table(table).count() == 701

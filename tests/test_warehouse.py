@@ -118,3 +118,33 @@ def test_repair_replaces_affected_orders_only(spark, sf001):
     assert {r for r in whole if r in fixed} and not {r for r in fixed if r in before and r not in whole}
     warehouse.late_return_fact_repair(spark, sf001, database=db)
     assert {str(r) for r in spark.table(table).collect()} == set(after)
+
+
+def test_merges_refresh_a_standing_warehouse_and_keep_their_counts(spark, sf001):
+    db = run_database(spark, "wh_standing")
+    first = {str(r[:-1]) for r in warehouse.order_fact_merge(spark, sf001, db).collect()}
+    again = warehouse.order_fact_merge(spark, sf001, db).collect()
+    assert {str(r[:-1]) for r in again} == first and not any(r.is_new for r in again)
+    stores = {tuple(r)[:-1] for r in warehouse.customer_dimension_merge(spark, sf001, db).collect()}
+    assert {tuple(r)[:-1] for r in warehouse.customer_dimension_merge(spark, sf001, db).collect()} == stores
+    report = warehouse.warehouse_load_run(spark, sf001, db).collect()
+    assert {r.phase for r in report} == {"nightly"} and all(r.inserted == 0 for r in report)
+    counts = spark.table(f"{db}.merge_counts").filter(F.col("window_end") == warehouse.BATCH_WINDOW[1]).collect()
+    for model in warehouse.MODELS:
+        night, *reruns = sorted((r for r in counts if r.model == model), key=lambda r: -r.inserted)
+        assert night.read == night.inserted + night.updated and len(reruns) == 2
+        assert all((r.read, r.inserted, r.updated) == (night.read, 0, night.read) for r in reruns)
+
+
+def test_repair_removes_the_rows_of_an_order_that_has_none_any_more(spark, sf001):
+    db = run_database(spark, "wh_emptied")
+    table = f"{db}.order_fact"
+    warehouse.load_warehouse(spark, sf001, db, dt.datetime(2026, 6, 1), dt.datetime(2026, 7, 1), ("order_fact",), True)
+    order = spark.table(table).first()
+    batch = spark.table(table).limit(0)
+    other = spark.table(table).filter(F.col("order_id") != order.order_id).count()
+    gone = spark.createDataFrame([(order.order_id, order[warehouse.FACT_PART])], f"order_id long, {warehouse.FACT_PART} date")
+    counts = warehouse.replica.merge_into(spark, table, batch, ["order_id"], warehouse.FACT_PART, replaced=gone)
+    assert counts["read"] == 0
+    spark.catalog.refreshTable(table)
+    assert spark.table(table).filter(F.col("order_id") == order.order_id).isEmpty() and spark.table(table).count() == other
