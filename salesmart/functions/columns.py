@@ -134,11 +134,13 @@ def whole_json(text: str | Column, members: str) -> tuple[Column, Column]:
     """The JSON object in ``text`` with the given members, and whether the text is one object and nothing else.
 
     The parser stops at the end of an object. A member added after it is only reached if the
-    object ends where the text does.
+    object ends where the text does, or goes on with members of its own: so no more than the two
+    members may be there.
     """
     text = F.col(text) if isinstance(text, str) else text
     schema = f"value struct<{members}>, closed int, __bad string"
     parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"closed":1}')), schema,
                          {"columnNameOfCorruptRecord": "__bad"})
-    ok = parsed.isNotNull() & parsed["__bad"].isNull() & parsed["value"].isNotNull() & parsed["closed"].isNotNull()
+    count = F.size(F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit(',"closed":1}'))))
+    ok = (count == 2) & parsed.isNotNull() & parsed["__bad"].isNull() & parsed["value"].isNotNull() & parsed["closed"].isNotNull()
     return parsed["value"], ok

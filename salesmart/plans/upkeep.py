@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import upkeep as ops
-from salesmart.operators.replication import DAY_COL
+from salesmart.operators.replication import DAY_COL, DAY_SPECS, Window
+from salesmart.plans.common import RUN_TIME
+from salesmart.plans.replication import seed_replica, sync_days
 from salesmart.session import run_database
 from salesmart.sources import replica
-from salesmart.sources.tables import SCHEMAS
+from salesmart.sources.tables import SCHEMAS, Tables
 from salesmart.sources.versions import behind, publish
 
 STATISTICS_TABLES = ("shop_orders", "order_lines", "stores")
@@ -55,6 +60,39 @@ def table_statistics(spark: SparkSession, folder: str, database: str | None = No
     return stats
 
 
+def refresh_day_statistics(spark: SparkSession, table: str, days: Iterable[dt.date] | None = None,
+                           part_col: str = DAY_COL) -> DataFrame:
+    """Bring the stored per-day statistics of a day-partitioned table up to date and return them merged.
+
+    Only ``days`` are read, such as those a replication run reloaded; days without rows lose their
+    statistics. All days are read when the table has none yet. They lie in ``<table>_statistics``.
+    """
+    store, rows = f"{table}_statistics", spark.table(table)
+    if days is None or not replica.exists(spark, store):
+        days = [r[0] for r in rows.select(part_col).distinct().collect()]
+    days = list(days)
+    found = ops.day_statistics(rows.filter(F.col(part_col).isin(days)), part_col)
+    replica.replace_partitions(spark, store, found, part_col, days)
+    return ops.merged_statistics(spark.table(store), table.rsplit(".", 1)[-1])
+
+
+def replica_statistics(spark: SparkSession, folder: str, t: dt.datetime = RUN_TIME, database: str | None = None) -> DataFrame:
+    """Per-column statistics of the day replicas after the nightly run at ``t``, reading only the days it reloaded.
+
+    Replicas that the database lacks first get the previous night's state and its statistics.
+    """
+    db, tables, found = database or run_database(spark, "replica"), Tables(spark, folder), None
+    for name, spec in DAY_SPECS.items():
+        table = f"{db}.{name}"
+        if not replica.exists(spark, table):
+            seed_replica(spark, getattr(tables, name), table, t - dt.timedelta(days=1), spec)
+            refresh_day_statistics(spark, table)
+        days = [r.day for r in sync_days(spark, getattr(tables, name), table, spec, Window(t)).collect()]
+        part = refresh_day_statistics(spark, table, days)
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
 def compact_table(spark: SparkSession, table: str, part_col: str = DAY_COL, sort_cols=("id",)) -> dict:
     """Rewrite a partitioned catalog table into fewer, larger files, rows unchanged.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Header of the branch fleet sheet and the column name each header becomes, in sheet order.
@@ -55,16 +55,21 @@ def read_captured_output(spark: SparkSession, path: str, pattern: str = "*.log")
     """Captured job output files as one row per line: (run_id, job, exit_code, line_no, line).
 
     A file holds one run: ``<job>/<run_id>.log``. Bytes that are not valid UTF-8 are
-    replaced rather than failing the read, and Windows line ends are accepted. Each file is
-    read whole by one task (the binary-file source keeps line order), which bounds a single
-    run's output to what one task can hold; many runs spread over many tasks.
+    replaced rather than failing the read, and Windows line ends are accepted. A large file is
+    read by several tasks, a block each; lines are numbered within their block, after as many
+    as the blocks before it hold.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern) \
-        .option("recursiveFileLookup", "true").load(path)
-    name = F.regexp_extract("path", r"([^/]+)/([^/]+)\.[^./]+$", 2)
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    lines = files.select(name.alias("run_name"), F.regexp_extract("path", r"([^/]+)/[^/]+$", 1).alias("job"),
-                         F.posexplode(F.split(text, "\r?\n")).alias("pos", "line"))
-    return lines.select(F.col("run_name").try_cast("bigint").alias("run_id"), "job",
-                        F.lit(None).cast("int").alias("exit_code"), (F.col("pos") + 1).cast("int").alias("line_no"),
-                        "line")
+    # Carriage returns alone don't end a line: progress bars use them.
+    files = spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    lines = files.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+                         F.monotonically_increasing_id().alias("place"),
+                         F.regexp_replace(F.make_valid_utf8("value"), "\r$", "").alias("line"))
+    blocks = lines.groupBy("path", "block").agg(F.count("*").alias("lines"))
+    before = F.sum("lines").over(Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    starts = blocks.select("path", "block", F.coalesce(before, F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("path", "block").orderBy("place"))
+    numbered = lines.withColumn("within", within).join(starts, ["path", "block"])
+    return numbered.select(
+        F.regexp_extract("path", r"([^/]+)\.[^./]+$", 1).try_cast("bigint").alias("run_id"),
+        F.regexp_extract("path", r"([^/]+)/[^/]+$", 1).alias("job"), F.lit(None).cast("int").alias("exit_code"),
+        (F.col("before") + F.col("within")).cast("int").alias("line_no"), "line")

@@ -1,16 +1,17 @@
 """A Spark data source that fetches a paged REST API into landed-page rows.
 
-Each query (endpoint, query key, scope) is one input partition, so queries are fetched in
-parallel across tasks while the pages of one query are fetched in order: page 1 tells the
-page count. Requests within a task are paced. The rows have the landed-page layout that
+Queries (endpoint, query key, scope) are dealt into lanes, one input partition each, so several
+are fetched at once while the pages of one query are fetched in order: page 1 tells the page
+count. All lanes together keep the pace that the API allows: a lane leaves as many pauses between
+its requests as there are lanes, and lanes start one pause apart. The rows have the landed-page layout that
 ``salesmart.sources.pages`` flattens, so a live fetch and a landed extract are loaded by
 the same code. In strict mode a page whose status is not ``Y`` fails the read; otherwise it
 is landed and the query is reported incomplete by the page audit.
 
 Options: ``url`` (template with ``{endpoint}``, ``{query_key}``, ``{scope}``, ``{page_no}``;
 ``file://`` URLs serve tests), ``queries`` (JSON list of [endpoint, query_key, scope]),
-``token`` (sent as a bearer token), ``pause`` (seconds between requests), ``retries``,
-``strict`` (``true`` or ``false``).
+``token`` (sent as a bearer token), ``pause`` (seconds between any two requests to the API),
+``lanes`` (queries fetched at once at most), ``retries``, ``strict`` (``true`` or ``false``).
 """
 
 from __future__ import annotations
@@ -28,10 +29,12 @@ PAGE_SCHEMA = ("page_id bigint, endpoint string, query_key string, scope string,
                "fetched_at timestamp_ntz, body string")
 
 
-class QueryPartition(InputPartition):
-    def __init__(self, endpoint: str, query_key: str, scope: str):
-        super().__init__((endpoint, query_key, scope))
-        self.endpoint, self.query_key, self.scope = endpoint, query_key, scope
+class Lane(InputPartition):
+    """Queries fetched one after another by one task, and the time between its requests."""
+
+    def __init__(self, queries: list[list[str]], first_pause: float, pause: float):
+        super().__init__(tuple(map(tuple, queries)))
+        self.queries, self.first_pause, self.pause = queries, first_pause, pause
 
 
 class PagedApiReader(DataSourceReader):
@@ -40,13 +43,15 @@ class PagedApiReader(DataSourceReader):
         self.queries = json.loads(options.get("queries", "[]"))
         self.token = options.get("token")
         self.pause = float(options.get("pause", "0.5"))
+        self.lanes = int(options.get("lanes", "4"))
         self.retries = int(options.get("retries", "3"))
         self.strict = options.get("strict", "true").lower() == "true"
 
     def partitions(self):
-        return [QueryPartition(*q) for q in self.queries]
+        lanes = min(self.lanes, len(self.queries))
+        return [Lane(self.queries[i::lanes], i * self.pause, lanes * self.pause) for i in range(lanes)]
 
-    def _get(self, url: str) -> str:
+    def _get(self, url: str, pause: float) -> str:
         req = urllib.request.Request(url)
         if self.token:
             req.add_header("Authorization", f"Bearer {self.token}")
@@ -57,17 +62,23 @@ class PagedApiReader(DataSourceReader):
             except OSError:
                 if attempt == self.retries:
                     raise
-                time.sleep(self.pause * (attempt + 1))
+                time.sleep(pause * (attempt + 1))
         raise RuntimeError("unreachable")
 
-    def read(self, partition: QueryPartition):
-        q = {k: urllib.parse.quote(str(getattr(partition, k)), safe="")
-             for k in ("endpoint", "query_key", "scope")}
+    def read(self, partition: Lane):
+        pause = partition.first_pause
+        for query in partition.queries:
+            for row in self._pages(query, pause, partition.pause):
+                yield row
+            pause = partition.pause
+
+    def _pages(self, query: list[str], first_pause: float, pause: float):
+        endpoint, query_key, scope = query
+        q = {k: urllib.parse.quote(str(v), safe="") for k, v in zip(("endpoint", "query_key", "scope"), query, strict=True)}
         page_no, count = 1, 1
         while page_no <= count:
-            if page_no > 1:
-                time.sleep(self.pause)
-            body = self._get(self.url.format(page_no=page_no, **q))
+            time.sleep(first_pause if page_no == 1 else pause)
+            body = self._get(self.url.format(page_no=page_no, **q), pause)
             fetched = dt.datetime.now().replace(tzinfo=None)
             try:
                 parsed = json.loads(body)
@@ -75,11 +86,10 @@ class PagedApiReader(DataSourceReader):
                 parsed = None
             ok = isinstance(parsed, dict) and parsed.get("status") == "Y"
             if self.strict and not ok:
-                raise ValueError(f"page {page_no} of {partition.endpoint}/{partition.query_key}/{partition.scope} "
-                                 "is not a complete page with status Y")
-            key = f"{partition.endpoint}|{partition.query_key}|{partition.scope}|{page_no}|{fetched.isoformat()}"
+                raise ValueError(f"page {page_no} of {endpoint}/{query_key}/{scope} is not a complete page with status Y")
+            key = f"{endpoint}|{query_key}|{scope}|{page_no}|{fetched.isoformat()}"
             page_id = int.from_bytes(hashlib.sha1(key.encode()).digest()[:8], "big") >> 1
-            yield (page_id, partition.endpoint, partition.query_key, partition.scope, page_no, fetched, body)
+            yield (page_id, endpoint, query_key, scope, page_no, fetched, body)
             if not ok:
                 return
             if page_no == 1:

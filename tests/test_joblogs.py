@@ -44,3 +44,13 @@ def test_upkeep_rules(spark):
     logs = spark.createDataFrame([(1, "完成表 a 的OPTIMIZE操作，耗时 2 秒")], "run_id bigint, text string")
     got = logs.select(ops.classify(F.col("text"), ops.upkeep_rules("OPTIMIZE")).alias("c")).first().c
     assert got == "table_time"
+
+
+def test_warehouse_load_runs_are_digested_by_their_own_rules(spark):
+    # Made-up output of one load.
+    lines = ["代码总执行时间: 12 秒", "同步时间范围: 2026-06-30", "需要插入的记录数: 5", "需要更新的记录数: 7", "heartbeat"]
+    logs = spark.createDataFrame([(1, "warehouse_load", 0, i, line) for i, line in enumerate(lines, 1)],
+                                 "run_id long, job string, exit_code int, line_no int, line string")
+    digest = ops.run_digest(logs, ops.WAREHOUSE_RULES).first()
+    assert (digest.total_time, digest.window, digest.row_counts, digest.error, digest.status) == (1, 1, 2, 0, "succeeded")
+    assert digest.digest.split("\n") == lines[:4]

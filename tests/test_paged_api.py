@@ -46,3 +46,19 @@ def test_bad_page_fails_a_strict_read_and_is_audited_otherwise(spark, tmp_path):
         _read(spark, tmp_path, q, "true").collect()
     audit = pages.page_audit(_read(spark, tmp_path, q, "false")).first()
     assert not audit.complete and audit.reason == "bad page 2" and audit.landed == 2
+
+
+def test_many_queries_together_keep_the_pace(spark, tmp_path):
+    queries = [["exam_results", f"P{i}", "current"] for i in range(7)]
+    for _, key, scope in queries:
+        _write(tmp_path, "exam_results", key, scope, [_exam(key, n, 2) for n in (1, 2)])
+    pause, lanes = 0.2, 3
+    landed = _read(spark, tmp_path, queries, "true")
+    paced = (spark.read.format("paged_api").option("url", f"file://{tmp_path}/{{endpoint}}/{{query_key}}/{{scope}}/{{page_no}}.json")
+             .option("queries", json.dumps(queries)).option("pause", str(pause)).option("lanes", str(lanes)).load())
+    times = sorted(r.fetched_at for r in paced.select("fetched_at").collect())
+    assert paced.rdd.getNumPartitions() == lanes and len(times) == landed.count() == 14
+    # Lanes start when a task is free, so up to one request of each may come early.
+    for i, first in enumerate(times):
+        for k, last in enumerate(times[i:]):
+            assert (last - first).total_seconds() >= (k - lanes) * pause

@@ -57,3 +57,22 @@ def test_captured_output_lines(spark, tmp_path):
     parsed = parse_lines(files.read_captured_output(spark, str(tmp_path))).orderBy("line_no").collect()
     assert [r.level for r in parsed] == ["INFO", "ERROR"]
     assert "�" in parsed[1].message
+
+
+def test_a_large_log_is_read_by_several_tasks_and_numbered_right(spark, tmp_path):
+    # Made-up job output: lines of many lengths, some blank, some with a carriage return inside.
+    lines = [f"{i}\r{'x' * (i * 7 % 90)}" if i % 5 else "" for i in range(4000)]
+    for run in (1, 2):
+        (tmp_path / "replica_sync").mkdir(exist_ok=True)
+        (tmp_path / "replica_sync" / f"{run}.log").write_bytes("\r\n".join(lines[:4000 // run]).encode())
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "9000")
+    try:
+        read = files.read_captured_output(spark, str(tmp_path))
+        found = {run: sorted((r.line_no, r.line) for r in read.collect() if r.run_id == run) for run in (1, 2)}
+        assert spark.read.text(f"{tmp_path}/replica_sync/1.log").rdd.getNumPartitions() > 4
+    finally:
+        spark.conf.set(key, before)
+    for run in (1, 2):
+        assert found[run] == list(enumerate(lines[:4000 // run], start=1))

@@ -72,3 +72,30 @@ def test_compaction_switches_all_days_at_once(spark, monkeypatch):
     assert sorted(r.id for r in spark.table(table).collect()) == [-1] + [i for i in range(900) if i % 9 > 1]
     upkeep.compact_table(spark, table)
     assert spark.table(table).count() == 701
+
+
+def test_day_statistics_read_changed_days_only_and_equal_a_full_scan(spark, odd):
+    table = f"{run_database(spark, 't')}.visits"
+    rows = spark.read.parquet(f"{odd}/visit_items.parquet").withColumn("created_date", F.to_date("created_at"))
+    replica.create(spark, table, rows, "created_date")
+    upkeep.refresh_day_statistics(spark, table)
+    first, second, gone, *_ = [r[0] for r in rows.select("created_date").distinct().orderBy("created_date").collect()]
+    changed = rows.filter(F.col("created_date") == first).withColumn("content", F.lit("\uFFFD changed"))
+    replica.replace_partitions(spark, table, changed, "created_date", [first, gone])
+    # A day that changed without being named shows that no other day is read.
+    replica.replace_partitions(spark, table, rows.filter(F.col("created_date") == second).withColumn("id", F.lit(-5).cast("long")),
+                               "created_date", [second])
+    stale = {r.column: r for r in upkeep.refresh_day_statistics(spark, table, [first, gone]).collect()}
+    assert stale["content"].max == "\uFFFD changed" and stale["id"].min != "-5"
+    found = {r.column: r for r in upkeep.refresh_day_statistics(spark, table, [second]).collect()}
+    whole = {r.column: r for r in upkeep.ops.column_statistics(spark.table(table).drop("created_date"), "visits").collect()}
+    assert set(found) == set(whole)
+    for name, row in whole.items():
+        assert tuple(found[name][:4]) == tuple(row[:4]) and (found[name].min, found[name].max) == (row.min, row.max)
+        assert found[name].distinct == pytest.approx(row.distinct, rel=0.03)
+
+
+def test_replica_statistics_cover_every_day_replica(spark, sf001):
+    db = run_database(spark, "t")
+    found = upkeep.replica_statistics(spark, sf001, database=db).collect()
+    assert {r.table: r.rows for r in found} == {name: spark.table(f"{db}.{name}").count() for name in upkeep.DAY_SPECS}
