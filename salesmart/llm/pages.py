@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from salesmart.llm.tables import read_table, stored
 
 TAG = re.compile(r"""<!--|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']+|"[^"]*"|'[^']*'|["'])*)>""")
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|style|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+# Attributes are read one after another, so that nothing inside a value is taken for a name.
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
 # Text inside these isn't markup, and never article text.
 RAW = frozenset("script style title textarea noscript template iframe svg select object".split())
@@ -47,8 +48,8 @@ SURROUNDINGS = re.compile(
 FAVOURED = re.compile(r"(?:^|[-_ ])(?:article|content|entry|main|post|story|text)(?:$|[-_ ])", re.I)
 TAG_FAVOUR = {"article": 4.0, "main": 3.0}
 NAME_FAVOUR = 2.0
-# A container inside another is taken in its place if it holds this share of the best score.
-INNER_SHARE = 0.9
+# A form with more than this share of a page's running text is the page itself, not a form to fill in.
+FORM_SHARE = 0.5
 
 
 class Container(NamedTuple):
@@ -70,8 +71,8 @@ def _attributes(text: str) -> dict[str, str]:
     return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(text)}
 
 
-def _is_surroundings(tag: str, given: dict[str, str]) -> bool:
-    if tag in ("html", "body", "main"):
+def _is_surroundings(tag: str, given: dict[str, str], forms: bool) -> bool:
+    if tag in ("html", "body", "main") or (forms and tag == "form"):
         return False
     names = f"{given.get('class', '')} {given.get('id', '')}".split()
     return (tag in NOT_ARTICLE or "hidden" in given or given.get("aria-hidden") == "true"
@@ -80,8 +81,18 @@ def _is_surroundings(tag: str, given: dict[str, str]) -> bool:
             or any(SURROUNDINGS.fullmatch(name) for name in names))
 
 
-def parse(source: str) -> Page:
-    """Read the whole page; tags left open end with the page or with a tag around them."""
+def read(source: str) -> Page:
+    """Read the whole page. Forms are left out, unless one is wrapped around most of the text."""
+    page = parse(source)
+    if re.search("<form", source, re.I):
+        whole = parse(source, forms=True)
+        if sum(page.prose) < (1 - FORM_SHARE) * sum(whole.prose):
+            return whole
+    return page
+
+
+def parse(source: str, forms: bool = False) -> Page:
+    """Blocks and containers, with what is in forms if asked; tags left open end with the page or a tag around them."""
     blocks, prose, containers = [], [], []
     line, line_links = [], 0
     # Open tags: name, whether text in it counts, path, favour, first block.
@@ -131,6 +142,8 @@ def parse(source: str) -> Page:
             continue
         name = found[2].lower()
         if name in RAW and not found[1]:
+            if name == "svg" and found[3].endswith("/"):
+                continue
             ending = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(source, at)
             at = ending.end() if ending else len(source)
             continue
@@ -154,21 +167,25 @@ def parse(source: str) -> Page:
             if name != "body" and FAVOURED.search(f"{given.get('class', '')} {given.get('id', '')}"):
                 favour *= NAME_FAVOUR
         links += name == "a"
-        open_tags.append((name, counts and not _is_surroundings(name, given), path, favour, len(blocks)))
+        open_tags.append((name, counts and not _is_surroundings(name, given, forms), path, favour, len(blocks)))
     end_block()
     close(1)
     return Page(blocks, prose, containers)
 
 
 def best_path(page: Page) -> str | None:
-    """Path of the container with the most running text for its kind; None for a page without text."""
+    """Path of the container with the most running text for its kind; None for a page without text.
+
+    A container inside it is taken in its place if only blocks of links lie between the two.
+    """
     if not page.containers:
         return None
     before = [0, *accumulate(page.prose)]
-    scores = [(before[c.end] - before[c.start]) * c.favour for c in page.containers]
-    enough = INNER_SHARE * max(scores)
+    best = max(page.containers, key=lambda c: (before[c.end] - before[c.start]) * c.favour)
+    text = [0, *accumulate(2 * own > len(block) for own, block in zip(page.prose, page.blocks, strict=True))]
     # Containers are listed in the order in which they end, so inner ones come first.
-    return next(c.path for c, score in zip(page.containers, scores, strict=True) if score >= enough)
+    return next(c.path for c in page.containers if best.start <= c.start and c.end <= best.end
+                and text[c.end] - text[c.start] == text[best.end] - text[best.start])
 
 
 def text_at(page: Page, path: str | None) -> str:
@@ -195,7 +212,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chosen = [best_path(parse(source.as_py() or "")) for source in batch["html"]]
+            chosen = [best_path(read(source.as_py() or "")) for source in batch["html"]]
             yield pa.RecordBatch.from_arrays([batch["host"], pa.array(chosen, pa.string())], ["host", "path"])
 
     votes = pages.select(host().alias("host"), "html").mapInArrow(vote, "host string, path string")
@@ -211,7 +228,7 @@ def extract(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [text_at(parse(source.as_py() or ""), path.as_py())
+            texts = [text_at(read(source.as_py() or ""), path.as_py())
                      for source, path in zip(batch["html"], batch["path"], strict=True)]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
