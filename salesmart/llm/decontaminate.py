@@ -1,26 +1,40 @@
-"""Finding benchmark questions in documents, also with other numbers, names and units.
-
-Texts become templates: numbers, names and units turn into typed placeholders. Runs of template
-words are hashed and joined with those of the benchmark. Where most of a question's runs appear
-in a document at the same distance, the values behind the placeholders of these runs are compared:
-a question asked again with other values replaces each value by the same one everywhere, while a
-chance likeness does not. Two values may well be replaced by the same one.
+"""Finding benchmark questions in documents, also with other numbers, names or units.
+
+Texts become templates: numbers, names and units turn into typed placeholders, whatever the number
+of words in a name. Runs of template words are hashed and joined with those of the benchmark. Where
+most of a question's runs appear in a document at about the same distance, the values behind the
+placeholders of these runs are compared: a question asked again with other values replaces each
+value by the same one everywhere, while a chance likeness does not. Two values may well be replaced
+by the same one.
+
+Names are told by their capitals. So that a copy in other letters isn't missed, runs of the plain
+lower-case words are searched for too, and a document that holds nearly all of a question's is a
+copy. A question shorter than a run is searched for as a whole.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.tables import read_table, stored
 
-# Words in a run; a power of two, since runs are hashed by doubling. Shorter questions aren't searched for.
+# Words in a run; a power of two, since runs are hashed by doubling.
 RUN_WORDS = 8
-# A document holds a question from this share of the question's runs.
+# Shorter questions are searched for as they stand, but for those of so few words that any text may hold them.
+LEAST_WORDS = 4
+# A document holds a question from this share of the question's runs, or of its runs of plain words.
 COVERAGE = 0.5
+PLAIN_COVERAGE = 0.8
+# Runs count together up to this difference in distance, so that a word more or less on the way doesn't part them.
+SLACK = 2
 
 # Control characters mark a word as the value of a placeholder.
 NAME, NUMBER, UNIT = "\x01", "\x02", "\x03"
+# Joins the words of one name.
+JOINT = "\x04"
 UNITS = ("mm|cm|m|km|inch|inches|foot|feet|yards?|miles?|mg|g|kg|tons?|pounds?|ounces?|ml|l|lit(?:er|re)s?|gallons?|"
          "seconds?|minutes?|hours?|days?|weeks?|months?|years?|cents?|dollars?|euros?|percent|degrees?")
 
@@ -28,7 +42,7 @@ UNITS = ("mm|cm|m|km|inch|inches|foot|feet|yards?|miles?|mg|g|kg|tons?|pounds?|o
 def marked(text: Column) -> Column:
     """Lower-case words separated by single spaces, placeholder values marked by type.
 
-    A name is a capitalised word within a sentence, a unit a word of measure after a number.
+    A name is one or more capitalised words within a sentence, a unit a word of measure after a number.
     """
     text = F.concat(F.lit(" "), F.coalesce(text, F.lit("")))
     # Each pattern begins with a literal or one class, so that most characters are passed over quickly.
@@ -36,22 +50,45 @@ def marked(text: Column) -> Column:
     text = F.regexp_replace(text, r"[^\p{L}\p{M}\p{Nd}\x01.,]+", " ")
     # Points and commas stay inside words and numbers.
     text = F.regexp_replace(text, r" ?[.,]+(?![^ ])", "")
+    text = F.regexp_replace(text, rf" (?={NAME})(?<={NAME}[^ ]{{1,40}} )", JOINT)
     text = F.regexp_replace(F.lower(text), r" (?=\p{Nd})", f" {NUMBER}")
     return F.trim(F.regexp_replace(text, rf" (?=(?:{UNITS})(?: |$))(?<=\p{{Nd}} )", f" {UNIT}"))
 
 
-def _runs(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``marked`` replaced by one row per run of words: at (its position) and run (its hash)."""
+def _plain(text: Column) -> Column:
+    """The words of a marked text without marks."""
+    return F.translate(text, f"{JOINT}{NAME}{NUMBER}{UNIT}", " ")
+
+
+def _runs(rows: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """``rows`` with ``marked`` replaced by one row per run of words: length, at (its position) and run (its hash).
+
+    Template runs have the length 0. Runs of plain words have their number of words, which is
+    RUN_WORDS or one of ``lengths``.
+    """
     template = F.regexp_replace("marked", r"(?<=[\x01-\x03])[^ ]+", "")
-    rows = rows.withColumn("runs", F.transform(F.split(template, " "), lambda word: F.xxhash64(word))).drop("marked")
-    step = 1
+    others = [c for c in rows.columns if c != "marked"]
+    rows = rows.select(*others, *[F.transform(F.split(text, " "), lambda word: F.xxhash64(word)).alias(name)
+                                  for name, text in (("template", template), ("plain", _plain(F.col("marked"))))])
+
+    def whole(runs: Column, length: int) -> Column:
+        """Without the last words, which begin no whole run."""
+        return F.slice(runs, 1, F.greatest(F.size(runs) - (length - 1), F.lit(0)))
+
+    def short_runs(length: int) -> Column:
+        return whole(F.transform("plain", lambda _, i: F.xxhash64(F.slice("plain", i + 1, F.lit(length)))), length)
+
+    short = {f"short{n}": short_runs(n) for n in lengths}
+    rows, step = rows.withColumns(short), 1
     while step < RUN_WORDS:
-        later = F.slice("runs", step + 1, F.size("runs"))
-        rows = rows.withColumn("runs", F.zip_with("runs", later, lambda a, b: F.xxhash64(a, b)))
+        rows = rows.withColumns({name: F.zip_with(name, F.slice(name, step + 1, F.size(name)), lambda a, b: F.xxhash64(a, b))
+                                 for name in ("template", "plain")})
         step *= 2
-    # The last words begin no whole run.
-    whole = F.slice("runs", 1, F.greatest(F.size("runs") - (RUN_WORDS - 1), F.lit(0)))
-    return rows.select(*[c for c in rows.columns if c != "runs"], F.posexplode(whole).alias("at", "run"))
+    kinds = {0: whole(F.col("template"), RUN_WORDS), RUN_WORDS: whole(F.col("plain"), RUN_WORDS),
+             **{n: F.col(name) for n, name in zip(lengths, short, strict=True)}}
+    found = [F.struct(F.lit(length).alias("length"), runs.alias("runs")) for length, runs in kinds.items()]
+    return rows.select(*others, F.explode(F.array(*found)).alias("kind")).select(
+        *others, "kind.length", F.posexplode("kind.runs").alias("at", "run"))
 
 
 def _values(rows: DataFrame) -> DataFrame:
@@ -70,17 +107,33 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark question, in its own words or with other values.
 
     Returns doc_id, key, item_id, runs (found), coverage (their share of the question's), values
-    (placeholders compared) and exact (no value differs). Questions without an id aren't searched for.
+    (placeholders compared) and exact (no value differs). Questions without an id or with fewer than
+    ``LEAST_WORDS`` words aren't searched for; null and empty documents hold none.
     """
     questions = benchmark.filter("item_id is not null").select("item_id", marked(F.col("text")).alias("marked")).distinct()
-    runs = _runs(questions).groupBy("item_id", "run").agg(F.min("at").alias("item_at"))
-    sizes = runs.groupBy("item_id").agg(F.count("*").alias("of"))
+    words = F.size(F.split(_plain(F.col("marked")), " "))
+    questions = questions.filter(words >= LEAST_WORDS)
+    # At most one entry for each number of words below that of a run.
+    lengths = sorted(r[0] for r in questions.select(words).filter(words < RUN_WORDS).distinct().collect())
+    runs = _runs(questions.withColumn("words", words), lengths).filter(
+        F.col("length").isin(0, RUN_WORDS) | (F.col("length") == F.col("words")))
+    runs = runs.groupBy("item_id", "length", "run").agg(F.min("at").alias("item_at"))
+    sizes = runs.groupBy("item_id", "length").agg(F.count("*").alias("of"))
     # Read back from files, the list of runs has a known size, and Spark can tell whether to broadcast it.
-    runs = stored(runs.join(sizes, "item_id"), "benchmark-runs")
-    found = _runs(_keyed(docs).select("doc_id", "key", marked(F.col("text")).alias("marked"))).join(runs, "run")
-    aligned = found.groupBy("doc_id", "key", "item_id", "of", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set("item_at").alias("starts")).withColumn("runs", F.size("starts")).filter(F.col("runs") >= COVERAGE * F.col("of"))
-    best = Window.partitionBy("doc_id", "key", "item_id").orderBy(F.desc("runs"), "shift")
+    runs = stored(runs.join(sizes, ["item_id", "length"]), "benchmark-runs")
+    found = _runs(_keyed(docs).select("doc_id", "key", marked(F.col("text")).alias("marked")), lengths).join(runs, ["length", "run"])
+    found = stored(found.select("doc_id", "key", "item_id", "length", "of", "item_at", (F.col("at") - F.col("item_at")).alias("shift"))
+                   .distinct(), "benchmark-found")
+    copies = found.filter("length > 0").groupBy("doc_id", "key", "item_id", "length", "of").agg(
+        F.count_distinct("item_at").alias("runs")).filter(F.col("runs") >= PLAIN_COVERAGE * F.col("of"))
+
+    # Each run counts for the distances around its own; the distance with most runs is taken.
+    around = F.explode(F.sequence(F.col("shift") - SLACK, F.col("shift") + SLACK)).alias("about")
+    place = F.struct(F.abs(F.col("shift") - F.col("about")).alias("off"), "item_at", "shift")
+    aligned = found.filter("length = 0").select("*", around).groupBy("doc_id", "key", "item_id", "of", "about").agg(
+        F.array_sort(F.collect_set(place)).alias("starts"), F.count_distinct("item_at").alias("runs"),
+        F.count_if(F.col("shift") == F.col("about")).alias("straight")).filter(F.col("runs") >= COVERAGE * F.col("of"))
+    best = Window.partitionBy("doc_id", "key", "item_id").orderBy(F.desc("runs"), F.desc("straight"), "about")
     likely = stored(aligned.withColumn("order", F.row_number().over(best)).filter("order = 1").drop("order"),
                     "benchmark-likely")
 
@@ -88,8 +141,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     theirs = _values(_keyed(docs).join(keys, "key", "left_semi").select("key", marked(F.col("text")).alias("marked")))
     ours = _values(questions).withColumnRenamed("value", "asked")
     # What stands outside the runs found is other text, whose values say nothing about the question.
-    inside = F.exists("starts", lambda start: F.col("place").between(start, start + (RUN_WORDS - 1)))
-    pairs = (likely.join(ours, "item_id").filter(inside).withColumn("place", F.col("place") + F.col("shift"))
+    around = F.filter("starts", lambda s: F.col("place").between(s["item_at"], s["item_at"] + (RUN_WORDS - 1)))
+    pairs = (likely.join(ours, "item_id").withColumn("within", F.get(around, F.lit(0))).filter("within is not null")
+             .withColumn("place", F.col("place") + F.col("within.shift"))
              .join(theirs.distinct(), ["key", "place"])
              # Only placeholders of one type stand for each other.
              .filter(F.substring("value", 1, 1) == F.substring("asked", 1, 1)))
@@ -97,10 +151,14 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.count_distinct("place").alias("values"), F.count_distinct("asked", "value").alias("pairs"),
         F.count_distinct("asked").alias("asked"),
         F.bool_and(F.col("asked") == F.col("value")).alias("exact"))
-    judged = likely.join(compared, ["key", "item_id"], "left")
-    return judged.filter("pairs is null or pairs = asked").select(
-        "doc_id", "key", "item_id", "runs", (F.col("runs") / F.col("of")).alias("coverage"),
-        F.coalesce("values", F.lit(0)).alias("values"), F.coalesce("exact", F.lit(True)).alias("exact"))
+    asked_again = likely.join(compared, ["key", "item_id"], "left").filter("pairs is null or pairs = asked").select(
+        "doc_id", "key", "item_id", "runs", "of", F.coalesce("values", F.lit(0)).alias("values"),
+        F.coalesce("exact", F.lit(True)).alias("exact"))
+    copies = copies.select("doc_id", "key", "item_id", "runs", "of", F.lit(0).cast("long").alias("values"),
+                           (F.col("runs") == F.col("of")).alias("exact"))
+    return asked_again.unionByName(copies).groupBy("doc_id", "key", "item_id").agg(
+        F.max("runs").alias("runs"), F.max(F.col("runs") / F.col("of")).alias("coverage"), F.max("values").alias("values"),
+        F.bool_or("exact").alias("exact"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

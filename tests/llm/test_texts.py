@@ -1,6 +1,7 @@
 import hashlib
 import math
 import os
+import random
 from collections import Counter, defaultdict
 
 import pandas as pd
@@ -118,6 +119,30 @@ def test_values_may_coincide_and_other_text_may_follow(spark):
     assert {(r.doc_id, r.exact) for r in found} == {(1, False), (2, True)}
 
 
+def test_short_questions_other_letters_and_longer_names_are_found(spark):
+    other = QUESTION.replace("Boston", "New York")
+    inserted = " ".join([*QUESTION.split()[:12], "really", *QUESTION.split()[12:]])
+    texts = [(1, "He asked: what is the capital of France? Nobody knew."), (2, f"so {QUESTION.lower()} then"), (3, QUESTION.upper()),
+             (4, f"First. {other}"), (5, inserted), (6, "What is the capital of a company? Why?"), (7, prose(3, 400)), (8, None), (9, "")]
+    assert other != QUESTION
+    asked = spark.createDataFrame([(1, QUESTION), (2, "What is the capital of France?"), (3, "Why?")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in leaks(documents(spark, texts), asked).collect()}
+    assert found == {(1, 2), (2, 1), (3, 1), (4, 1), (5, 1)}
+
+
+def test_verbatim_questions_agree_with_looking_for_each_in_each_text(spark):
+    draw, words = random.Random(4), ["alpha", "beta", "gamma", "delta", "epsilon"]
+    asked = [(i, " ".join(draw.choices(words, k=draw.choice([4, 5, 6, 7, 9, 14])))) for i in range(25)]
+    texts = [(i, " ".join(draw.choices(words, k=60)).upper()) for i in range(120)]
+    texts += [(200 + i, f"{prose(i, 3000 * (i % 2))} {text} {prose(9, 5)}") for i, text in asked]
+    found = {(r.doc_id, r.item_id) for r in leaks(documents(spark, texts), spark.createDataFrame(asked, "item_id long, text string")).collect()}
+    whole = {(d, i) for d, text in texts for i, question in asked if f" {question} " in f" {text.lower()} "}
+    assert whole <= found
+    # Questions shorter than a run count as wholes only.
+    short = {i for i, question in asked if len(question.split()) < 8}
+    assert {pair for pair in found if pair[1] in short} == {pair for pair in whole if pair[1] in short}
+
+
 # --- chat formatting
 
 
