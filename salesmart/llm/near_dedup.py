@@ -33,6 +33,8 @@ from salesmart.llm.words import WordHashes, mixed, shingles, words_of
 BANDS, ROWS = 64, 8
 BIN_BITS = 9
 SHINGLE_WORDS = 5
+# Words in a shingle for whole documents: an edited word then changes two shingles, not five.
+DOCUMENT_WORDS = 2
 SIMILARITY_PERCENT = 80
 # Bits of a set's parity: each is the number of members that fall on it, modulo two.
 PARITY_BITS = 512
@@ -216,12 +218,12 @@ def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMI
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
+def drop_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates."""
-    kept = near_copies(docs).filter("kept").select(F.col("doc_id").alias("__kept_id"))
+    kept = near_copies(docs, words).filter("kept").select(F.col("doc_id").alias("__kept_id"))
     return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__kept_id")), "left_semi")
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicates among the documents of a folder, on pairs of words."""
-    return near_copies(read_table(spark, folder, "documents"), words=2)
+    return near_copies(read_table(spark, folder, "documents"), DOCUMENT_WORDS)
