@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.llm.decontaminate import drop_leaks
 from salesmart.llm.exact_dedup import drop_copies
-from salesmart.llm.near_dedup import drop_near_copies
+from salesmart.llm.near_dedup import DOCUMENT_WORDS, drop_near_copies
 from salesmart.llm.pieces import default_model, encode
 from salesmart.llm.quality import keep_good
 from salesmart.llm.tables import read_table, stored
@@ -25,7 +25,7 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def dissimilar_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return drop_near_copies(docs)
+    return drop_near_copies(docs, DOCUMENT_WORDS)
 
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
