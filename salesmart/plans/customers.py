@@ -124,14 +124,15 @@ REPORT_COLUMNS = (
 
 def customer_report(spark: SparkSession, folder: str, p0: dt.datetime = MONTH_START,
                     p1: dt.datetime = MONTH_END) -> DataFrame:
-    """Monthly 47-column report on the labelled customers in scope.
+    """Monthly 47-column report on the labelled customers in scope whose rep is accountable for them.
 
     Every input is first reduced to one row per customer (or per customer and rep), then
     the report is a chain of left joins on ``store_id`` from the customer base.
     """
     t = Tables(spark, folder)
     stores = current_stores(t, *BASE_COLUMNS, "activated_at", "lock_time")
-    base = ops.customer_base(stores, t.employees, t.branches)
+    owned = ops.with_accountable_owner(stores, ops.accountable_owners(t.employees, t.roles))
+    base = ops.customer_base(owned, t.employees, t.branches)
     events = ops.customer_order_events(current_orders(t, *EVENT_COLUMNS), p0, p1)
     life = ops.customer_lifecycle(events, t.employees, (p1 - dt.timedelta(days=1)).date()).select("store_id",
                                                                                                    "label")

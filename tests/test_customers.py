@@ -40,6 +40,27 @@ def test_customer_report_shape(spark, sf01):
     assert all(r.label is not None for r in rows)
 
 
+@pytest.mark.parametrize("scale", ["sf01", "odd"])
+def test_customer_report_agrees_with_the_reports_it_joins(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    t = Tables(spark, folder)
+    report = {r.store_id: r for r in customers.customer_report(spark, folder).collect()}
+    owners = {r.serviceman_id: r for r in customers.ops.accountable_owners(t.employees, t.roles).collect()}
+    base = {r.store_id: r for r in customers.customer_base(spark, folder).collect()}
+    labels = {r.store_id: r.label for r in customers.customer_lifecycle(spark, folder).collect() if r.label}
+    homes = {r.id: r.dc_id for r in customers.current_stores(t, "dc_id").collect()}
+    accountable = {i for i, r in base.items() if (o := owners.get(r.serviceman_id))
+                   and (o.anywhere or o.at_home and o.owner_dc_id == homes[i])}
+    assert set(report) == accountable & set(labels)
+    booked = {r.store_id: (r.sales, r.profit, r.margin) for r in customers.owner_attributed_sales(spark, folder).collect()}
+    loyal = {r.store_id: r.sticky for r in customers.sticky_customers(spark, folder).collect()}
+    for i, r in report.items():
+        assert (r.label, r.serviceman_id, r.tags) == (labels[i], base[i].serviceman_id, base[i].tags)
+        assert (r.owner_sales, r.owner_profit, r.owner_margin) == booked.get(i, (None, None, None))
+        assert r.sticky == loyal.get(i)
+        assert sum(r[f"sales_{k}"] or 0 for k in range(1, 10)) == (r.sales or 0)
+
+
 def test_lifecycle_takes_the_rep_of_the_months_order_even_if_unknown(spark):
     # Made-up customer: an order without a rep in June after one of rep 5 in May.
     day = dt.datetime(2026, 5, 1)
