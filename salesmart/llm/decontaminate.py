@@ -15,6 +15,7 @@ copy. A question shorter than a run is searched for as a whole.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -61,15 +62,16 @@ def _plain(text: Column) -> Column:
 
 
 def _runs(rows: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """``rows`` with ``marked`` replaced by one row per run of words: length, at (its position) and run (its hash).
+    """``rows`` with ``marked`` replaced by one row per run of words: at (its position) and run (its hash).
 
-    Template runs have the length 0. Runs of plain words have their number of words, which is
-    RUN_WORDS or one of ``lengths``.
+    ``lengths`` says which: 0 for template runs, RUN_WORDS for runs of plain words, or fewer words.
+    Positions tell distances within template runs if these come first. Hashes of one length don't
+    occur for another, so that runs can be joined on this one number.
     """
-    template = F.regexp_replace("marked", r"(?<=[\x01-\x03])[^ ]+", "")
     others = [c for c in rows.columns if c != "marked"]
-    rows = rows.select(*others, *[F.transform(F.split(text, " "), lambda word: F.xxhash64(word)).alias(name)
-                                  for name, text in (("template", template), ("plain", _plain(F.col("marked"))))])
+    template = F.regexp_replace("marked", r"(?<=[\x01-\x03])[^ ]+", "")
+    rows = rows.select(*others, F.transform(F.split(template, " "), lambda word: F.xxhash64(word)).alias("template"),
+                       F.transform(F.split(_plain(F.col("marked")), " "), lambda word: F.xxhash64(word, F.lit(1))).alias("plain"))
 
     def whole(runs: Column, length: int) -> Column:
         """Without the last words, which begin no whole run."""
@@ -78,17 +80,14 @@ def _runs(rows: DataFrame, lengths: Sequence[int]) -> DataFrame:
     def short_runs(length: int) -> Column:
         return whole(F.transform("plain", lambda _, i: F.xxhash64(F.slice("plain", i + 1, F.lit(length)))), length)
 
-    short = {f"short{n}": short_runs(n) for n in lengths}
-    rows, step = rows.withColumns(short), 1
+    rows, step = rows.withColumns({f"short{n}": short_runs(n) for n in lengths if 0 < n < RUN_WORDS}), 1
     while step < RUN_WORDS:
         rows = rows.withColumns({name: F.zip_with(name, F.slice(name, step + 1, F.size(name)), lambda a, b: F.xxhash64(a, b))
                                  for name in ("template", "plain")})
         step *= 2
-    kinds = {0: whole(F.col("template"), RUN_WORDS), RUN_WORDS: whole(F.col("plain"), RUN_WORDS),
-             **{n: F.col(name) for n, name in zip(lengths, short, strict=True)}}
-    found = [F.struct(F.lit(length).alias("length"), runs.alias("runs")) for length, runs in kinds.items()]
-    return rows.select(*others, F.explode(F.array(*found)).alias("kind")).select(
-        *others, "kind.length", F.posexplode("kind.runs").alias("at", "run"))
+    full = {0: "template", RUN_WORDS: "plain"}
+    found = [whole(F.col(full[n]), RUN_WORDS) if n in full else F.col(f"short{n}") for n in lengths]
+    return rows.select(*others, F.posexplode(F.concat(*found)).alias("at", "run"))
 
 
 def _values(rows: DataFrame) -> DataFrame:
@@ -115,13 +114,14 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     questions = questions.filter(words >= LEAST_WORDS)
     # At most one entry for each number of words below that of a run.
     lengths = sorted(r[0] for r in questions.select(words).filter(words < RUN_WORDS).distinct().collect())
-    runs = _runs(questions.withColumn("words", words), lengths).filter(
-        F.col("length").isin(0, RUN_WORDS) | (F.col("length") == F.col("words")))
+    kinds = [0, RUN_WORDS, *lengths]
+    runs = reduce(DataFrame.unionByName, [
+        _runs(questions.filter(words == n) if n in lengths else questions, [n]).withColumn("length", F.lit(n)) for n in kinds])
     runs = runs.groupBy("item_id", "length", "run").agg(F.min("at").alias("item_at"))
     sizes = runs.groupBy("item_id", "length").agg(F.count("*").alias("of"))
     # Read back from files, the list of runs has a known size, and Spark can tell whether to broadcast it.
     runs = stored(runs.join(sizes, ["item_id", "length"]), "benchmark-runs")
-    found = _runs(_keyed(docs).select("doc_id", "key", marked(F.col("text")).alias("marked")), lengths).join(runs, ["length", "run"])
+    found = _runs(_keyed(docs).select("doc_id", "key", marked(F.col("text")).alias("marked")), kinds).join(runs, "run")
     found = stored(found.select("doc_id", "key", "item_id", "length", "of", "item_at", (F.col("at") - F.col("item_at")).alias("shift"))
                    .distinct(), "benchmark-found")
     copies = found.filter("length > 0").groupBy("doc_id", "key", "item_id", "length", "of").agg(
