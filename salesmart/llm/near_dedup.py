@@ -9,9 +9,10 @@ nodes gives n - 1 candidates, not n * n. Every candidate is confirmed on the ful
 
 The centre is the member that shares most buckets with others: of the many edited copies of a
 text, the original is the one that resembles them all. Members that the first centre did not
-link are tried against other centres of their bucket until a round finds no new link. The buckets
-that still hold several components are then settled exactly: every two members of different
-components are compared, unless their sizes or parities rule out a link.
+link are tried against other centres of their bucket until a round finds no new link. The members
+of buckets that still hold several components are then settled exactly, by a prefix filter: with
+all shingles in one order, rare ones first, two sets that are similar enough share a shingle among
+the first fifth or so of each. Texts that have only their boilerplate in common never meet.
 """
 
 from __future__ import annotations
@@ -38,7 +39,9 @@ DOCUMENT_WORDS = 2
 SIMILARITY_PERCENT = 80
 # Bits of a set's parity: each is the number of members that fall on it, modulo two.
 PARITY_BITS = 512
-# A bucket's members are dealt into parts of about this size, so that a large bucket is shared by many tasks.
+# Counters that shingles are hashed to, to tell frequent ones from rare ones. Sharing a counter costs time, not links.
+COUNTERS = 1 << 16
+# The sets that hold a shingle are dealt into parts of about this size, so that a frequent one is shared by many tasks.
 PART_NODES = 500
 
 # Per bin a fixed random order of all bins, in which an empty one looks for a value.
@@ -99,7 +102,7 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
         run, "doc_id long, n_shingles long, node long, buckets array<long>")
 
 
-def _sets(docs: DataFrame, words: int) -> DataFrame:
+def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     """node, members (the sorted shingle hashes) and their parity for each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,32 +133,71 @@ def _candidates(buckets: DataFrame, rank: Column, percent: int) -> DataFrame:
                     F.col("c.root").alias("root_b")).distinct())
 
 
-def _untried(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a, b) that share a bucket but no component, if their sizes and parities allow a link.
+def _frequencies(sets: DataFrame) -> np.ndarray:
+    """How many shingles of ``sets`` fall on each counter."""
+    counts = np.zeros(COUNTERS, np.int64)
+    shingle = sets.select(F.explode("members").alias("shingle"))
+    found = shingle.groupBy(F.pmod("shingle", F.lit(COUNTERS)).alias("counter")).agg(F.count("*").alias("n")).toPandas()
+    counts[found["counter"].to_numpy(np.int64)] = found["n"]
+    return counts
 
-    Nodes outside a bucket's largest component look for partners in the whole bucket, so the members
-    of that component aren't paired with each other.
+
+def _prefixes(sets: DataFrame, frequencies: np.ndarray, percent: int) -> DataFrame:
+    """node, n, root, shingle and rest (the shingles from this one on) for the rarest shingles of each set.
+
+    Of n shingles a similar set shares ``percent`` or more, so it shares one of the first n - that + 1.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rarest = []
+            for members in batch["members"]:
+                shingle = members.values.to_numpy()
+                order = np.lexsort((shingle, frequencies[shingle & (COUNTERS - 1)]))
+                rarest.append(shingle[order[:len(shingle) + percent * -len(shingle) // 100 + 1]])
+            yield pa.RecordBatch.from_arrays([batch["node"], batch["n"], batch["root"], pa.array(rarest, pa.list_(pa.int64()))],
+                                             ["node", "n", "root", "rarest"])
+
+    found = sets.select("node", "n", "root", "members").mapInArrow(run, "node long, n long, root long, rarest array<long>")
+    return found.select("node", "n", "root", F.posexplode("rarest").alias("place", "shingle")).select(
+        "node", "n", "root", "shingle", (F.col("n") - F.col("place")).alias("rest"))
+
+
+def untried_pairs(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that may be linked, among the nodes of buckets with several components.
+
+    They share one of their rarest shingles, and neither their sizes nor that shingle's places nor their
+    parities rule out a link. Nodes outside a shingle's largest component look for partners among all
+    that have it, so the members of that component aren't paired with each other.
     """
-    sizes = buckets.groupBy("bucket", "root").agg(F.count("*").alias("size"))
-    mixed_buckets = sizes.groupBy("bucket").agg(
+    several = buckets.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    nodes = stored(buckets.join(several, "bucket", "left_semi").select("node", "n", "root").distinct(), "near-mixed")
+    unsettled = stored(sets.join(nodes, "node"), "near-unsettled")
+    rare = stored(_prefixes(unsettled, _frequencies(unsettled), percent), "near-rare")
+
+    sizes = rare.groupBy("shingle", "root").agg(F.count("*").alias("size"))
+    shared = sizes.groupBy("shingle").agg(
         F.max(F.struct("size", "root")).alias("largest"), F.count("*").alias("roots"),
         F.ceil(F.sum("size") / PART_NODES).cast("int").alias("parts")).filter("roots > 1")
-    mixed_buckets = stored(mixed_buckets.select("bucket", F.col("largest.root").alias("largest"), "parts"), "near-mixed")
-    members = stored(buckets.select("bucket", "node", "n", "root").join(mixed_buckets, "bucket")
-                     .join(sets.select("node", "parity"), "node"), "near-members")
+    members = stored(rare.join(shared.select("shingle", F.col("largest.root").alias("largest"), "parts"), "shingle"), "near-members")
     seekers = members.filter("root <> largest").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     others = members.withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-    differing = sum((F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY_BITS // 64)),
-                    F.lit(0))
-    together = ((F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.part") == F.col("y.part"))
+    together = ((F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") == F.col("y.part"))
                 & (F.col("x.root") != F.col("y.root"))
                 # Two seekers meet twice.
                 & ((F.col("y.root") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node")))
                 & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-                & ((100 + percent) * differing <= (100 - percent) * (F.col("x.n") + F.col("y.n"))))
-    return seekers.alias("x").join(others.alias("y"), together).select(
-        F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.root").alias("root_a"),
-        F.col("y.root").alias("root_b")).distinct()
+                # The first shingle that two sets share has all the others they share behind it.
+                & ((100 + percent) * F.least("x.rest", "y.rest") >= percent * (F.col("x.n") + F.col("y.n"))))
+    pairs = stored(seekers.alias("x").join(others.alias("y"), together).select(
+        F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.root").alias("root_a"), F.col("y.root").alias("root_b"),
+        (F.col("x.n") + F.col("y.n")).alias("n")).distinct(), "near-pairs")
+
+    parities = unsettled.select("node", "parity")
+    differing = sum((F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY_BITS // 64)),
+                    F.lit(0))
+    return (pairs.join(parities.alias("x"), F.col("a") == F.col("x.node")).join(parities.alias("y"), F.col("b") == F.col("y.node"))
+            .filter((100 + percent) * differing <= (100 - percent) * F.col("n")).select("a", "b", "root_a", "root_b"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -194,7 +236,7 @@ def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMI
     # Only documents in some shared bucket are read again, one per set.
     readers = sketches.join(company, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("reader"))
     texts = docs.join(readers, F.col("doc_id").eqNullSafe(F.col("reader")), "left_semi")
-    sets = stored(_sets(texts, words).join(company, "node", "left_semi").dropDuplicates(["node"]), "near-sets")
+    sets = stored(shingle_sets(texts, words).join(company, "node", "left_semi").dropDuplicates(["node"]), "near-sets")
 
     # Every node is a component at first; each round joins components, until one finds no link.
     roots, turn = company.select("node", F.col("node").alias("root")), 0
@@ -206,8 +248,8 @@ def near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMI
             break
         roots = _merged(roots, found)
         turn += 1
-    # That round tried one pair of each two components in a bucket at most; now all the others are tried.
-    found = stored(_confirmed(_untried(buckets.join(roots, "node"), sets, percent), sets, percent), "near-links")
+    # That round tried one pair of each two components in a bucket at most; now all others that may be linked are tried.
+    found = stored(_confirmed(untried_pairs(buckets.join(roots, "node"), sets, percent), sets, percent), "near-links")
     if not found.isEmpty():
         roots = _merged(roots, found)
 

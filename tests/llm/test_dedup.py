@@ -3,10 +3,11 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.llm.components import components
 from salesmart.llm.exact_dedup import build_perfect_hash, drop_copies, exact_copies, find_slots
-from salesmart.llm.near_dedup import drop_near_copies, near_copies
+from salesmart.llm.near_dedup import drop_near_copies, near_copies, shingle_sets, untried_pairs
 from tests.llm.rows import documents, edited, prose
 
 
@@ -82,3 +83,14 @@ def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert {r.node: r.root for r in found} == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}}
+
+
+def test_texts_that_share_boilerplate_only_never_meet(spark):
+    # 70 % of each text is the same, so all of them share buckets, but no two are similar enough.
+    shared = prose(1, 140)
+    texts = [(i, f"{shared} {prose(100 + i, 60)}") for i in range(600)]
+    docs = documents(spark, texts)
+    sets = shingle_sets(docs, 2)
+    buckets = sets.select("node", F.size("members").cast("long").alias("n"), F.col("node").alias("root"), F.lit(1).alias("bucket"))
+    assert untried_pairs(buckets, sets, 80).count() < 600
+    assert near_copies(docs, words=2).filter("kept").count() == 600
