@@ -99,17 +99,41 @@ def place(rows: DataFrame, slots: DataFrame) -> DataFrame:
     return placed.withColumn("slot", F.col("start") + F.row_number().over(within) - 1)
 
 
-def shard_documents(docs: DataFrame, shards: int = SHARDS, slots: int = VIRTUAL_SLOTS) -> DataFrame:
-    """Deal documents into ``shards`` of nearly equal bytes, and store the map as version 1.
+def last_map(spark: SparkSession, folder: str) -> tuple[int, pd.DataFrame]:
+    """Number and rows of the newest version of the map under ``folder``."""
+    maps = spark.read.schema(f"{MAP}, version int").parquet(folder)
+    version = maps.agg(F.max("version")).first()[0]
+    return version, maps.filter(F.col("version") == version).drop("version").toPandas()
+
+
+def _dealt(rows: DataFrame, slots: DataFrame) -> DataFrame:
+    return place(rows, slots).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                                     F.lit(None).cast("int").alias("grown_shard"))
+
+
+def shard_documents(docs: DataFrame, shards: int = SHARDS, slots: int = VIRTUAL_SLOTS, maps: str | None = None) -> DataFrame:
+    """Deal documents into ``shards`` of nearly equal bytes, and store the map as version 1 under ``maps``.
 
     Returns doc_id, size, text_crc32, law, shard, slot (the place in the shard) and grown_shard,
     which is null: under this law the sizes decide, not the id.
     """
     rows = stored(records(docs, slots), "shard-records")
-    folder = run_folder(docs.sparkSession, "shard-map")
-    chosen = store_map(docs.sparkSession, folder, assign(slot_sizes(rows), shards), 1)
-    return place(rows, chosen).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-                                      F.lit(None).cast("int").alias("grown_shard"))
+    folder = maps or run_folder(docs.sparkSession, "shard-map")
+    return _dealt(rows, store_map(docs.sparkSession, folder, assign(slot_sizes(rows), shards), 1))
+
+
+def reshard_documents(docs: DataFrame, maps: str, shards: int = SHARDS, slots: int = VIRTUAL_SLOTS) -> DataFrame:
+    """Deal documents by the last map under ``maps``, edited for ``shards`` and for today's sizes.
+
+    The edited map becomes the next version; earlier ones stay readable. ``slots`` must be the number
+    the first map was made with. Slots without rows so far are dealt like those of a shard that is gone.
+    """
+    spark = docs.sparkSession
+    rows = stored(records(docs, slots), "shard-records")
+    version, last = last_map(spark, maps)
+    sizes = slot_sizes(rows).merge(last[["virtual", "shard"]], "left", "virtual")
+    sizes["shard"] = sizes["shard"].fillna(shards).astype("int32")
+    return _dealt(rows, store_map(spark, maps, rebalance(sizes, shards), version + 1))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from salesmart.llm.decontaminate import drop_leaks, leaks
 from salesmart.llm.ngrams import discounts, score, train
 from salesmart.llm.pages import best_path, extract, parse, text_at
 from salesmart.llm.pieces import PieceCodec, default_model, encode
-from salesmart.llm.sharding import assign, rebalance, shard_documents
+from salesmart.llm.sharding import assign, last_map, rebalance, reshard_documents, shard_documents
 from tests.llm.rows import documents, prose
 
 
@@ -179,6 +179,25 @@ def test_shards_are_even_and_numbered_without_gaps(spark):
     assert all(sorted(rows) == list(range(len(rows))) for _, rows in found.groupby("shard")["slot"])
 
 
+def test_each_resharding_edits_the_last_map_and_keeps_the_earlier_ones(spark, tmp_path):
+    maps = str(tmp_path / "maps")
+    docs = [(i, "x" * (i * 7919 % 400)) for i in range(3000)]
+    before = shard_documents(documents(spark, docs), 7, 512, maps).toPandas().set_index("doc_id")["shard"]
+    # One more shard, and new documents.
+    more = [(i, "y" * 200) for i in range(3000, 3300)]
+    after = reshard_documents(documents(spark, docs + more), maps, 8, 512).toPandas()
+    sizes = after.groupby("shard")["size"].sum()
+    assert len(after) == 3300 and len(sizes) == 8 and sizes.max() - sizes.min() < 0.05 * sizes.mean()
+    assert (after.set_index("doc_id")["shard"].reindex(before.index) != before).mean() < 0.25
+    assert all(sorted(rows) == list(range(len(rows))) for _, rows in after.groupby("shard")["slot"])
+    version, slots = last_map(spark, maps)
+    assert version == 2 and slots["rows"].sum() == 3300
+    assert spark.read.parquet(f"{maps}/version=1").groupBy().sum("rows").first()[0] == 3000
+    # Nothing to do: nothing moves.
+    again = reshard_documents(documents(spark, docs + more), maps, 8, 512).toPandas()
+    assert (again.set_index("doc_id")["shard"] == after.set_index("doc_id")["shard"].reindex(again["doc_id"])).mean() > 0.97
+
+
 @pytest.mark.parametrize("shards", [9, 7])
 def test_rebalancing_moves_few_slots(shards):
     slots = pd.DataFrame({"virtual": range(8000), "rows": 2, "bytes": [100 + i % 13 for i in range(8000)]})
