@@ -29,6 +29,8 @@ from salesmart.llm.words import WordHashes
 BEST = 10
 # Words of text in a segment, about; a longer document is a segment by itself.
 SEGMENT_WORDS = 1 << 20
+# Segments in a file of a stored index. Spark holds those of one file in memory at once, both to write and to read them.
+FILE_SEGMENTS = 4
 # A word is rare in a segment when at most this share of its documents hold it.
 RARE_SHARE = 1 / 64
 # Documents scored between two looks at the bar.
@@ -104,9 +106,13 @@ def question_words(questions: DataFrame) -> DataFrame:
 
 def _holders(index: DataFrame) -> DataFrame:
     """How many documents hold each word."""
-    before = F.concat(F.array(F.lit(0).cast("long")), F.slice("ends", 1, F.size("ends") - 1))
-    lists = F.arrays_zip(F.col("words").alias("word"), F.zip_with("ends", before, lambda a, b: a - b).alias("n"))
-    return index.select(F.inline(lists).alias("word", "n")).groupBy("word").agg(F.sum("n").alias("holders"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, ends in zip(batch["words"], batch["ends"]):
+                yield pa.RecordBatch.from_arrays([words.values, pa.array(np.diff(ends.values.to_numpy(), prepend=0))], ["word", "n"])
+
+    return index.select("words", "ends").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("holders"))
 
 
 def _weight(documents: int, holders: Column) -> Column:
@@ -213,5 +219,5 @@ def search(index: DataFrame, questions: DataFrame, top: int = BEST) -> DataFrame
 
 def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of a folder that are most like each benchmark question."""
-    index = stored(build_index(read_table(spark, folder, "documents")), "search-index")
+    index = stored(build_index(read_table(spark, folder, "documents")), "search-index", maxRecordsPerFile=FILE_SEGMENTS)
     return search(index, read_table(spark, folder, "benchmark"))

@@ -15,15 +15,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back.
+def stored(df: DataFrame, label: str, **options: int) -> DataFrame:
+    """``df`` written once to the shared folder, with Spark's write ``options``, and read back.
 
     Later steps then start from the files: nothing upstream runs again, and a lost executor
     costs only the tasks it was running.
     """
     spark = df.sparkSession
     path = run_folder(spark, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

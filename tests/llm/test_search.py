@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.llm import search as ranked
-from salesmart.llm.search import build_index, search
+from salesmart.llm.search import benchmark_neighbours, build_index, search
 from tests.llm.rows import documents, prose
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -70,3 +70,15 @@ def test_empty_tables_and_columns_named_alike(spark):
     docs = documents(spark, TEXTS[:9]).select("*", *[F.lit("x").alias(c) for c in ("ids", "words", "docs", "times", "item_id")])
     asked = spark.createDataFrame(QUESTIONS, "item_id long, text string").withColumn("word", F.lit("x"))
     assert search(build_index(docs), asked).count() > 0
+
+
+def test_files_of_the_index_stay_small_however_much_a_task_reads(spark, monkeypatch, tmp_path):
+    kept, store = {}, ranked.stored
+    monkeypatch.setattr(ranked, "SEGMENT_WORDS", 500)
+    monkeypatch.setattr(ranked, "stored", lambda df, label, **options: kept.setdefault(label, store(df, label, **options)))
+    documents(spark, TEXTS).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(QUESTIONS, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = {(r.item_id, r["rank"]): (r.doc_id, r.score) for r in benchmark_neighbours(spark, str(tmp_path)).collect()}
+    assert found == _expected(TEXTS, QUESTIONS, 10)
+    segments = [r["count"] for r in kept["search-index"].groupBy(F.input_file_name()).count().collect()]
+    assert sum(segments) > 40 and max(segments) <= 4
