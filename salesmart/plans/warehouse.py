warehouse_merge_audit: each night reads only its own days

Symptom: Every nightly merge of warehouse_merge_audit read the whole prepared model to find three days of rows, and counted the whole warehouse table afterwards.
Evidence: Over 0.09 GB of tables it read 9,021,716 rows for 14 lines of output. The prepared order fact was scanned 8 times (2.2 million rows) and the warehouse fact was counted 7 times after merges (2.1 million rows with the first load).
Fix: The rows of the replayed nights are also stored by day, in a step of their own. A merge tells by how many rows the table has grown, so the fact isn't counted again. Rows and touched days of a batch are found in one pass.
Effect: at 1 GB of input CPU 943 -> 985 s, shuffle 1.99 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 2.05 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 378 -> 378 MB; at 6 GB of input CPU 2873 -> 2717 s, shuffle 16.31 -> 16.31 GB, spill 0.00 -> 0.00 GB, read 29.26 -> 14.89 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 546 -> 546 MB; with hot keys, at 1 GB of input CPU 947 -> 897 s, shuffle 1.88 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 1.93 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 378 -> 378 MB.

@@ -106,13 +106,27 @@ def _merge(spark: SparkSession, database: str, model: str, batch: DataFrame, sta
     return counts
 
 
-def _prepared(spark: SparkSession, folder: str, model: str, start: dt.datetime,
-              end: dt.datetime) -> Callable[[dt.datetime, dt.datetime], DataFrame]:
-    """Build a model once for ``[start, end]`` and store it; returns its rows for any window inside."""
-    path = run_folder(spark, model)
+def _prepared(spark: SparkSession, folder: str, model: str, start: dt.datetime, end: dt.datetime,
+              recent: dt.datetime) -> Callable[[dt.datetime, dt.datetime], DataFrame]:
+    """Build a model once for ``[start, end]`` and store it; returns its rows for any window inside.
+
+    Rows from ``recent`` on are also stored by day, so that the window of a night reads its own days
+    only. They are dealt out in a step of their own, to keep the sort by day out of the build's tasks.
+    """
+    path, by_day, timed = run_folder(spark, model), run_folder(spark, f"{model}-days"), WINDOW_COLUMN[model]
     rows = _build(Tables(spark, folder), model, start, end)
     rows.write.parquet(path)
-    return lambda lo, hi: spark.read.schema(rows.schema).parquet(path).filter(_between(WINDOW_COLUMN[model], lo, hi))
+    whole = spark.read.schema(rows.schema).parquet(path)
+    late = whole.filter(_between(timed, recent, end)).withColumn("stored_day", F.to_date(timed))
+    late.write.partitionBy("stored_day").parquet(by_day)
+    days = spark.read.schema(late.schema).parquet(by_day)
+
+    def window(lo: dt.datetime, hi: dt.datetime) -> DataFrame:
+        if lo < recent:
+            return whole.filter(_between(timed, lo, hi))
+        return days.filter(F.col("stored_day").between(lo.date(), hi.date()) & _between(timed, lo, hi)).drop("stored_day")
+
+    return window
 
 
 def _load_first(spark: SparkSession, t: Tables, database: str, model: str, start: dt.datetime, end: dt.datetime) -> None:
@@ -211,12 +225,16 @@ def warehouse_merge_audit(spark: SparkSession, folder: str, runs: Sequence[dt.da
     starts = {"order_fact": FACT_TARGET_WINDOW[0], "customer_dimension": DIMENSION_TARGET_WINDOW[0]}
     audit = []
     for model, start in starts.items():
-        rows, loaded = _prepared(spark, folder, model, start, runs[-1]), runs[0] - dt.timedelta(days=1)
-        if not replica.exists(spark, f"{db}.{model}"):
-            _merge(spark, db, model, rows(start, loaded), start, loaded)
+        rows, loaded = _prepared(spark, folder, model, start, runs[-1], runs[0] - span), runs[0] - dt.timedelta(days=1)
+        if replica.exists(spark, f"{db}.{model}"):
+            size = spark.table(f"{db}.{model}").count()
+        else:
+            size = _merge(spark, db, model, rows(start, loaded), start, loaded)["read"]
         for run in runs:
             c = _merge(spark, db, model, rows(run - span, run), run - span, run)
-            audit.append((model, run, c["read"], c["inserted"], c["updated"], spark.table(f"{db}.{model}").count()))
+            # An upsert doesn't tell how the table has grown: it may also have split buckets.
+            size = size + c["grown"] if "grown" in c else spark.table(f"{db}.{model}").count()
+            audit.append((model, run, c["read"], c["inserted"], c["updated"], size))
     found = spark.createDataFrame(audit, AUDIT_SCHEMA)
     found.write.mode("append").saveAsTable(f"{db}.merge_audit")
     return found

@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -170,7 +170,7 @@ def upsert(spark: SparkSession, table: str, batch: DataFrame, key: str, bucket_r
         _set_properties(spark, table, {ROWS_PROPERTY: rows})
     if buckets_for(rows, bucket_rows) > buckets:
         _split_buckets(spark, table, key, buckets, buckets_for(rows, bucket_rows))
-    return counts
+    return {name: counts[name] for name in ("read", "inserted", "updated")}
 
 
 def merge_into(spark: SparkSession, table: str, batch: DataFrame, keys: Sequence[str],
@@ -185,39 +185,43 @@ def merge_into(spark: SparkSession, table: str, batch: DataFrame, keys: Sequence
     once, and the merged rows are staged too, because a table cannot be overwritten by a plan
     that reads it. ``replaced`` lists further keys, with their ``part_col``, whose target rows go
     although the batch has none for them. Returns counts of batch rows inserted (new keys) and
-    updated.
+    updated, and by how many rows the table has grown, so that no one need count it again.
     """
     if not exists(spark, table):
         create(spark, table, batch, part_col)
         n = spark.table(table).count()
-        return {"read": n, "inserted": n, "updated": 0}
+        return {"read": n, "inserted": n, "updated": 0, "grown": n}
     table = behind(spark, table)
-    named = [*keys, part_col] if part_col else list(keys)
-    gone = replaced.select(*named).distinct() if replaced is not None else batch.select(*named).limit(0)
-    with staged(spark, table, batch) as rows, staged(spark, table, gone) as cleared:
-        read = rows.count()
-        if read == 0 and cleared.isEmpty():
-            return {"read": 0, "inserted": 0, "updated": 0}
+    part = [part_col] if part_col else []
+    gone = nullcontext() if replaced is None else staged(spark, table, replaced.select(*keys, *part).distinct())
+    with staged(spark, table, batch) as rows, gone as cleared:
+        counted = rows.groupBy(*part).count().collect()
+        read = sum(r["count"] for r in counted)
+        if read == 0 and (cleared is None or cleared.isEmpty()):
+            return {"read": 0, "inserted": 0, "updated": 0, "grown": 0}
         current, parts = spark.table(table), []
         if part_col:
-            parts = [r[0] for r in rows.select(part_col).union(cleared.select(part_col)).distinct().collect()]
-            listed = [p for p in parts if p is not None]
-            touched = F.col(part_col).isin(listed) if listed else F.lit(False)
-            if len(listed) < len(parts):
-                touched = touched | F.col(part_col).isNull()
-            current, parts = current.filter(touched), listed
-        if replaced is not None:
+            touched = {r[0] for r in counted}
+            if cleared is not None:
+                touched |= {r[0] for r in cleared.select(part_col).distinct().collect()}
+            parts = [p for p in touched if p is not None]
+            among = F.col(part_col).isin(parts) if parts else F.lit(False)
+            if None in touched:
+                among = among | F.col(part_col).isNull()
+            current = current.filter(among)
+        before = current.count()
+        if cleared is not None:
             # Keys of the batch are left to the merge, which counts them as updated.
             cleared = without_keys(cleared, rows, keys)
             current = without_keys(current, cleared, keys)
         with staged(spark, table, merge_by_key(current, rows.select(*current.columns), keys)) as merged:
-            inserted = merged.filter(F.col("is_new")).count()
+            after = merged.agg(F.count("*").alias("rows"), F.count_if("is_new").alias("inserted")).first()
             result = _aligned(spark, table, merged)
             if part_col:
                 replace_partitions(spark, table, result, part_col, parts)
             else:
                 result.write.insertInto(table, overwrite=True)
-    return {"read": read, "inserted": inserted, "updated": read - inserted}
+    return {"read": read, "inserted": after.inserted, "updated": read - after.inserted, "grown": after.rows - before}
 
 
 def replace_snapshot(spark: SparkSession, table: str, rows: DataFrame, location_root: str) -> str:

@@ -99,6 +99,35 @@ def test_merge_audit_counts_what_a_plain_replay_counts(spark, sf001):
             assert audit[(model, run)] == (len(batch), inserted, len(batch) - inserted, len(target))
 
 
+def test_a_night_reads_only_its_own_days_of_the_prepared_model(spark, sf001):
+    start, end, recent = dt.datetime(2026, 5, 1), dt.datetime(2026, 7, 1), dt.datetime(2026, 6, 23)
+    rows = warehouse._prepared(spark, sf001, "order_fact", start, end, recent)
+    built = warehouse.build_order_fact(warehouse.Tables(spark, sf001), start, end)
+    for window in ((start, recent), (recent, dt.datetime(2026, 6, 25)), (dt.datetime(2026, 6, 29), end)):
+        held = rows(*window)
+        assert sorted(map(str, held.collect())) == sorted(map(str, built.filter(
+            warehouse._between("settlement_time", *window)).collect()))
+        scan, = (x for x in held._jdf.queryExecution().executedPlan().toString().split("\n") if "FileScan" in x)
+        assert ("stored_day" in scan.split("PartitionFilters: [")[1].split("PushedFilters")[0]) == (window[0] >= recent)
+
+
+def test_merge_tells_how_the_table_has_grown_with_repeated_and_missing_keys(spark):
+    table = f"{run_database(spark, 'wh_grown')}.things"
+    schema = "id long, value string, day int"
+    # Two rows each of key 1 and of the missing key, and a row without a day.
+    first = [(1, "a", 1), (1, "b", 1), (None, "c", 1), (None, "d", 1), (2, "e", 2), (3, "f", None)]
+    assert warehouse.replica.merge_into(spark, table, spark.createDataFrame(first, schema), ["id"], "day")["grown"] == 6
+    for batch, expected in (
+        ([(1, "g", 1), (None, "h", 1), (None, "i", 1), (None, "j", 1)], (4, 0, 4, 0)),
+        ([(4, "k", 1), (4, "l", 1), (2, "m", 2)], (3, 2, 1, 2)),
+        ([], (0, 0, 0, 0)),
+    ):
+        before = spark.table(table).count()
+        counts = warehouse.replica.merge_into(spark, table, spark.createDataFrame(batch, schema), ["id"], "day")
+        assert tuple(counts.values()) == expected
+        assert spark.table(table).count() == before + counts["grown"]
+
+
 def test_repair_replaces_affected_orders_only(spark, sf001):
     db = run_database(spark, "wh_repair")
     table = f"{db}.order_fact"
